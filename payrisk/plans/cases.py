@@ -120,3 +120,38 @@ def sar_model_evaluation(spark: SparkSession, base_dir: str, holdout_fraction_pc
     return spark.createDataFrame(
         [(name, ntr, m["examples"], m["log_loss"], m["auc"], m["accuracy"]) for name, ntr, m in rows], schema
     )
+
+
+APPLY_SAR_DECISIONS_SQL = """
+SELECT transaction_id, upper(trim(sar_status)) AS sar_status, decided_at, decision_id, analyst_ref,
+       decision_count, first_decided_at
+FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY transaction_id ORDER BY decided_at DESC, decision_id DESC) AS rn,
+    count(*) OVER (PARTITION BY transaction_id) AS decision_count,
+    min(decided_at) OVER (PARTITION BY transaction_id) AS first_decided_at
+  FROM sar_decisions
+) WHERE rn = 1
+"""
+
+SAR_COUNT_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}), scored AS ({common.SCORED_SQL})
+SELECT count(*)::BIGINT AS sar_count FROM scored WHERE risk_score >= 0.6
+"""
+
+SAR_BACKLOG_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+entries AS (
+  SELECT transaction_id, event_timestamp FROM silver
+  WHERE risk_label = 'SAR_ELIGIBLE' AND event_timestamp <= TIMESTAMPTZ '2024-01-30 12:30:00+00'
+),
+pending AS (
+  SELECT * FROM entries e WHERE NOT EXISTS (
+    SELECT 1 FROM sar_decisions d
+    WHERE d.transaction_id = e.transaction_id AND d.decided_at <= TIMESTAMPTZ '2024-01-30 12:30:00+00')
+)
+SELECT TIMESTAMPTZ '2024-01-30 12:30:00+00' AS as_of, count(*)::BIGINT AS pending_count,
+       count(*) FILTER (WHERE event_timestamp < TIMESTAMPTZ '2024-01-30 11:30:00+00')::BIGINT AS overdue_count,
+       count(*) > 100 AS backlog_alert
+FROM pending
+"""

@@ -53,3 +53,38 @@ def silver(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT, keep_ra
 def silver_unhashed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid, de-duplicated and scored rows, still holding account ids (for account joins)."""
     return rules_fn.score_transactions(dedup.deduplicate(valid_feed(spark, base_dir)))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names,
+# used by the tests as an independent statement of what the jobs compute.
+VALID_FILTER_SQL = """transaction_id IS NOT NULL AND account_id IS NOT NULL AND amount_gbp IS NOT NULL
+  AND transaction_type IS NOT NULL AND event_timestamp IS NOT NULL"""
+
+# The five default flags, the rounded score and the label, over a row source `src`.
+SCORED_SQL = """SELECT *,
+  round(risk_high_value * 0.35 + risk_international * 0.20 + risk_merchant_category * 0.20
+        + risk_geo_mismatch * 0.10 + risk_round_amount * 0.15, 4) AS risk_score
+FROM (
+  SELECT *,
+    (CASE WHEN amount_gbp >= 5000 THEN 1 ELSE 0 END)::DOUBLE AS risk_high_value,
+    (CASE WHEN is_international OR country_code IN ('KP','IR','MM','BY','RU','SY','CU','VE','YE','LY','SO','SD')
+          THEN 1 ELSE 0 END)::DOUBLE AS risk_international,
+    (CASE WHEN upper(merchant_category) IN ('CRYPTO','GAMBLING','MONEY_TRANSFER','WIRE_TRANSFER','PREPAID_CARDS',
+          'FOREIGN_EXCHANGE','JEWELLERY') THEN 1 ELSE 0 END)::DOUBLE AS risk_merchant_category,
+    (CASE WHEN ip_country IS NOT NULL AND country_code IS NOT NULL AND ip_country <> country_code
+          THEN 1 ELSE 0 END)::DOUBLE AS risk_geo_mismatch,
+    (CASE WHEN amount_gbp >= 1000 AND amount_gbp % 1000 = 0 THEN 1 ELSE 0 END)::DOUBLE AS risk_round_amount
+  FROM src
+)"""
+
+LABEL_SQL = """CASE WHEN risk_score >= 0.6 THEN 'SAR_ELIGIBLE' WHEN risk_score >= 0.4 THEN 'ENHANCED_DUE_DILIGENCE'
+  WHEN risk_score >= 0.2 THEN 'ELEVATED' ELSE 'LOW' END"""
+
+# Silver: valid rows, earliest arrival per id, scored and labelled.
+SILVER_CTE_SQL = f"""valid AS (SELECT * FROM transactions WHERE {VALID_FILTER_SQL}),
+src AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY enqueued_time, sequence_number) = 1
+),
+scored AS ({SCORED_SQL}),
+silver AS (SELECT *, {LABEL_SQL} AS risk_label FROM scored)"""

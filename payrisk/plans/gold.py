@@ -113,3 +113,24 @@ def gold_compaction(
     path = f"{out}/{table}"
     gold_io.write_clustered(spark.read.parquet(source_path), path, cluster_by, files)
     return spark.read.parquet(path)
+
+
+KPI_SNAPSHOT_DIFF_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+fresh AS (
+  SELECT to_timestamp(floor(epoch(event_timestamp) / 3600) * 3600) AS hour_bucket, transaction_type, risk_label,
+         count(transaction_id)::BIGINT AS transaction_count, sum(amount_gbp) AS total_amount_gbp,
+         count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE')::BIGINT AS sar_count
+  FROM silver GROUP BY ALL
+)
+SELECT coalesce(f.hour_bucket, s.hour_bucket) AS hour_bucket,
+       coalesce(f.transaction_type, s.transaction_type) AS transaction_type,
+       coalesce(f.risk_label, s.risk_label) AS risk_label,
+       CASE WHEN s.hour_bucket IS NULL THEN 'NEW' WHEN f.hour_bucket IS NULL THEN 'STALE'
+            WHEN s.transaction_count IS NOT DISTINCT FROM f.transaction_count
+             AND s.total_amount_gbp IS NOT DISTINCT FROM f.total_amount_gbp
+             AND s.sar_count IS NOT DISTINCT FROM f.sar_count THEN 'SAME' ELSE 'CHANGED' END AS change,
+       s.transaction_count AS stored_count, f.transaction_count AS fresh_count
+FROM kpi_snapshot s FULL OUTER JOIN fresh f
+  ON s.hour_bucket = f.hour_bucket AND s.transaction_type = f.transaction_type AND s.risk_label = f.risk_label
+"""

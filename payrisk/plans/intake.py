@@ -12,7 +12,10 @@ from payrisk.functions.time import utc_date
 from payrisk.operators import dedup, quality
 from payrisk.operators.monitoring import retention_split
 from payrisk.plans import common
-from payrisk.schema import DECODED_COLUMNS, FEED_COLUMNS, SILVER_COLUMNS
+from payrisk.schema import DECODED_COLUMNS, ENVELOPE_SCHEMA, FEED_COLUMNS, SILVER_COLUMNS
+from payrisk.sources.envelopes import encode_envelopes
+from payrisk.sources.files import read_transaction_csv
+from payrisk.sources.tables import new_run_dir
 
 
 def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,3 +152,84 @@ def bronze_retention(
             .parquet(f"{output_dir}/_expired")
         )
     return marked.select("sequence_number", "ingest_date", "retained")
+
+
+def csv_batch_load(spark: SparkSession, csv_path: str, max_rows: int | None = None) -> DataFrame:
+    """Load a headed transaction CSV under the fixed schema, optionally only its first rows."""
+    return read_transaction_csv(spark, csv_path, max_rows)
+
+
+def event_replay(spark: SparkSession, base_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Turn landed rows into typed JSON envelopes, written where the stream source reads.
+
+    Returns the envelopes as written to `landing_dir` (a new run folder by default).
+    """
+    landing = landing_dir or f"{new_run_dir(spark, 'replay')}/landing"
+    encode_envelopes(common.feed(spark, base_dir)).write.mode("errorifexists").parquet(landing)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(landing)
+
+
+VALID_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, account_id, iban, counterparty_iban, amount_gbp, currency, transaction_type,
+       merchant_category, country_code, event_timestamp, device_id, ip_country, is_international,
+       enqueued_time, sequence_number
+FROM transactions WHERE {common.VALID_FILTER_SQL}
+"""
+
+# `amount_gbp + 0.0` keeps DuckDB from pruning NaN rows by Parquet min/max statistics.
+STRICT_VALIDATION_SQL = f"""
+SELECT transaction_id, sequence_number, amount_gbp, transaction_type, strict_reason FROM (
+  SELECT *, CASE
+    WHEN isnan(amount_gbp + 0.0) THEN 'AMOUNT_NAN'
+    WHEN amount_gbp < 0 THEN 'AMOUNT_NEGATIVE'
+    WHEN trim(transaction_id) = '' OR trim(account_id) = '' THEN 'EMPTY_IDENTIFIER'
+    WHEN upper(trim(transaction_type)) NOT IN ('CARD','BACS','CHAPS','FPS') THEN 'UNKNOWN_TXN_TYPE'
+  END AS strict_reason
+  FROM transactions WHERE {common.VALID_FILTER_SQL}
+) WHERE strict_reason IS NOT NULL
+"""
+
+FEED_PROFILE_SQL = """
+SELECT total_rows, high_value_rows, round(100.0 * high_value_rows / total_rows, 1) AS high_value_pct,
+       international_rows, round(100.0 * international_rows / total_rows, 1) AS international_pct
+FROM (
+  SELECT count(*)::BIGINT AS total_rows,
+         count(*) FILTER (WHERE amount_gbp >= 5000)::BIGINT AS high_value_rows,
+         count(*) FILTER (WHERE is_international)::BIGINT AS international_rows
+  FROM transactions
+)
+"""
+
+DEDUPLICATE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY enqueued_time, sequence_number) AS rn
+  FROM transactions WHERE transaction_id IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT * FROM transactions WHERE transaction_id IS NULL
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY transaction_id ORDER BY enqueued_time, sequence_number) AS rn,
+    count(*) OVER (PARTITION BY transaction_id, account_id, iban, counterparty_iban, amount_gbp, currency,
+      transaction_type, merchant_category, country_code, event_timestamp, device_id, ip_country, is_international,
+      enqueued_time, sequence_number) AS copies
+  FROM transactions WHERE transaction_id IS NOT NULL
+)
+SELECT DATE '1970-01-01' + CAST(floor(epoch(enqueued_time) / 86400) AS INTEGER) AS arrival_date,
+       count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE rn > 1)::BIGINT AS extra_copies,
+       count(*) FILTER (WHERE rn > 1 AND copies > 1)::BIGINT AS exact_repeats,
+       count(DISTINCT transaction_id)::BIGINT AS distinct_ids
+FROM ranked GROUP BY 1
+"""
+
+BRONZE_RETENTION_SQL = """
+SELECT sequence_number, ingest_date, ingest_date >= DATE '2024-04-15' - INTERVAL 90 DAY AS retained FROM (
+  SELECT sequence_number,
+         DATE '1970-01-01' + CAST(floor(epoch(enqueued_time) / 86400) AS INTEGER) AS ingest_date
+  FROM payment_messages
+)
+"""

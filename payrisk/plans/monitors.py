@@ -52,3 +52,23 @@ def monitoring_alerts(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
         dead_letter_spike(spark, base_dir),
         sar_backlog(spark, base_dir, as_of),
     )
+
+
+ARRIVAL_DELAY_MONITOR_SQL = """
+SELECT to_timestamp(floor(epoch(enqueued_time) / 3600) * 3600) AS arrival_hour, count(*)::BIGINT AS row_count,
+       max(delay) AS max_delay_seconds, count(*) FILTER (WHERE delay > 600)::BIGINT AS late_over_watermark,
+       count(*) FILTER (WHERE delay < 0)::BIGINT AS negative_delay
+FROM (
+  SELECT enqueued_time, (epoch_us(enqueued_time) - epoch_us(event_timestamp)) / 1e6 AS delay
+  FROM transactions WHERE event_timestamp IS NOT NULL
+) GROUP BY 1
+"""
+
+FRAUD_SPIKE_SQL = f"""
+SELECT to_timestamp(b * 300) AS window_start, to_timestamp(b * 300 + 300) AS window_end,
+       count(*)::BIGINT AS high_value_count, sum(amount_gbp) AS total_amount_gbp
+FROM (
+  SELECT floor(epoch_us(event_timestamp) / 300000000)::BIGINT AS b, amount_gbp
+  FROM transactions WHERE {common.VALID_FILTER_SQL} AND amount_gbp >= 5000
+) GROUP BY b HAVING count(*) > 50
+"""

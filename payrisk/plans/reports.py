@@ -92,3 +92,68 @@ def account_velocity(spark: SparkSession, base_dir: str, interval: str = "1 hour
     """Per payment: its account's payment count and value over the trailing interval."""
     rows = valid_rows(deduplicate(common.feed(spark, base_dir)))
     return velocity.account_velocity(rows, interval)
+
+
+DAILY_KPI_ROLLUP_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+dated AS (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(event_timestamp) / 86400) AS INTEGER) AS report_date
+          FROM silver)
+SELECT (3 - grouping(report_date) - grouping(transaction_type) - grouping(risk_label))::INT AS level,
+       report_date, transaction_type, risk_label, count(*)::BIGINT AS payment_count,
+       sum(amount_gbp) AS total_amount_gbp,
+       count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE')::BIGINT AS sar_payments
+FROM dated GROUP BY ROLLUP (report_date, transaction_type, risk_label)
+"""
+
+ACCOUNT_RISK_SUMMARY_SQL = f"""
+WITH {common.SILVER_CTE_SQL}
+SELECT sha256(account_id || 'test-salt') AS account_id_hash, count(*)::BIGINT AS payment_count,
+       sum(amount_gbp) AS total_amount_gbp,
+       count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE')::BIGINT AS sar_payments,
+       max(risk_score) AS max_risk_score, min(event_timestamp) AS first_payment_at,
+       max(event_timestamp) AS last_payment_at
+FROM silver GROUP BY 1
+"""
+
+TOP_RISKY_ACCOUNTS_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+per_account AS (
+  SELECT sha256(account_id || 'test-salt') AS account_id_hash,
+         sum(CASE WHEN isnan(amount_gbp + 0.0) THEN 0.0 ELSE amount_gbp END) AS sar_amount_gbp,
+         count(*)::BIGINT AS sar_payments
+  FROM silver WHERE risk_label = 'SAR_ELIGIBLE' GROUP BY 1
+)
+SELECT (row_number() OVER (ORDER BY sar_amount_gbp DESC, account_id_hash))::INT AS rank,
+       account_id_hash, sar_amount_gbp, sar_payments
+FROM per_account ORDER BY rank LIMIT 100
+"""
+
+COUNTERPARTY_EXPOSURE_SQL = f"""
+WITH {common.SILVER_CTE_SQL}
+SELECT sha256(counterparty_iban || 'test-salt') AS counterparty_iban_hash,
+       count(DISTINCT account_id)::BIGINT AS distinct_payers, count(*)::BIGINT AS payment_count,
+       sum(amount_gbp) AS total_amount_gbp,
+       count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE')::BIGINT AS sar_payments
+FROM silver WHERE counterparty_iban IS NOT NULL AND counterparty_iban <> '' GROUP BY 1
+"""
+
+SEGMENT_RISK_MIX_SQL = f"""
+WITH {common.SILVER_CTE_SQL}
+SELECT a.risk_segment, a.account_type, s.risk_label, count(*)::BIGINT AS payment_count,
+       sum(s.amount_gbp) AS total_amount_gbp
+FROM silver s LEFT JOIN accounts a ON s.account_id = a.account_id
+GROUP BY ALL
+"""
+
+ACCOUNT_VELOCITY_SQL = f"""
+WITH dedup AS (
+  SELECT * FROM transactions WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY enqueued_time, sequence_number) = 1
+),
+rows AS (SELECT * FROM dedup WHERE {common.VALID_FILTER_SQL})
+SELECT transaction_id, account_id, event_timestamp,
+  count(*) OVER w AS velocity_count, sum(amount_gbp) OVER w AS velocity_amount_gbp
+FROM rows
+WINDOW w AS (PARTITION BY account_id ORDER BY event_timestamp
+             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+"""

@@ -79,3 +79,54 @@ def standard_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored valid rows that are not SAR-eligible."""
     _, standard = sar.route_sar(rules_fn.score_transactions(common.valid_feed(spark, base_dir)))
     return standard.select("transaction_id", "sequence_number", "risk_score", "risk_label")
+
+
+SCORE_TRANSACTIONS_SQL = f"""
+WITH src AS (SELECT * FROM transactions), scored AS ({common.SCORED_SQL})
+SELECT transaction_id, sequence_number, amount_gbp, risk_high_value, risk_international, risk_merchant_category,
+       risk_geo_mismatch, risk_round_amount, risk_score, {common.LABEL_SQL} AS risk_label
+FROM scored
+"""
+
+HASH_PII_SQL = """
+SELECT transaction_id, sequence_number, sha256(account_id || 'test-salt') AS account_id_hash,
+       sha256(iban || 'test-salt') AS iban_hash, sha256(counterparty_iban || 'test-salt') AS counterparty_iban_hash,
+       amount_gbp, event_timestamp
+FROM transactions
+"""
+
+HIGH_VALUE_FILTER_SQL = f"""
+SELECT transaction_id, account_id, amount_gbp, transaction_type, event_timestamp, sequence_number
+FROM transactions WHERE {common.VALID_FILTER_SQL} AND amount_gbp >= 5000.0
+"""
+
+FLAG_COMBINATION_PROFILE_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}), scored AS ({common.SCORED_SQL})
+SELECT concat(risk_high_value::INT, risk_international::INT, risk_merchant_category::INT,
+              risk_geo_mismatch::INT, risk_round_amount::INT) AS flags,
+       risk_score, {common.LABEL_SQL} AS risk_label, count(*)::BIGINT AS transaction_count
+FROM scored GROUP BY ALL
+"""
+
+STANDARD_ROUTE_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}), scored AS ({common.SCORED_SQL})
+SELECT transaction_id, sequence_number, risk_score, {common.LABEL_SQL} AS risk_label
+FROM scored WHERE risk_score < 0.6
+"""
+
+EFFECTIVE_RULE_SET_SQL = """
+SELECT rule_set_id, version,
+  coalesce(high_value_threshold_gbp, 5000.0) AS high_value_threshold_gbp,
+  coalesce(sar_score_threshold, 0.6) AS sar_score_threshold,
+  coalesce(edd_score_threshold, 0.4) AS edd_score_threshold,
+  coalesce(weights.high_value_weight, 0.35) AS high_value_weight,
+  coalesce(weights.international_weight, 0.20) AS international_weight,
+  coalesce(weights.high_risk_category_weight, 0.20) AS high_risk_category_weight,
+  coalesce(weights.velocity_weight, 0.15) AS round_amount_weight,
+  coalesce(weights.geo_mismatch_weight, 0.10) AS geo_mismatch_weight,
+  list_sort(coalesce(high_risk_merchant_categories, ['CRYPTO','GAMBLING','MONEY_TRANSFER','WIRE_TRANSFER',
+    'PREPAID_CARDS','FOREIGN_EXCHANGE','JEWELLERY'])) AS high_risk_merchant_categories,
+  list_sort(coalesce(high_risk_countries, ['KP','IR','MM','BY','RU','SY','CU','VE','YE','LY','SO','SD']))
+    AS high_risk_countries
+FROM risk_rule_sets WHERE is_active
+"""

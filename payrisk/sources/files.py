@@ -11,12 +11,12 @@ from payrisk.schema import FEED_SCHEMA
 def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
     """Read a headed transaction CSV under the fixed schema (never inferred).
 
-    Empty fields read as NULL, text is kept as written, 'NaN' stays NaN and times
-    are ISO-8601 read as UTC. With `max_rows`, the first rows in file order are
+    Empty fields read as NULL, text is kept as written (quoted commas and line
+    breaks included), 'NaN' stays NaN and times are ISO-8601 read as UTC. With `max_rows`, the first rows in file order are
     kept: each row is tagged with its file and byte position, which is an
     order-preserving key however the file is split across tasks.
     """
-    df = (
+    raw = (
         spark.read.schema(FEED_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
@@ -24,8 +24,14 @@ def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None =
         .option("nanValue", "NaN")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
         .csv(path)
     )
+    # Empty text, quoted or not, reads as NULL.
+    df = raw.select(
+        *[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
+          for f in FEED_SCHEMA.fields]
+    )
     if max_rows is None:
         return df
     ordered = df.select(
@@ -33,17 +39,3 @@ def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None =
         F.monotonically_increasing_id().alias("_pos"),
     )
     return ordered.orderBy("_file", "_block", "_pos").limit(int(max_rows)).drop("_file", "_block", "_pos")
-
-
-def write_transaction_csv(df: DataFrame, path: str, order_by: str = "sequence_number") -> None:
-    """Write a feed as CSV with a header, ISO-8601 UTC times and empty fields for NULL."""
-    (
-        df.orderBy(order_by)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("timeZone", "UTC")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
