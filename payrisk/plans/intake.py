@@ -176,11 +176,11 @@ SELECT transaction_id, account_id, iban, counterparty_iban, amount_gbp, currency
 FROM transactions WHERE {common.VALID_FILTER_SQL}
 """
 
-# `amount_gbp + 0.0` keeps DuckDB from pruning NaN rows by Parquet min/max statistics.
+# NaN is tested through its text form: DuckDB 2.0 drops NaN rows when `isnan` meets pushed-down filters.
 STRICT_VALIDATION_SQL = f"""
 SELECT transaction_id, sequence_number, amount_gbp, transaction_type, strict_reason FROM (
   SELECT *, CASE
-    WHEN isnan(amount_gbp + 0.0) THEN 'AMOUNT_NAN'
+    WHEN amount_gbp::VARCHAR = 'nan' THEN 'AMOUNT_NAN'
     WHEN amount_gbp < 0 THEN 'AMOUNT_NEGATIVE'
     WHEN trim(transaction_id) = '' OR trim(account_id) = '' THEN 'EMPTY_IDENTIFIER'
     WHEN upper(trim(transaction_type)) NOT IN ('CARD','BACS','CHAPS','FPS') THEN 'UNKNOWN_TXN_TYPE'

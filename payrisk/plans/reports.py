@@ -119,7 +119,7 @@ TOP_RISKY_ACCOUNTS_SQL = f"""
 WITH {common.SILVER_CTE_SQL},
 per_account AS (
   SELECT sha256(account_id || 'test-salt') AS account_id_hash,
-         sum(CASE WHEN isnan(amount_gbp + 0.0) THEN 0.0 ELSE amount_gbp END) AS sar_amount_gbp,
+         sum(CASE WHEN amount_gbp::VARCHAR = 'nan' THEN 0.0 ELSE amount_gbp END) AS sar_amount_gbp,
          count(*)::BIGINT AS sar_payments
   FROM silver WHERE risk_label = 'SAR_ELIGIBLE' GROUP BY 1
 )
