@@ -29,11 +29,11 @@ def require_unique_keys(source: DataFrame, keys: Sequence[str], what: str = "ups
     """
     keys = list(keys)
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    checked = source.withColumn(
-        "_key_rows",
-        F.when(_all_present(keys) & (n > 1), F.raise_error(F.lit(f"duplicate key in {what}: {keys}"))).otherwise(n),
+    # A filter (unlike a dropped column) cannot be pruned away, so the check always runs.
+    ok = F.when(_all_present(keys) & (n > 1), F.raise_error(F.lit(f"duplicate key in {what}: {keys}"))).otherwise(
+        F.lit(True)
     )
-    return checked.drop("_key_rows")
+    return source.withColumn("_key_ok", ok).filter(F.col("_key_ok")).drop("_key_ok")
 
 
 def keyed_upsert(
