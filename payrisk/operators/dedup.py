@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.time import utc_date
@@ -15,16 +15,14 @@ ARRIVAL_ORDER = ["enqueued_time", "sequence_number"]
 def deduplicate(df: DataFrame, key: str = "transaction_id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """One row per non-NULL key: the earliest by `order`; NULL-key rows all pass through.
 
-    Implemented as a grouped minimum over a struct led by the ordering columns,
-    so Spark combines copies on the map side before the shuffle. NULL keys are
-    split off first so they never collapse into one group.
+    A `row_number() = 1` filter over the key: one shuffle by key and one sort,
+    and Spark applies the per-key limit within each partition before the
+    shuffle. NULL keys are split off first so they never collapse into one group.
     """
-    order = list(order)
-    rest = [c for c in df.columns if c != key and c not in order]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
     keyed = df.filter(F.col(key).isNotNull())
-    earliest = keyed.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    kept = earliest.select(key, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*df.columns)
-    return kept.unionByName(df.filter(F.col(key).isNull()))
+    first = keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return first.unionByName(df.filter(F.col(key).isNull()))
 
 
 def duplicate_delivery_report(df: DataFrame, key: str = "transaction_id") -> DataFrame:

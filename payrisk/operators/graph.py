@@ -45,12 +45,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points from a leaf to a root and every leaf has one root."""
-    multi_parent = edges.groupBy("a").count().filter(F.col("count") > 1).limit(1).count()
-    if multi_parent:
-        return False
-    parents_with_parent = edges.select(F.col("b").alias("a")).distinct().join(edges.select("a"), "a").limit(1).count()
-    return parents_with_parent == 0
+    """True when every edge points from a leaf to a root and every leaf has one root (one job)."""
+    children = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    parents = edges.select(F.col("b").alias("a")).distinct()
+    multi_parent = children.filter(F.col("n") > 1).select("a")
+    parent_is_child = children.join(parents, "a", "left_semi").select("a")
+    return multi_parent.unionByName(parent_is_child).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -84,21 +84,35 @@ def mule_network_components(silver_with_raw_flags: DataFrame) -> DataFrame:
 
     Input: silver rows with `iban_hash`, `counterparty_iban_hash` and booleans
     `_payer_iban_ok` / `_payee_iban_ok` (raw IBAN neither NULL nor empty).
+    Silver is read once, reduced to a checkpointed table of (payer, payee,
+    payments) pairs; nodes, edges and payment counts all come from that table.
     """
     rows = silver_with_raw_flags
-    payer_nodes = rows.filter("_payer_iban_ok").select(F.col("iban_hash").alias("node"))
-    payee_nodes = rows.filter("_payee_iban_ok").select(F.col("counterparty_iban_hash").alias("node"))
-    nodes = payer_nodes.unionByName(payee_nodes).distinct()
-    edge_rows = rows.filter(F.col("_payer_iban_ok") & F.col("_payee_iban_ok"))
-    # One row per distinct payer IBAN with its edge-payment count, before any join.
-    payments_per_payer = edge_rows.groupBy("iban_hash").agg(F.count(F.lit(1)).alias("_payments"))
-    edges = edge_rows.select(F.col("iban_hash").alias("src"), F.col("counterparty_iban_hash").alias("dst"))
+    pairs = (
+        rows.select(
+            F.when(F.col("_payer_iban_ok"), F.col("iban_hash")).alias("payer"),
+            F.when(F.col("_payee_iban_ok"), F.col("counterparty_iban_hash")).alias("payee"),
+        )
+        .filter(F.col("payer").isNotNull() | F.col("payee").isNotNull())
+        .groupBy("payer", "payee")
+        .agg(F.count(F.lit(1)).alias("payments"))
+    )
+    shared_root(rows.sparkSession)
+    pairs = pairs.checkpoint()
+    nodes = (
+        pairs.select(F.col("payer").alias("node"))
+        .unionByName(pairs.select(F.col("payee").alias("node")))
+        .filter(F.col("node").isNotNull())
+        .distinct()
+    )
+    edge_pairs = pairs.filter(F.col("payer").isNotNull() & F.col("payee").isNotNull())
+    edges = edge_pairs.select(F.col("payer").alias("src"), F.col("payee").alias("dst"))
     labels = connected_components(edges, nodes)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     payments = (
-        payments_per_payer.join(labels, payments_per_payer.iban_hash == labels.node)
+        edge_pairs.join(labels, edge_pairs.payer == labels.node)
         .groupBy("component_id")
-        .agg(F.sum("_payments").alias("component_payments"))
+        .agg(F.sum("payments").alias("component_payments"))
     )
     return (
         labels.join(sizes, "component_id")

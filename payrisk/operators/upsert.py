@@ -54,14 +54,25 @@ def keyed_upsert(
     if check_unique:
         source = require_unique_keys(source, keys)
     cols = source.columns
-    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*cols)
-    if not preserve:
-        return kept.unionByName(source)
-    old = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in preserve])
-    merged = source.join(old, on=keys, how="left").select(
-        *[F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c) for c in cols]
-    )
-    return kept.unionByName(merged)
+    # One full outer join on key equality: NULL key parts never match, so such
+    # rows come through unmatched on their own side.
+    src = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_source"))
+    tgt = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_target"))
+    cond = None
+    for k in keys:
+        term = F.col(f"_s_{k}") == F.col(f"_t_{k}")
+        cond = term if cond is None else cond & term
+    joined = src.join(tgt, cond, "full_outer")
+    from_source = F.col("_in_source").isNotNull()
+
+    def pick(c: str):
+        if c in preserve:
+            return F.when(F.col("_in_target").isNotNull() & from_source, F.col(f"_t_{c}")).otherwise(
+                F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
+            )
+        return F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
+
+    return joined.select(*[pick(c).alias(c) for c in cols])
 
 
 def upsert_diff(

@@ -31,13 +31,13 @@ def account_velocity(
         "transaction_id", account, "event_timestamp", "amount_gbp", t.alias("_t"),
         F.floor(t / F.lit(width)).alias("_slice"),
     )
-    own = base.withColumn("_own", F.lit(True))
-    # Rows near the end of a slice are also context for the next slice.
-    spill = base.filter(F.col("_t") >= (F.col("_slice") + 1) * F.lit(width) - F.lit(iv)).withColumns(
-        {"_slice": F.col("_slice") + 1, "_own": F.lit(False)}
-    )
+    # Rows within `interval` of the next slice's start are also copied there as context.
+    near_end = F.col("_t") >= (F.col("_slice") + 1) * F.lit(width) - F.lit(iv)
+    slices = F.when(near_end, F.array(F.col("_slice"), F.col("_slice") + 1)).otherwise(F.array(F.col("_slice")))
+    placed = base.select("*", F.posexplode(slices).alias("_copy", "_in_slice")).drop("_slice")
+    placed = placed.withColumnRenamed("_in_slice", "_slice").withColumn("_own", F.col("_copy") == 0)
     w = Window.partitionBy(account, "_slice").orderBy("_t").rangeBetween(-iv, 0)
-    counted = own.unionByName(spill).withColumns(
+    counted = placed.withColumns(
         {
             "velocity_count": F.count(F.lit(1)).over(w),
             "velocity_amount_gbp": F.sum("amount_gbp").over(w),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,16 +42,18 @@ def gold_refresh(
     count, and returns the KPI table as written.
     """
     out = output_dir or new_run_dir(spark, "gold-refresh")
-    silver = common.silver(spark, base_dir, salt)
+    # Silver feeds both gold tables; keep it for the second use instead of de-duplicating twice.
+    silver = common.silver(spark, base_dir, salt).persist(StorageLevel.MEMORY_AND_DISK)
     fresh = kpis.hourly_kpis(silver).select(*KPI_COLUMNS)
     upserted = merge_rows(_stored_kpis(spark, base_dir), fresh, KPI_KEYS)
     kpi_path = f"{out}/fraud_kpis"
-    gold_io.write_clustered(upserted, kpi_path, "hour_bucket", gold_io.target_file_count(gold_io.folder_bytes(
-        spark, table_path(base_dir, "kpi_snapshot"))))
+    files = gold_io.target_file_count(gold_io.folder_bytes(spark, table_path(base_dir, "kpi_snapshot")))
+    gold_io.write_clustered(upserted, kpi_path, "hour_bucket", files, persist=True)
     queue = sar.refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"))
     observed = Observation("sar_count")
     queue = queue.observe(observed, F.count_if(F.col("risk_label") == F.lit(LABEL_SAR)).alias("sar_count"))
-    gold_io.write_clustered(queue.select(*SAR_QUEUE_COLUMNS), f"{out}/sar_queue", "event_timestamp", 1)
+    gold_io.write_clustered(queue.select(*SAR_QUEUE_COLUMNS), f"{out}/sar_queue", "event_timestamp", 1, persist=True)
+    silver.unpersist()
     sar_entries = observed.get["sar_count"]
     spark.createDataFrame([(int(sar_entries),)], "sar_count bigint").write.mode("errorifexists").json(
         f"{out}/_run_summary"

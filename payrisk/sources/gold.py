@@ -12,6 +12,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,17 +54,27 @@ def write_clustered(
     files: int,
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
+    persist: bool = False,
 ) -> None:
     """Write `df` range-partitioned on `cluster_by` into at most `files` files (per partition folder).
 
     Range partitioning gives each file its own slice of `cluster_by`, so readers
     skip files by their min/max statistics; rows are sorted within each file.
+    Range boundaries come from a sampling pass over the input; with `persist`
+    an expensive input (an aggregate, a join) is kept on executors for that pass
+    instead of being computed twice.
     """
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     clustered = df.repartitionByRange(max(1, int(files)), F.col(cluster_by)).sortWithinPartitions(cluster_by)
     writer = clustered.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    finally:
+        if persist:
+            df.unpersist()
 
 
 def upsert_partitioned(
@@ -84,14 +95,14 @@ def upsert_partitioned(
     date_col = f"{time_col}_date"
     src = source.withColumn(date_col, utc_date(time_col))
     if not path_exists(spark, path):
-        write_clustered(src, path, time_col, files_per_date, partition_by=[date_col])
+        write_clustered(src, path, time_col, files_per_date, partition_by=[date_col], persist=True)
         return
     target = spark.read.parquet(path)
     dates = src.select(date_col).distinct()
     affected = target.join(dates, date_col, "left_semi")
     merged = keyed_upsert(affected.select(*src.columns), src, keys, preserve)
     staging = f"{staging_root}/_staging-{uuid.uuid4().hex[:12]}"
-    write_clustered(merged, staging, time_col, files_per_date, partition_by=[date_col])
+    write_clustered(merged, staging, time_col, files_per_date, partition_by=[date_col], persist=True)
     staged = spark.read.parquet(staging)
     with_dynamic = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
