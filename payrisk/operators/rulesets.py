@@ -87,36 +87,83 @@ def configured_scoring(feed: DataFrame, rules: RuleSet) -> DataFrame:
     return score_transactions(feed, rules).withColumn("rule_set_id", F.lit(rules.rule_set_id).cast("bigint"))
 
 
+def _feature_patterns(valid: DataFrame, rule_sets: list[RuleSet]) -> tuple[DataFrame, dict[float, str]]:
+    """Reduce rows to one per distinct pattern of the inputs any version's rules read.
+
+    Versions differ only in the high-value threshold, the two lists, weights and
+    label thresholds, so each row is described by: which thresholds its amount
+    reaches, the producer flag, the country, the upper-cased category, and the
+    two rule-independent flags. The grouped table (with row count and amount
+    sum) is small, and scoring many versions over it costs next to nothing.
+    """
+    thresholds = sorted({float(rs.high_value_threshold_gbp) for rs in rule_sets})
+    reach = {t: f"_reach{i}" for i, t in enumerate(thresholds)}
+    flags = flag_columns(DEFAULT_RULES)
+    features = valid.select(
+        *[(F.col("amount_gbp") >= F.lit(t)).alias(name) for t, name in reach.items()],
+        "is_international",
+        "country_code",
+        F.upper(F.col("merchant_category")).alias("_category"),
+        flags["risk_geo_mismatch"].alias("risk_geo_mismatch"),
+        flags["risk_round_amount"].alias("risk_round_amount"),
+        "amount_gbp",
+    )
+    keys = [c for c in features.columns if c != "amount_gbp"]
+    grouped = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount_gbp").alias("_amount"))
+    return grouped, reach
+
+
+def _pattern_label(rs: RuleSet, reach: dict[float, str]):
+    """A version's label over a feature-pattern row (same rules as `flag_columns`)."""
+
+    def flag(cond):
+        return F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))
+
+    flags = {
+        "risk_high_value": flag(F.col(reach[float(rs.high_value_threshold_gbp)])),
+        "risk_international": flag(F.col("is_international") | F.col("country_code").isin(list(rs.high_risk_countries))),
+        "risk_merchant_category": flag(F.col("_category").isin(list(rs.high_risk_merchant_categories))),
+        "risk_geo_mismatch": F.col("risk_geo_mismatch"),
+        "risk_round_amount": F.col("risk_round_amount"),
+    }
+    return label_expr(score_expr(rs, flags), rs)
+
+
 def rule_set_backtest(valid: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
     """Label counts and value per rule-set version over the same rows.
 
-    Each version's label is one expression in a single projection; the labels are
-    exploded into (version, label) pairs and aggregated with map-side combining.
+    The feed is reduced to feature patterns first; each version's label is then
+    one expression over that small table, exploded into (version, label) pairs.
     """
-    per_version = []
-    for rs in rule_sets:
-        label = label_expr(score_expr(rs, flag_columns(rs)), rs)
-        per_version.append(
+    patterns, reach = _feature_patterns(valid, rule_sets)
+    per_version = F.array(
+        *[
             F.struct(
                 F.lit(rs.rule_set_id).cast("bigint").alias("rule_set_id"),
                 F.lit(rs.version).alias("version"),
-                label.alias("risk_label"),
+                _pattern_label(rs, reach).alias("risk_label"),
             )
-        )
-    exploded = valid.select(F.inline(F.array(*per_version)), "amount_gbp")
+            for rs in rule_sets
+        ]
+    )
+    exploded = patterns.select(F.inline(per_version), "_rows", "_amount")
     return exploded.groupBy("rule_set_id", "version", "risk_label").agg(
-        F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_gbp").alias("total_amount_gbp")
+        F.sum("_rows").cast("bigint").alias("transaction_count"), F.sum("_amount").alias("total_amount_gbp")
     )
 
 
 def rule_change_impact(valid: DataFrame, active: RuleSet, baseline: RuleSet = DEFAULT_RULES) -> DataFrame:
-    """Counts and value per (baseline label, active label) pair."""
-    default_label = label_expr(score_expr(baseline, flag_columns(baseline)), baseline)
-    active_label = label_expr(score_expr(active, flag_columns(active)), active)
+    """Counts and value per (baseline label, active label) pair, scored over feature patterns."""
+    patterns, reach = _feature_patterns(valid, [baseline, active])
     return (
-        valid.select(default_label.alias("default_label"), active_label.alias("active_label"), "amount_gbp")
+        patterns.select(
+            _pattern_label(baseline, reach).alias("default_label"),
+            _pattern_label(active, reach).alias("active_label"),
+            "_rows",
+            "_amount",
+        )
         .groupBy("default_label", "active_label")
-        .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_gbp").alias("total_amount_gbp"))
+        .agg(F.sum("_rows").cast("bigint").alias("transaction_count"), F.sum("_amount").alias("total_amount_gbp"))
     )
 
 
