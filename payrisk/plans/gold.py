@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +57,7 @@ def gold_refresh(
     gold_io.write_clustered(queue.select(*SAR_QUEUE_COLUMNS), f"{out}/sar_queue", "event_timestamp", 1, persist=True)
     silver.unpersist()
     sar_entries = observed.get["sar_count"]
-    spark.createDataFrame([(int(sar_entries),)], "sar_count bigint").write.mode("errorifexists").json(
-        f"{out}/_run_summary"
-    )
+    gold_io.write_text(spark, f"{out}/_run_summary.json", json.dumps({"sar_count": int(sar_entries)}))
     return spark.read.parquet(kpi_path).select(*KPI_COLUMNS)
 
 

@@ -33,6 +33,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (a run record) without running a Spark job."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
