@@ -155,3 +155,36 @@ SELECT TIMESTAMPTZ '2024-01-30 12:30:00+00' AS as_of, count(*)::BIGINT AS pendin
        count(*) > 100 AS backlog_alert
 FROM pending
 """
+
+DAILY_SAR_REPORT_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+{common.SAR_QUEUE_CTE_SQL}
+SELECT DATE '1970-01-01' + CAST(floor(epoch(event_timestamp) / 86400) AS INTEGER) AS report_date, transaction_type,
+       count(*)::BIGINT AS sar_cases, round(sum(amount_gbp), 2) AS sar_value_gbp,
+       count(*) FILTER (WHERE queue_status = 'SUBMITTED')::BIGINT AS submitted_cases,
+       count(*) FILTER (WHERE queue_status = 'DISMISSED')::BIGINT AS dismissed_cases,
+       count(*) FILTER (WHERE queue_status = 'PENDING_NCA_REVIEW')::BIGINT AS pending_cases
+FROM queue GROUP BY ALL
+"""
+
+SAR_SLA_BREACHES_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+{common.SAR_QUEUE_CTE_SQL},
+submitted AS (
+  SELECT transaction_id, min(decided_at) AS submitted_at FROM sar_decisions
+  WHERE upper(trim(sar_status)) = 'SUBMITTED' GROUP BY 1
+)
+SELECT q.transaction_id, q.event_timestamp, s.submitted_at,
+       floor((epoch_us(s.submitted_at) - epoch_us(q.event_timestamp)) / 60000000)::BIGINT AS delay_minutes,
+       CASE WHEN s.submitted_at IS NULL THEN 'NOT_SUBMITTED' ELSE 'LATE' END AS breach_kind
+FROM queue q LEFT JOIN submitted s ON q.transaction_id = s.transaction_id
+WHERE s.submitted_at IS NULL OR epoch_us(s.submitted_at) - epoch_us(q.event_timestamp) > 3600000000
+"""
+
+TRACE_SAR_ACCOUNTS_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+{common.SAR_QUEUE_CTE_SQL}
+SELECT q.transaction_id, a.account_id, a.holder_ref, a.account_status, sha256(q.iban || 'test-salt') AS iban_hash,
+       q.amount_gbp, q.queue_status AS sar_status
+FROM queue q JOIN accounts a ON sha256(a.iban || 'test-salt') = sha256(q.iban || 'test-salt')
+"""

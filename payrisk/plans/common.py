@@ -88,3 +88,50 @@ src AS (
 ),
 scored AS ({SCORED_SQL}),
 silver AS (SELECT *, {LABEL_SQL} AS risk_label FROM scored)"""
+
+# Hourly KPIs over `labelled` rows (unrounded), as the gold table holds them.
+KPI_CTE_SQL = """kpis AS (
+  SELECT to_timestamp(floor(epoch(event_timestamp) / 3600) * 3600) AS hour_bucket, transaction_type, risk_label,
+         count(transaction_id) AS transaction_count, sum(amount_gbp) AS total_amount_gbp,
+         max(amount_gbp) AS max_amount_gbp, avg(risk_score) AS avg_risk_score,
+         count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE') AS sar_count
+  FROM labelled GROUP BY ALL
+)"""
+
+# SAR queue over silver: SAR-eligible rows with the latest analyst status, else pending.
+SAR_QUEUE_CTE_SQL = """current_status AS (
+  SELECT transaction_id, upper(trim(sar_status)) AS decided_status FROM sar_decisions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY decided_at DESC, decision_id DESC) = 1
+),
+queue AS (
+  SELECT s.*, coalesce(c.decided_status, 'PENDING_NCA_REVIEW') AS queue_status
+  FROM silver s LEFT JOIN current_status c ON s.transaction_id = c.transaction_id
+  WHERE s.risk_label = 'SAR_ELIGIBLE'
+)"""
+
+# Rule-set values with defaults filled in, one row per stored version.
+RULE_VALUES_SQL = """SELECT rule_set_id, version, is_active,
+  coalesce(high_value_threshold_gbp, 5000.0) AS thr, coalesce(sar_score_threshold, 0.6) AS sar_thr,
+  coalesce(edd_score_threshold, 0.4) AS edd_thr,
+  coalesce(weights.high_value_weight, 0.35) AS w_hv, coalesce(weights.international_weight, 0.20) AS w_intl,
+  coalesce(weights.high_risk_category_weight, 0.20) AS w_cat, coalesce(weights.geo_mismatch_weight, 0.10) AS w_geo,
+  coalesce(weights.velocity_weight, 0.15) AS w_round,
+  coalesce(high_risk_merchant_categories, ['CRYPTO','GAMBLING','MONEY_TRANSFER','WIRE_TRANSFER','PREPAID_CARDS',
+    'FOREIGN_EXCHANGE','JEWELLERY']) AS cats,
+  coalesce(high_risk_countries, ['KP','IR','MM','BY','RU','SY','CU','VE','YE','LY','SO','SD']) AS countries
+FROM risk_rule_sets"""
+
+# Label of a row `t` under rule values `r`.
+CONFIGURED_LABEL_SQL = """CASE WHEN s >= r.sar_thr THEN 'SAR_ELIGIBLE' WHEN s >= r.edd_thr THEN 'ENHANCED_DUE_DILIGENCE'
+  WHEN s >= 0.2 THEN 'ELEVATED' ELSE 'LOW' END"""
+
+CONFIGURED_FLAGS_SQL = """(CASE WHEN t.amount_gbp >= r.thr THEN 1 ELSE 0 END)::DOUBLE AS risk_high_value,
+  (CASE WHEN t.is_international OR list_contains(r.countries, t.country_code) THEN 1 ELSE 0 END)::DOUBLE
+    AS risk_international,
+  (CASE WHEN list_contains(r.cats, upper(t.merchant_category)) THEN 1 ELSE 0 END)::DOUBLE AS risk_merchant_category,
+  (CASE WHEN t.ip_country IS NOT NULL AND t.country_code IS NOT NULL AND t.ip_country <> t.country_code
+        THEN 1 ELSE 0 END)::DOUBLE AS risk_geo_mismatch,
+  (CASE WHEN t.amount_gbp >= 1000 AND t.amount_gbp % 1000 = 0 THEN 1 ELSE 0 END)::DOUBLE AS risk_round_amount"""
+
+CONFIGURED_SCORE_SQL = """round(risk_high_value * w_hv + risk_international * w_intl + risk_merchant_category * w_cat
+  + risk_geo_mismatch * w_geo + risk_round_amount * w_round, 4)"""

@@ -72,3 +72,13 @@ FROM (
   FROM transactions WHERE {common.VALID_FILTER_SQL} AND amount_gbp >= 5000
 ) GROUP BY b HAVING count(*) > 50
 """
+
+FRAUD_SPIKE_SLIDING_SQL = f"""
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 300) AS window_end,
+       count(*)::BIGINT AS high_value_count, sum(amount_gbp) AS total_amount_gbp
+FROM (
+  SELECT (floor(epoch_us(event_timestamp) / 60000000)::BIGINT - k) * 60 AS s, amount_gbp
+  FROM transactions, range(5) AS slides(k)
+  WHERE {common.VALID_FILTER_SQL} AND amount_gbp >= 5000
+) GROUP BY s HAVING count(*) > 50
+"""

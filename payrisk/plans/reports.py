@@ -157,3 +157,38 @@ FROM rows
 WINDOW w AS (PARTITION BY account_id ORDER BY event_timestamp
              RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
 """
+
+_DASHBOARD_CTE_SQL = f"""src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}),
+scored AS ({common.SCORED_SQL}),
+labelled AS (SELECT *, {common.LABEL_SQL} AS risk_label FROM scored),
+{common.KPI_CTE_SQL}"""
+
+EXECUTIVE_SUMMARY_SQL = f"""
+WITH {_DASHBOARD_CTE_SQL},
+dash AS (
+  SELECT hour_bucket, transaction_count, round(total_amount_gbp, 2) AS total_amount_gbp,
+         round(max_amount_gbp, 2) AS max_amount_gbp, round(avg_risk_score, 4) AS avg_risk_score, sar_count
+  FROM kpis
+)
+SELECT DATE '1970-01-01' + CAST(floor(epoch(hour_bucket) / 86400) AS INTEGER) AS report_date,
+       sum(transaction_count)::BIGINT AS total_transactions, round(sum(total_amount_gbp), 2) AS total_value_gbp,
+       sum(sar_count)::BIGINT AS total_sar_events,
+       round(sum(sar_count) * 100.0 / nullif(sum(transaction_count), 0), 4)::DOUBLE AS sar_rate_pct,
+       round(avg(avg_risk_score), 4) AS avg_risk_score, max(max_amount_gbp) AS max_single_txn_gbp
+FROM dash WHERE hour_bucket >= TIMESTAMPTZ '2024-01-29 12:30:00+00'
+GROUP BY 1 ORDER BY 1 DESC
+"""
+
+EXECUTIVE_SUMMARY_WEIGHTED_SQL = f"""
+WITH {_DASHBOARD_CTE_SQL}
+SELECT DATE '1970-01-01' + CAST(floor(epoch(hour_bucket) / 86400) AS INTEGER) AS report_date,
+       sum(transaction_count)::BIGINT AS total_transactions, round(sum(round(total_amount_gbp, 2)), 2)
+         AS total_value_gbp,
+       sum(sar_count)::BIGINT AS total_sar_events,
+       round(sum(sar_count) * 100.0 / nullif(sum(transaction_count), 0), 4)::DOUBLE AS sar_rate_pct,
+       round(sum(avg_risk_score * transaction_count) / sum(transaction_count), 4) AS avg_risk_score,
+       max(round(max_amount_gbp, 2)) AS max_single_txn_gbp
+FROM kpis
+WHERE hour_bucket >= TIMESTAMPTZ '2024-01-29 12:30:00+00' AND hour_bucket < TIMESTAMPTZ '2024-01-30 12:30:00+00'
+GROUP BY 1 ORDER BY 1 DESC
+"""

@@ -130,3 +130,43 @@ SELECT rule_set_id, version,
     AS high_risk_countries
 FROM risk_rule_sets WHERE is_active
 """
+
+CONFIGURED_SCORING_SQL = f"""
+WITH r AS ({common.RULE_VALUES_SQL}),
+flagged AS (
+  SELECT t.transaction_id, t.sequence_number, r.*, {common.CONFIGURED_FLAGS_SQL}
+  FROM transactions t, r WHERE r.is_active
+),
+scored AS (SELECT *, {common.CONFIGURED_SCORE_SQL} AS s FROM flagged)
+SELECT transaction_id, sequence_number, rule_set_id, risk_high_value, risk_international, risk_merchant_category,
+       risk_geo_mismatch, risk_round_amount, s AS risk_score,
+       {common.CONFIGURED_LABEL_SQL.replace("r.", "")} AS risk_label
+FROM scored
+"""
+
+RULE_SET_BACKTEST_SQL = f"""
+WITH r AS ({common.RULE_VALUES_SQL}),
+flagged AS (
+  SELECT t.amount_gbp, r.*, {common.CONFIGURED_FLAGS_SQL}
+  FROM (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}) t, r
+),
+scored AS (SELECT *, {common.CONFIGURED_SCORE_SQL} AS s FROM flagged)
+SELECT rule_set_id, version, {common.CONFIGURED_LABEL_SQL.replace("r.", "")} AS risk_label,
+       count(*)::BIGINT AS transaction_count, sum(amount_gbp) AS total_amount_gbp
+FROM scored GROUP BY ALL
+"""
+
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}),
+base AS ({common.SCORED_SQL}),
+r AS ({common.RULE_VALUES_SQL}),
+flagged AS (
+  SELECT t.amount_gbp, {common.LABEL_SQL.replace("risk_score", "t.risk_score")} AS default_label, r.*,
+         {common.CONFIGURED_FLAGS_SQL}
+  FROM base t, r WHERE r.is_active
+),
+scored AS (SELECT *, {common.CONFIGURED_SCORE_SQL} AS s FROM flagged)
+SELECT default_label, {common.CONFIGURED_LABEL_SQL.replace("r.", "")} AS active_label,
+       count(*)::BIGINT AS transaction_count, sum(amount_gbp) AS total_amount_gbp
+FROM scored GROUP BY ALL
+"""
