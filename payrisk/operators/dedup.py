@@ -12,9 +12,17 @@ from payrisk.functions.time import utc_date
 ARRIVAL_ORDER = ["enqueued_time", "sequence_number"]
 
 
-def deduplicate(df: DataFrame, key: str = "transaction_id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def deduplicate(
+    df: DataFrame,
+    key: str = "transaction_id",
+    order: Sequence[str] = ARRIVAL_ORDER,
+    keep_null_keys: bool = True,
+) -> DataFrame:
     """One row per non-NULL key: the earliest by `order`; NULL-key rows all pass through.
 
+    Callers whose rows cannot have a NULL key (valid rows), or that drop such
+    rows next, pass `keep_null_keys=False` so no second scan looks for them.
+
     A `row_number() = 1` filter over the key: one shuffle by key and one sort,
     and Spark applies the per-key limit within each partition before the
     shuffle. NULL keys are split off first so they never collapse into one group.
@@ -22,6 +30,8 @@ def deduplicate(df: DataFrame, key: str = "transaction_id", order: Sequence[str]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
     keyed = df.filter(F.col(key).isNotNull())
     first = keyed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    if not keep_null_keys:
+        return first
     return first.unionByName(df.filter(F.col(key).isNull()))
 
 

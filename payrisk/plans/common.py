@@ -44,7 +44,7 @@ def raw_iban_flags(df: DataFrame) -> DataFrame:
 
 def silver(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT, keep_raw_flags: bool = False) -> DataFrame:
     """Silver from the landed feed: valid rows, one per transaction id, hashed and scored."""
-    rows = dedup.deduplicate(valid_feed(spark, base_dir))
+    rows = dedup.deduplicate(valid_feed(spark, base_dir), keep_null_keys=False)
     if keep_raw_flags:
         rows = raw_iban_flags(rows)
     return rules_fn.score_transactions(hash_pii(rows, salt))
@@ -52,7 +52,7 @@ def silver(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT, keep_ra
 
 def silver_unhashed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid, de-duplicated and scored rows, still holding account ids (for account joins)."""
-    return rules_fn.score_transactions(dedup.deduplicate(valid_feed(spark, base_dir)))
+    return rules_fn.score_transactions(dedup.deduplicate(valid_feed(spark, base_dir), keep_null_keys=False))
 
 
 # Reference SQL (DuckDB dialect) over tables registered under their own names,

@@ -114,8 +114,10 @@ def bronze_reconcile(
     """
     bronze = quality.valid_rows(decode_envelopes(common.envelopes(spark, base_dir)))
     silver_ids = common.feed(spark, base_dir).select("transaction_id").filter(F.col("transaction_id").isNotNull())
-    missing = bronze.join(silver_ids.distinct(), "transaction_id", "left_anti")
-    first = dedup.deduplicate(missing, order=["enqueued_time", "sequence_number", "stream_offset"])
+    missing = bronze.join(silver_ids, "transaction_id", "left_anti")
+    first = dedup.deduplicate(
+        missing, order=["enqueued_time", "sequence_number", "stream_offset"], keep_null_keys=False
+    )
     rows = rules_fn.score_transactions(hash_pii(first, salt)).select(
         "transaction_id", "account_id_hash", "iban_hash", "counterparty_iban_hash", "amount_gbp",
         "transaction_type", "event_timestamp", "enqueued_time", "sequence_number", "risk_score", "risk_label",

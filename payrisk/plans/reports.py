@@ -50,7 +50,7 @@ def approx_hourly_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily approximate amount quantiles per payment type over de-duplicated rows that are valid."""
-    return kpis.amount_quantiles(valid_rows(deduplicate(common.feed(spark, base_dir))))
+    return kpis.amount_quantiles(valid_rows(deduplicate(common.feed(spark, base_dir), keep_null_keys=False)))
 
 
 def account_risk_summary(spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT) -> DataFrame:
@@ -90,7 +90,7 @@ def mule_network_components(spark: SparkSession, base_dir: str, salt: str = comm
 
 def account_velocity(spark: SparkSession, base_dir: str, interval: str = "1 hour") -> DataFrame:
     """Per payment: its account's payment count and value over the trailing interval."""
-    rows = valid_rows(deduplicate(common.feed(spark, base_dir)))
+    rows = valid_rows(deduplicate(common.feed(spark, base_dir), keep_null_keys=False))
     return velocity.account_velocity(rows, interval)
 
 
