@@ -86,16 +86,15 @@ def refresh_sar_queue(
         F.col("sar_triggered_at").alias("_old_trig"),
         F.col("sar_status").alias("_old_status"),
     )
-    merged_src = fresh.join(old, "transaction_id", "left").select(
-        *[
-            F.coalesce(F.col("_old_trig"), F.col(c)).alias(c)
-            if c == "sar_triggered_at"
-            else F.when(F.col("_has_decision"), F.col(c)).otherwise(F.coalesce(F.col("_old_status"), F.col(c))).alias(c)
-            if c == "sar_status"
-            else F.col(c)
-            for c in SAR_QUEUE_COLUMNS
-        ]
-    )
+
+    def keep_queued(c: str) -> Column:
+        if c == "sar_triggered_at":
+            return F.coalesce(F.col("_old_trig"), F.col(c))
+        if c == "sar_status":
+            return F.when(F.col("_has_decision"), F.col(c)).otherwise(F.coalesce(F.col("_old_status"), F.col(c)))
+        return F.col(c)
+
+    merged_src = fresh.join(old, "transaction_id", "left").select(*[keep_queued(c).alias(c) for c in SAR_QUEUE_COLUMNS])
     return keyed_upsert(existing.select(*SAR_QUEUE_COLUMNS), merged_src, ["transaction_id"])
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.functions import rules as rules_fn
 from payrisk.operators import accounts, graph, kpis, velocity

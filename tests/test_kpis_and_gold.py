@@ -103,8 +103,10 @@ def test_sar_queue_refresh_keeps_status_and_trigger_time(spark, make_feed):
     later = sar.refresh_sar_queue(silver, decisions.limit(0), existing=first,
                                   triggered_at=F.lit(T0 + dt.timedelta(days=1)).cast("timestamp"))
     again = {r["transaction_id"]: (r["sar_status"], r["sar_triggered_at"]) for r in later.collect()}
-    assert again["TXN-SAR"][0] == "DISMISSED"
-    assert {v[1].replace(tzinfo=None) for v in again.values()} == {T0.replace(tzinfo=None)} or len(again) == 2
+    before = {r["transaction_id"]: r["sar_triggered_at"] for r in first.collect()}
+    assert again["TXN-SAR"][0] == "DISMISSED" and again["TXN-ROUND"][0] == "PENDING_NCA_REVIEW"
+    # A later run keeps each queued entry's first trigger time.
+    assert {k: v[1] for k, v in again.items()} == before
 
 
 def test_deduplicate_keeps_earliest_and_null_ids(make_feed):

@@ -6,14 +6,13 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from payrisk.operators.graph import connected_components
 from payrisk.operators.model import fit_outcome_model
 from payrisk.operators.velocity import account_velocity
 from payrisk.schema import FLAG_COLUMNS
 
-from .conftest import T0, txn
+from .conftest import txn
 
 
 def test_velocity_matches_brute_force_across_slices(make_feed):
@@ -24,13 +23,11 @@ def test_velocity_matches_brute_force_across_slices(make_feed):
         minute = rnd.randint(0, 4 * 24 * 60)
         amount = float("nan") if i == 17 else round(rnd.uniform(1, 500), 2)
         rows.append(txn(f"V{i}", amount, account=acc, minute=minute, seq=i))
-    rows.append(txn("TIE", 5.0, account="HOT", minute=rows[1][9].hour * 0 + 600, seq=999))
+    rows.append(txn("TIE", 5.0, account="HOT", minute=600, seq=999))
     rows.append(txn("TIE2", 5.0, account="HOT", minute=600, seq=1000))
     df = make_feed(rows)
     got = {r["transaction_id"]: (r["velocity_count"], r["velocity_amount_gbp"])
            for r in account_velocity(df, "1 hour", slice_micros=6 * 3600 * 10**6).collect()}
-    for tid, acc, *_m, amount in [(r[0], r[1], r[4]) for r in rows]:
-        pass
     by_id = {r[0]: r for r in rows}
     for tid, r in by_id.items():
         peers = [p for p in rows if p[1] == r[1] and r[9] - dt.timedelta(hours=1) <= p[9] <= r[9]]
