@@ -53,11 +53,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return multi_parent.unionByName(parent_is_child).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_input: bool = True) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     `edges` has string columns (src, dst); `nodes` has column `node`. Returns
-    (node, component_id).
+    (node, component_id). Pass `checkpoint_input=False` when `edges` already
+    comes from a checkpointed or written table.
     """
     spark = edges.sparkSession
     shared_root(spark)
@@ -65,8 +66,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .distinct()
-        .checkpoint()
     )
+    if checkpoint_input:
+        e = e.checkpoint()
     for _ in range(MAX_ROUNDS):
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
@@ -107,7 +109,7 @@ def mule_network_components(silver_with_raw_flags: DataFrame) -> DataFrame:
     )
     edge_pairs = pairs.filter(F.col("payer").isNotNull() & F.col("payee").isNotNull())
     edges = edge_pairs.select(F.col("payer").alias("src"), F.col("payee").alias("dst"))
-    labels = connected_components(edges, nodes)
+    labels = connected_components(edges, nodes, checkpoint_input=False)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     payments = (
         edge_pairs.join(labels, edge_pairs.payer == labels.node)
