@@ -19,6 +19,10 @@ from payrisk.schema import KPI_COLUMNS, LABEL_SAR
 # the group mean exact until one final division.
 SCORE_UNITS = 10000
 
+# Money is summed exactly in decimal, taking each amount at its shortest decimal
+# spelling, so a mean that falls exactly on a half cent rounds up, as it should.
+MONEY_DECIMAL = "decimal(38,12)"
+
 # Dashboard status bands on the exact group mean score.
 RAG_RED = 0.6
 RAG_AMBER = 0.4
@@ -28,12 +32,18 @@ def score_units(c: str = "risk_score") -> Column:
     return F.round(F.col(c) * F.lit(float(SCORE_UNITS))).cast("bigint")
 
 
+def exact_money(c: str = "amount_gbp") -> Column:
+    """The amount as an exact decimal; NULL for NaN (callers track NaN separately)."""
+    return F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c).cast(MONEY_DECIMAL))
+
+
 def kpi_aggregates() -> list[Column]:
     """Mergeable partial aggregates behind one KPI row."""
     return [
         F.count("transaction_id").alias("transaction_count"),
         F.count(F.lit(1)).alias("_rows"),
-        F.sum("amount_gbp").alias("total_amount_gbp"),
+        F.sum(exact_money()).alias("_amount_exact"),
+        F.count_if(F.isnan("amount_gbp")).alias("_amount_nans"),
         F.max("amount_gbp").alias("max_amount_gbp"),
         F.sum(score_units()).alias("_score_units"),
         F.count_if(F.col("risk_label") == F.lit(LABEL_SAR)).alias("sar_count"),
@@ -46,14 +56,20 @@ def finish_kpis(agg: DataFrame, calculated_at: Column | None = None) -> DataFram
 
     The mean score is one correctly rounded division of exact integers, so
     comparing it with a band edge gives the same answer as exact arithmetic.
+    Money totals and means come from the exact decimal sum; a NaN amount makes
+    both NaN.
     """
+    has_nan = F.col("_amount_nans") > 0
+    nan = F.lit(float("nan"))
+    total = F.when(has_nan, nan).otherwise(F.col("_amount_exact").cast("double"))
+    mean = F.when(has_nan, nan).otherwise((F.col("_amount_exact") / F.col("_amounts")).cast("double"))
     return agg.select(
         "hour_bucket",
         "transaction_type",
         "risk_label",
         F.col("transaction_count").cast("bigint").alias("transaction_count"),
-        F.col("total_amount_gbp"),
-        (F.col("total_amount_gbp") / F.col("_amounts")).alias("avg_amount_gbp"),
+        total.alias("total_amount_gbp"),
+        mean.alias("avg_amount_gbp"),
         F.col("max_amount_gbp"),
         (F.col("_score_units").cast("double") / (F.col("_rows").cast("double") * F.lit(float(SCORE_UNITS)))).alias(
             "avg_risk_score"
@@ -124,7 +140,9 @@ def executive_summary(dashboard: DataFrame, as_of: str | _dt.datetime = DEFAULT_
     """
     cutoff = F.timestamp_micros(F.unix_micros(instant_lit(as_of)) - F.lit(24 * MICROS_PER_HOUR))
     rows = dashboard.filter(F.col("hour_bucket") >= cutoff)
-    return _summary(rows, F.round(F.avg("avg_risk_score"), 4))
+    # The rounded scores have 4 places; their mean is taken in decimal so a half-way mean rounds up.
+    mean = F.round(F.avg(F.col("avg_risk_score").cast("decimal(12,4)")), 4).cast("double")
+    return _summary(rows, mean)
 
 
 def executive_summary_weighted(kpis: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -140,9 +158,16 @@ def executive_summary_weighted(kpis: DataFrame, as_of: str | _dt.datetime = DEFA
         F.round("total_amount_gbp", 2).alias("total_amount_gbp"),
         "sar_count",
         F.round("max_amount_gbp", 2).alias("max_amount_gbp"),
-        (F.col("avg_risk_score") * F.col("transaction_count")).alias("_weighted_score"),
+        # mean x count recovers each bucket's exact sum of scores in 1/10000 units
+        F.round(F.col("avg_risk_score") * F.col("transaction_count") * F.lit(float(SCORE_UNITS)))
+        .cast("bigint")
+        .alias("_score_units"),
     )
-    weighted = F.round(F.try_divide(F.sum("_weighted_score"), F.sum("transaction_count").cast("double")), 4)
+    weighted = F.round(
+        F.try_divide(F.sum("_score_units").cast("decimal(38,0)"), F.sum("transaction_count").cast("decimal(38,0)"))
+        / F.lit(SCORE_UNITS),
+        4,
+    ).cast("double")
     return _summary(rows, weighted)
 
 

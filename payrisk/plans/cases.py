@@ -188,3 +188,13 @@ SELECT q.transaction_id, a.account_id, a.holder_ref, a.account_status, sha256(q.
        q.amount_gbp, q.queue_status AS sar_status
 FROM queue q JOIN accounts a ON sha256(a.iban || 'test-salt') = sha256(q.iban || 'test-salt')
 """
+
+# Queue values without the run timestamp `sar_triggered_at`.
+SAR_QUEUE_REFRESH_VALUES_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+{common.SAR_QUEUE_CTE_SQL}
+SELECT transaction_id, sha256(iban || 'test-salt') AS iban_hash,
+       sha256(counterparty_iban || 'test-salt') AS counterparty_iban_hash, amount_gbp, transaction_type,
+       merchant_category, country_code, event_timestamp, risk_score, risk_label, queue_status AS sar_status
+FROM queue
+"""

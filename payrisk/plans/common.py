@@ -94,10 +94,16 @@ KPI_CTE_SQL = """kpis AS (
   SELECT to_timestamp(floor(epoch(event_timestamp) / 3600) * 3600) AS hour_bucket, transaction_type, risk_label,
          count(transaction_id) AS transaction_count, sum(amount_gbp) AS total_amount_gbp,
          max(amount_gbp) AS max_amount_gbp, avg(risk_score) AS avg_risk_score,
-         count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE') AS sar_count
+         count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE') AS sar_count,
+         sum(CASE WHEN amount_gbp::VARCHAR = 'nan' THEN 0 ELSE round(amount_gbp * 100) END)::HUGEINT AS cents,
+         count(*) FILTER (WHERE amount_gbp::VARCHAR = 'nan') AS nans, count(*) AS n
   FROM labelled GROUP BY ALL
 )"""
 
+# Mean amount of a KPI group rounded half up (away from zero) to whole pence, in integers.
+ROUNDED_MEAN_SQL = """CASE WHEN nans > 0 THEN 'NaN'::DOUBLE
+  ELSE sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100.0 END"""
+
 # SAR queue over silver: SAR-eligible rows with the latest analyst status, else pending.
 SAR_QUEUE_CTE_SQL = """current_status AS (
   SELECT transaction_id, upper(trim(sar_status)) AS decided_status FROM sar_decisions

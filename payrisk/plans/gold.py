@@ -137,3 +137,22 @@ SELECT coalesce(f.hour_bucket, s.hour_bucket) AS hour_bucket,
 FROM kpi_snapshot s FULL OUTER JOIN fresh f
   ON s.hour_bucket = f.hour_bucket AND s.transaction_type = f.transaction_type AND s.risk_label = f.risk_label
 """
+
+# The upserted KPI table without `calculated_at`: stored rows whose key no fresh row
+# matches (NULL keys never match), plus every fresh row from de-duplicated silver.
+GOLD_REFRESH_VALUES_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+labelled AS (SELECT * FROM silver),
+{common.KPI_CTE_SQL}
+SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS transaction_count, total_amount_gbp,
+       CASE WHEN nans > 0 THEN 'NaN'::DOUBLE ELSE cents / 100.0 / n END AS avg_amount_gbp, max_amount_gbp,
+       avg_risk_score, sar_count::BIGINT AS sar_count
+FROM kpis
+UNION ALL
+SELECT s.hour_bucket, s.transaction_type, s.risk_label, s.transaction_count, s.total_amount_gbp, s.avg_amount_gbp,
+       s.max_amount_gbp, s.avg_risk_score, s.sar_count
+FROM kpi_snapshot s
+WHERE NOT EXISTS (
+  SELECT 1 FROM kpis k
+  WHERE k.hour_bucket = s.hour_bucket AND k.transaction_type = s.transaction_type AND k.risk_label = s.risk_label)
+"""

@@ -191,3 +191,26 @@ FROM kpis
 WHERE hour_bucket >= TIMESTAMPTZ '2024-01-29 12:30:00+00' AND hour_bucket < TIMESTAMPTZ '2024-01-30 12:30:00+00'
 GROUP BY 1 ORDER BY 1 DESC
 """
+
+# KPI values without the run timestamp (which no reference can reproduce).
+HOURLY_KPI_VALUES_SQL = f"""
+WITH {_DASHBOARD_CTE_SQL}
+SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS transaction_count, total_amount_gbp,
+       CASE WHEN nans > 0 THEN 'NaN'::DOUBLE ELSE cents / 100.0 / n END AS avg_amount_gbp, max_amount_gbp,
+       avg_risk_score, sar_count::BIGINT AS sar_count
+FROM kpis
+"""
+
+# Dashboard values without the run timestamp; the status compares the exact mean in integer units.
+KPI_DASHBOARD_VALUES_SQL = f"""
+WITH {_DASHBOARD_CTE_SQL.replace(
+    "avg(risk_score) AS avg_risk_score,",
+    "avg(risk_score) AS avg_risk_score, sum(round(risk_score * 10000))::BIGINT AS score_units,")}
+SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS transaction_count,
+       round(total_amount_gbp, 2) AS total_amount_gbp, {common.ROUNDED_MEAN_SQL} AS avg_amount_gbp,
+       round(max_amount_gbp, 2) AS max_amount_gbp, round(avg_risk_score, 4) AS avg_risk_score,
+       sar_count::BIGINT AS sar_count,
+       CASE WHEN score_units >= 6000 * n THEN 'Red' WHEN score_units >= 4000 * n THEN 'Amber' ELSE 'Green' END
+         AS rag_status
+FROM kpis
+"""

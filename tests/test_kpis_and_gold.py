@@ -121,3 +121,14 @@ def test_deduplicate_keeps_earliest_and_null_ids(make_feed):
     assert [r["sequence_number"] for r in out if r["transaction_id"] == "D1"] == [9]
     rep = duplicate_delivery_report(make_feed(rows)).collect()
     assert [(r["row_count"], r["extra_copies"], r["exact_repeats"], r["distinct_ids"]) for r in rep] == [(3, 2, 1, 1)]
+
+
+def test_half_penny_means_round_half_up(make_feed):
+    # 2153.70 / 4 = 538.425 exactly; -538.425 rounds away from zero.
+    amounts = [1933.91, 100.0, 60.0, 59.79]
+    rows = [txn(f"H{i}", a, ttype="FPS", minute=i) for i, a in enumerate(amounts)]
+    rows += [txn(f"N{i}", -a, ttype="BACS", minute=i) for i, a in enumerate(amounts)]
+    dash = {r["transaction_type"]: r for r in kpis.kpi_dashboard(kpis.hourly_kpis(score_transactions(make_feed(rows))))
+            .filter("risk_label = 'LOW'").collect()}
+    assert dash["FPS"]["avg_amount_gbp"] == 538.43 and dash["FPS"]["total_amount_gbp"] == 2153.7
+    assert dash["BACS"]["avg_amount_gbp"] == -538.43
