@@ -47,6 +47,10 @@ class IngestLayout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
+    def query_name(self, sink: str) -> str:
+        """Streaming query name: the sink and the deployment folder (unique per session)."""
+        return f"{sink}@{self.root}"
+
     @property
     def bronze(self) -> str:
         return self.table("bronze")
@@ -103,7 +107,7 @@ def _append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
 
 def start_bronze(envelopes: DataFrame, layout: IngestLayout, trigger="availableNow") -> StreamingQuery:
     return _append(bronze_rows(envelopes), layout.bronze, layout.checkpoint("bronze"), ["ingest_date"], trigger,
-                   f"bronze-{id(layout)}")
+                   layout.query_name("bronze"))
 
 
 def read_bronze_stream(spark: SparkSession, layout: IngestLayout, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,7 +120,7 @@ def read_bronze_stream(spark: SparkSession, layout: IngestLayout, max_files_per_
 def start_silver(source: DataFrame, layout: IngestLayout, salt: str = DEFAULT_SALT, rules=rules_fn.DEFAULT_RULES,
                  trigger="availableNow") -> StreamingQuery:
     return _append(silver_rows(source, salt, rules), layout.silver, layout.checkpoint("silver"),
-                   ["transaction_type"], trigger, f"silver-{id(layout)}")
+                   ["transaction_type"], trigger, layout.query_name("silver"))
 
 
 def start_dead_letter(source: DataFrame, layout: IngestLayout, classified: bool = True,
@@ -124,7 +128,7 @@ def start_dead_letter(source: DataFrame, layout: IngestLayout, classified: bool
     partition = ["failure_category"] if classified else []
     name = "dead_letter" if classified else "dead_letter_plain"
     return _append(dead_letter_rows(source, classified), layout.table(name), layout.checkpoint(name), partition,
-                   trigger, f"{name}-{id(layout)}")
+                   trigger, layout.query_name(name))
 
 
 def run_ingest(
