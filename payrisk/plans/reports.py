@@ -192,7 +192,7 @@ WHERE hour_bucket >= TIMESTAMPTZ '2024-01-29 12:30:00+00' AND hour_bucket < TIME
 GROUP BY 1 ORDER BY 1 DESC
 """
 
-# KPI values without the run timestamp (which no reference can reproduce).
+# KPI values without the run timestamp, which no second computation can reproduce.
 HOURLY_KPI_VALUES_SQL = f"""
 WITH {_DASHBOARD_CTE_SQL}
 SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS transaction_count, total_amount_gbp,
