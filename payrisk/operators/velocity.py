@@ -14,7 +14,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.time import MICROS_PER_DAY, interval_micros
+from payrisk.functions.time import interval_micros
+
+# Slice width in multiples of the interval: each slice copies in the last
+# interval of the one before, so 1/SLICE_INTERVALS of rows are read twice, and
+# a hot account is spread over (its time span) / (SLICE_INTERVALS x interval) tasks.
+SLICE_INTERVALS = 6
 
 
 def account_velocity(
@@ -23,9 +28,13 @@ def account_velocity(
     slice_micros: int | None = None,
     account: str = "account_id",
 ) -> DataFrame:
-    """Per row: count and amount of its account's rows in [t - interval, t], itself and ties included."""
+    """Per row: count and amount of its account's rows in [t - interval, t], itself and ties included.
+
+    `slice_micros` sets the time-slice width (at least the interval; default
+    six intervals).
+    """
     iv = interval_micros(interval)
-    width = max(slice_micros or MICROS_PER_DAY, iv)
+    width = max(slice_micros or SLICE_INTERVALS * iv, iv)
     t = F.unix_micros("event_timestamp")
     base = rows.select(
         "transaction_id", account, "event_timestamp", "amount_gbp", t.alias("_t"),

@@ -27,7 +27,10 @@ def test_velocity_matches_brute_force_across_slices(make_feed):
     rows.append(txn("TIE2", 5.0, account="HOT", minute=600, seq=1000))
     df = make_feed(rows)
     got = {r["transaction_id"]: (r["velocity_count"], r["velocity_amount_gbp"])
-           for r in account_velocity(df, "1 hour", slice_micros=6 * 3600 * 10**6).collect()}
+           for r in account_velocity(df, "1 hour").collect()}
+    narrow = {r["transaction_id"]: (r["velocity_count"], r["velocity_amount_gbp"])
+              for r in account_velocity(df, "1 hour", slice_micros=3600 * 10**6).collect()}
+    assert {k: v[0] for k, v in narrow.items()} == {k: v[0] for k, v in got.items()}
     by_id = {r[0]: r for r in rows}
     for tid, r in by_id.items():
         peers = [p for p in rows if p[1] == r[1] and r[9] - dt.timedelta(hours=1) <= p[9] <= r[9]]
