@@ -9,6 +9,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Timestamps with min/max statistics, so time-clustered files can be skipped.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hides the pseudonymisation salt from plans and logs.
     "spark.sql.redaction.string.regex": "(?i)salt|test-salt",
 }

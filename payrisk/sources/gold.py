@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.time import utc_date
 from payrisk.operators.upsert import keyed_upsert
+from payrisk.sources.tables import WRITE_CONF, session_conf
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -81,7 +82,8 @@ def write_clustered(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(path)
+        with session_conf(df.sparkSession):
+            writer.parquet(path)
     finally:
         if persist:
             df.unpersist()
@@ -114,9 +116,5 @@ def upsert_partitioned(
     staging = f"{staging_root}/_staging-{uuid.uuid4().hex[:12]}"
     write_clustered(merged, staging, time_col, files_per_date, partition_by=[date_col], persist=True)
     staged = spark.read.parquet(staging)
-    with_dynamic = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with session_conf(spark, {**WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         staged.select(*src.columns).write.mode("overwrite").partitionBy(date_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_dynamic)

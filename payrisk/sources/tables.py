@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Written timestamps carry min/max statistics (INT96 has none), so readers can
+# skip files and row groups by time.
+WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, settings: Mapping[str, str] = WRITE_CONF) -> Iterator[None]:
+    """Apply SQL settings for the duration of a write (or a stream start), then restore them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table `name` in a folder holding one `<name>.parquet` per table."""

@@ -22,6 +22,7 @@ from payrisk.functions.decode import decode_envelopes
 from payrisk.functions.hashing import hash_pii
 from payrisk.functions.time import utc_date
 from payrisk.operators import quality
+from payrisk.sources.tables import session_conf
 from payrisk.schema import (
     DECODED_COLUMNS,
     DEAD_LETTER_COLUMNS,
@@ -102,7 +103,9 @@ def _append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str],
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, trigger).start()
+    # A query takes its settings from the session when it starts.
+    with session_conf(df.sparkSession):
+        return _trigger(writer, trigger).start()
 
 
 def start_bronze(envelopes: DataFrame, layout: IngestLayout, trigger="availableNow") -> StreamingQuery:
