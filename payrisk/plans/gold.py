@@ -61,6 +61,41 @@ def gold_refresh(
     return spark.read.parquet(kpi_path).select(*KPI_COLUMNS)
 
 
+def run_gold_job(
+    spark: SparkSession,
+    silver: DataFrame,
+    decisions: DataFrame,
+    gold_root: str,
+    run_time: str | None = None,
+) -> int:
+    """The hourly gold job against live tables under `gold_root`, upserted in place.
+
+    KPIs are rebuilt from de-duplicated silver and upserted into
+    `<gold_root>/fraud_kpis`; SAR-eligible rows are upserted into
+    `<gold_root>/sar_queue`, keeping each queued entry's first trigger time and
+    its status unless an analyst decision now exists. Both tables are partitioned
+    by date and clustered by their time column; a run rewrites only the dates its
+    rows touch. Returns the number of SAR-eligible rows in the run.
+    """
+    stamp = instant_lit(run_time) if run_time else F.current_timestamp()
+    silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kpi_rows = kpis.hourly_kpis(silver, stamp).select(*KPI_COLUMNS)
+        gold_io.upsert_partitioned(spark, kpi_rows, f"{gold_root}/fraud_kpis", KPI_KEYS, "hour_bucket",
+                                   f"{gold_root}/_staging")
+        queue_rows = sar.build_sar_queue(silver, stamp)
+        sar_entries = queue_rows.count()
+
+        def merge_queue(existing, _source):
+            return sar.refresh_sar_queue(silver, decisions, existing, stamp).select(*SAR_QUEUE_COLUMNS)
+
+        gold_io.upsert_partitioned(spark, queue_rows, f"{gold_root}/sar_queue", ["transaction_id"],
+                                   "event_timestamp", f"{gold_root}/_staging", merge=merge_queue)
+    finally:
+        silver.unpersist()
+    return int(sar_entries)
+
+
 def gold_initial_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """First gold run: create the KPI table from all of silver, clustered by hour, partitioned by date."""
     out = output_dir or new_run_dir(spark, "gold-initial")

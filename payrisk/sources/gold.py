@@ -98,21 +98,28 @@ def upsert_partitioned(
     staging_root: str,
     preserve: Sequence[str] = (),
     files_per_date: int = 1,
+    merge=None,
 ) -> None:
     """Upsert `source` into the date-partitioned table at `path` (created when absent).
 
     The table is partitioned by `<time_col>_date`; only dates present in the
-    source are read, merged, staged and overwritten.
+    source are read, merged, staged and overwritten. `merge(existing, source)`
+    replaces the default keyed upsert when a table needs its own merge rule.
     """
     date_col = f"{time_col}_date"
     src = source.withColumn(date_col, utc_date(time_col))
     if not path_exists(spark, path):
-        write_clustered(src, path, time_col, files_per_date, partition_by=[date_col], persist=True)
+        first = merge(None, source) if merge else source
+        write_clustered(first.withColumn(date_col, utc_date(time_col)), path, time_col, files_per_date,
+                        partition_by=[date_col], persist=True)
         return
     target = spark.read.parquet(path)
     dates = src.select(date_col).distinct()
     affected = target.join(dates, date_col, "left_semi")
-    merged = keyed_upsert(affected.select(*src.columns), src, keys, preserve)
+    if merge:
+        merged = merge(affected.select(*source.columns), source).withColumn(date_col, utc_date(time_col))
+    else:
+        merged = keyed_upsert(affected.select(*src.columns), src, keys, preserve)
     staging = f"{staging_root}/_staging-{uuid.uuid4().hex[:12]}"
     write_clustered(merged, staging, time_col, files_per_date, partition_by=[date_col], persist=True)
     staged = spark.read.parquet(staging)

@@ -60,3 +60,36 @@ def test_clustered_write_has_disjoint_file_ranges(spark, tmp_path):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(path).count() == rows.count()
     assert spark.read.parquet(path).select(F.sum("transaction_count")).first()[0] == sum(range(200)) * 2
+
+
+def test_gold_job_upserts_in_place_and_keeps_queue_state(spark, make_feed, tmp_path):
+    from payrisk.functions.hashing import hash_pii
+    from payrisk.functions.rules import score_transactions
+    from payrisk.plans.gold import run_gold_job
+
+    from .conftest import txn
+
+    sar_row = dict(ttype="CHAPS", category="WIRE_TRANSFER", country="KP", ip="KP", intl=True)
+    first = [txn("G1", 25000.0, minute=0, **sar_row), txn("G2", 10.0, minute=1)]
+    later = first + [txn("G3", 30000.0, minute=2, **sar_row), txn("G4", 20.0, minute=3)]
+    decisions = spark.createDataFrame(
+        [], "decision_id bigint, transaction_id string, sar_status string, decided_at timestamp, "
+            "analyst_ref string, note string")
+    root = str(tmp_path / "gold")
+
+    def silver(rows):
+        return score_transactions(hash_pii(make_feed(rows), "test-salt"))
+
+    assert run_gold_job(spark, silver(first), decisions, root, run_time="2024-01-15T12:00:00Z") == 1
+    review = spark.createDataFrame(
+        [(1, "G1", "SUBMITTED", T0, "ANL-1", None)],
+        "decision_id bigint, transaction_id string, sar_status string, decided_at timestamp, analyst_ref string, "
+        "note string")
+    assert run_gold_job(spark, silver(later), review, root, run_time="2024-01-15T13:00:00Z") == 2
+    queue = {r["transaction_id"]: r for r in spark.read.parquet(f"{root}/sar_queue").collect()}
+    assert set(queue) == {"G1", "G3"}
+    assert queue["G1"]["sar_status"] == "SUBMITTED" and queue["G3"]["sar_status"] == "PENDING_NCA_REVIEW"
+    assert queue["G1"]["sar_triggered_at"].hour == 12 and queue["G3"]["sar_triggered_at"].hour == 13
+    kpi = spark.read.parquet(f"{root}/fraud_kpis")
+    assert kpi.groupBy().sum("transaction_count").first()[0] == 4
+    assert kpi.count() == kpi.select("hour_bucket", "transaction_type", "risk_label").distinct().count()
