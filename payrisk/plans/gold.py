@@ -54,7 +54,7 @@ def gold_refresh(
     queue = sar.refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"))
     observed = Observation("sar_count")
     queue = queue.observe(observed, F.count_if(F.col("risk_label") == F.lit(LABEL_SAR)).alias("sar_count"))
-    gold_io.write_clustered(queue.select(*SAR_QUEUE_COLUMNS), f"{out}/sar_queue", "event_timestamp", 1, persist=True)
+    gold_io.write_clustered(queue.select(*SAR_QUEUE_COLUMNS), f"{out}/sar_queue", "event_timestamp", persist=True)
     silver.unpersist()
     sar_entries = observed.get["sar_count"]
     gold_io.write_text(spark, f"{out}/_run_summary.json", json.dumps({"sar_count": int(sar_entries)}))

@@ -62,12 +62,16 @@ def write_clustered(
     df: DataFrame,
     path: str,
     cluster_by: str,
-    files: int,
+    files: int | None = None,
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     persist: bool = False,
 ) -> None:
-    """Write `df` range-partitioned on `cluster_by` into at most `files` files (per partition folder).
+    """Write `df` range-partitioned on `cluster_by`, into at most `files` files when given.
+
+    Without `files`, adaptive execution sizes the ranges from the measured data
+    (`spark.sql.adaptive.advisoryPartitionSizeInBytes`), so the file count grows
+    with the table instead of funnelling it through a fixed number of tasks.
 
     Range partitioning gives each file its own slice of `cluster_by`, so readers
     skip files by their min/max statistics; rows are sorted within each file.
@@ -77,7 +81,11 @@ def write_clustered(
     """
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    clustered = df.repartitionByRange(max(1, int(files)), F.col(cluster_by)).sortWithinPartitions(cluster_by)
+    if files is None:
+        ranged = df.repartitionByRange(F.col(cluster_by))
+    else:
+        ranged = df.repartitionByRange(max(1, int(files)), F.col(cluster_by))
+    clustered = ranged.sortWithinPartitions(cluster_by)
     writer = clustered.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -97,7 +105,7 @@ def upsert_partitioned(
     time_col: str,
     staging_root: str,
     preserve: Sequence[str] = (),
-    files_per_date: int = 1,
+    files: int | None = None,
     merge=None,
 ) -> None:
     """Upsert `source` into the date-partitioned table at `path` (created when absent).
@@ -110,7 +118,7 @@ def upsert_partitioned(
     src = source.withColumn(date_col, utc_date(time_col))
     if not path_exists(spark, path):
         first = merge(None, source) if merge else source
-        write_clustered(first.withColumn(date_col, utc_date(time_col)), path, time_col, files_per_date,
+        write_clustered(first.withColumn(date_col, utc_date(time_col)), path, time_col, files,
                         partition_by=[date_col], persist=True)
         return
     target = spark.read.parquet(path)
@@ -121,7 +129,7 @@ def upsert_partitioned(
     else:
         merged = keyed_upsert(affected.select(*src.columns), src, keys, preserve)
     staging = f"{staging_root}/_staging-{uuid.uuid4().hex[:12]}"
-    write_clustered(merged, staging, time_col, files_per_date, partition_by=[date_col], persist=True)
+    write_clustered(merged, staging, time_col, files, partition_by=[date_col], persist=True)
     staged = spark.read.parquet(staging)
     with session_conf(spark, {**WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         staged.select(*src.columns).write.mode("overwrite").partitionBy(date_col).parquet(path)
