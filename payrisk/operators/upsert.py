@@ -1,4 +1,4 @@
-"""Keyed upsert (MERGE semantics) expressed as joins.
+"""Keyed upsert (MERGE semantics) and its audit, each one window over tagged rows.
 
 Keys compare with `=`, so a NULL key part never matches: such target rows stay
 and such source rows are inserted. A source key that occurs twice would make
@@ -24,8 +24,8 @@ def _all_present(keys: Sequence[str]) -> Column:
 def require_unique_keys(source: DataFrame, keys: Sequence[str], what: str = "upsert source") -> DataFrame:
     """Pass `source` through, raising at run time if a fully non-NULL key repeats.
 
-    The check is a window over the keys; the following join needs the same
-    hash partitioning, so Spark reuses one shuffle for both.
+    The check is a window over the keys, so any later operator keyed the same
+    way reuses its shuffle.
     """
     keys = list(keys)
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
@@ -47,32 +47,42 @@ def keyed_upsert(
 
     A matched target row is replaced by the source row, except that columns in
     `preserve` keep the target's value; unmatched source rows are inserted;
-    target rows matching no source key stay unchanged.
+    target rows matching no source key stay unchanged (repeated ones included).
+
+    Both sides are tagged and unioned, then one window over the keys tells each
+    row whether its key has source rows: one shuffle, each side read once, and
+    no row is multiplied by repeated keys on the other side. The same window
+    fails the job on a repeated source key.
     """
     keys = list(keys)
     preserve = list(preserve)
-    if check_unique:
-        source = require_unique_keys(source, keys)
     cols = source.columns
-    # One full outer join on key equality: NULL key parts never match, so such
-    # rows come through unmatched on their own side.
-    src = source.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_source"))
-    tgt = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_target"))
-    cond = None
-    for k in keys:
-        term = F.col(f"_s_{k}") == F.col(f"_t_{k}")
-        cond = term if cond is None else cond & term
-    joined = src.join(tgt, cond, "full_outer")
-    from_source = F.col("_in_source").isNotNull()
-
-    def pick(c: str):
+    tagged = source.select(*cols, F.lit(True).alias("_src")).unionByName(
+        target.select(*cols, F.lit(False).alias("_src"))
+    )
+    w = Window.partitionBy(*keys)
+    complete = _all_present(keys)
+    n_source = F.count_if(F.col("_src")).over(w)
+    marked = tagged.withColumns({"_n_source": n_source, "_complete": complete})
+    if preserve:
+        marked = marked.withColumns(
+            {"_n_target": F.count_if(~F.col("_src")).over(w)}
+            | {f"_kept_{c}": F.max(F.when(~F.col("_src"), F.col(c))).over(w) for c in preserve}
+        )
+    if check_unique:
+        dup = F.col("_complete") & F.col("_src") & (F.col("_n_source") > 1)
+        marked = marked.withColumn(
+            "_key_ok", F.when(dup, F.raise_error(F.lit(f"duplicate key in upsert source: {keys}"))).otherwise(True)
+        ).filter(F.col("_key_ok"))
+    kept = marked.filter(F.col("_src") | ~F.col("_complete") | (F.col("_n_source") == 0))
+    matched_source = F.col("_src") & F.col("_complete") & (F.col("_n_target") > 0) if preserve else None
+
+    def pick(c: str) -> Column:
         if c in preserve:
-            return F.when(F.col("_in_target").isNotNull() & from_source, F.col(f"_t_{c}")).otherwise(
-                F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
-            )
-        return F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
+            return F.when(matched_source, F.col(f"_kept_{c}")).otherwise(F.col(c))
+        return F.col(c)
 
-    return joined.select(*[pick(c).alias(c) for c in cols])
+    return kept.select(*[pick(c).alias(c) for c in cols])
 
 
 def upsert_diff(
@@ -82,33 +92,46 @@ def upsert_diff(
     compare: Sequence[str],
     count_col: str = "transaction_count",
 ) -> DataFrame:
-    """What an upsert of `fresh` into `stored` would do, row by row.
+    """What an upsert of `fresh` into `stored` would do, one row per fresh row and per unmatched stored row.
 
-    NEW: fresh without a stored match; CHANGED / SAME: matched, by whether any
-    `compare` column differs (NULL-safe, NaN equal to NaN); STALE: stored without a
-    fresh match. NULL keys never match.
+    NEW: fresh without a stored match; SAME: every matching stored row equals it
+    on the `compare` columns (NULL-safe, NaN equal to NaN); CHANGED: otherwise;
+    STALE: a stored row whose key no fresh row has. NULL key parts never match.
+    `stored_count` of a matched fresh row is the largest matching stored count.
     """
     keys = list(keys)
-    s = stored.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in compare], F.lit(True).alias("_s"))
-    f = fresh.select(*keys, *[F.col(c).alias(f"_f_{c}") for c in compare], F.lit(True).alias("_f"))
-    cond = None
-    for k in keys:
-        term = s[k] == f[k]
-        cond = term if cond is None else cond & term
-    joined = s.join(f, cond, "full_outer")
-    same = None
-    for c in compare:
-        term = F.col(f"_s_{c}").eqNullSafe(F.col(f"_f_{c}"))
-        same = term if same is None else same & term
-    change = (
-        F.when(F.col("_s").isNull(), F.lit("NEW"))
-        .when(F.col("_f").isNull(), F.lit("STALE"))
-        .when(same, F.lit("SAME"))
+    compare = list(compare)
+    cols = keys + compare
+    tagged = fresh.select(*cols, F.lit(True).alias("_fresh")).unionByName(
+        stored.select(*cols, F.lit(False).alias("_fresh"))
+    )
+    w = Window.partitionBy(*keys)
+    complete = _all_present(keys)
+    same_parts = [F.col(c).eqNullSafe(F.max(F.when(F.col("_fresh"), F.col(c))).over(w)) for c in compare]
+    same_as_fresh = same_parts[0]
+    for part in same_parts[1:]:
+        same_as_fresh = same_as_fresh & part
+    marked = tagged.withColumns(
+        {
+            "_complete": complete,
+            "_n_fresh": F.count_if(F.col("_fresh")).over(w),
+            "_n_stored": F.count_if(~F.col("_fresh")).over(w),
+            "_stored_differs": F.count_if(~F.col("_fresh") & ~same_as_fresh).over(w),
+            "_stored_count": F.max(F.when(~F.col("_fresh"), F.col(count_col))).over(w),
+        }
+    )
+    matched = F.col("_complete") & (F.col("_n_stored") > 0)
+    fresh_rows = marked.filter("_fresh").select(
+        *keys,
+        F.when(~matched, F.lit("NEW"))
+        .when(F.col("_stored_differs") == 0, F.lit("SAME"))
         .otherwise(F.lit("CHANGED"))
+        .alias("change"),
+        F.when(matched, F.col("_stored_count")).alias("stored_count"),
+        F.col(count_col).alias("fresh_count"),
     )
-    return joined.select(
-        *[F.coalesce(f[k], s[k]).alias(k) for k in keys],
-        change.alias("change"),
-        F.col(f"_s_{count_col}").alias("stored_count"),
-        F.col(f"_f_{count_col}").alias("fresh_count"),
+    stale = marked.filter(~F.col("_fresh") & (~F.col("_complete") | (F.col("_n_fresh") == 0))).select(
+        *keys, F.lit("STALE").alias("change"), F.col(count_col).alias("stored_count"),
+        F.lit(None).cast("bigint").alias("fresh_count"),
     )
+    return fresh_rows.unionByName(stale)

@@ -160,17 +160,27 @@ fresh AS (
          count(transaction_id)::BIGINT AS transaction_count, sum(amount_gbp) AS total_amount_gbp,
          count(*) FILTER (WHERE risk_label = 'SAR_ELIGIBLE')::BIGINT AS sar_count
   FROM silver GROUP BY ALL
+),
+matches AS (
+  SELECT f.hour_bucket, f.transaction_type, f.risk_label, max(s.transaction_count) AS stored_count,
+         count(*) FILTER (WHERE NOT (s.transaction_count IS NOT DISTINCT FROM f.transaction_count
+           AND s.total_amount_gbp IS NOT DISTINCT FROM f.total_amount_gbp
+           AND s.sar_count IS NOT DISTINCT FROM f.sar_count)) AS differing
+  FROM fresh f JOIN kpi_snapshot s
+    ON s.hour_bucket = f.hour_bucket AND s.transaction_type = f.transaction_type AND s.risk_label = f.risk_label
+  GROUP BY ALL
 )
-SELECT coalesce(f.hour_bucket, s.hour_bucket) AS hour_bucket,
-       coalesce(f.transaction_type, s.transaction_type) AS transaction_type,
-       coalesce(f.risk_label, s.risk_label) AS risk_label,
-       CASE WHEN s.hour_bucket IS NULL THEN 'NEW' WHEN f.hour_bucket IS NULL THEN 'STALE'
-            WHEN s.transaction_count IS NOT DISTINCT FROM f.transaction_count
-             AND s.total_amount_gbp IS NOT DISTINCT FROM f.total_amount_gbp
-             AND s.sar_count IS NOT DISTINCT FROM f.sar_count THEN 'SAME' ELSE 'CHANGED' END AS change,
-       s.transaction_count AS stored_count, f.transaction_count AS fresh_count
-FROM kpi_snapshot s FULL OUTER JOIN fresh f
-  ON s.hour_bucket = f.hour_bucket AND s.transaction_type = f.transaction_type AND s.risk_label = f.risk_label
+SELECT f.hour_bucket, f.transaction_type, f.risk_label,
+       CASE WHEN m.hour_bucket IS NULL THEN 'NEW' WHEN m.differing = 0 THEN 'SAME' ELSE 'CHANGED' END AS change,
+       m.stored_count, f.transaction_count AS fresh_count
+FROM fresh f LEFT JOIN matches m
+  ON m.hour_bucket = f.hour_bucket AND m.transaction_type = f.transaction_type AND m.risk_label = f.risk_label
+UNION ALL
+SELECT s.hour_bucket, s.transaction_type, s.risk_label, 'STALE', s.transaction_count, NULL::BIGINT
+FROM kpi_snapshot s
+WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f
+  WHERE s.hour_bucket = f.hour_bucket AND s.transaction_type = f.transaction_type AND s.risk_label = f.risk_label)
 """
 
 # The upserted KPI table without `calculated_at`: stored rows whose key no fresh row

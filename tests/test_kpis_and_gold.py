@@ -132,3 +132,13 @@ def test_half_penny_means_round_half_up(make_feed):
             .filter("risk_label = 'LOW'").collect()}
     assert dash["FPS"]["avg_amount_gbp"] == 538.43 and dash["FPS"]["total_amount_gbp"] == 2153.7
     assert dash["BACS"]["avg_amount_gbp"] == -538.43
+
+
+def test_repeated_target_keys_are_not_multiplied(spark):
+    target = _kpi(spark, [(0, "CARD", "LOW", 1), (0, "CARD", "LOW", 2), (5, "FPS", "LOW", 7), (5, "FPS", "LOW", 7)])
+    source = _kpi(spark, [(0, "CARD", "LOW", 10)])
+    out = sorted((r["transaction_type"], r["transaction_count"]) for r in keyed_upsert(target, source, KPI_KEYS).collect())
+    assert out == [("CARD", 10), ("FPS", 7), ("FPS", 7)]
+    diff = sorted((r["transaction_type"], r["change"], r["stored_count"], r["fresh_count"])
+                  for r in upsert_diff(target, source, KPI_KEYS, ["transaction_count"]).collect())
+    assert diff == [("CARD", "CHANGED", 2, 10), ("FPS", "STALE", 7, None), ("FPS", "STALE", 7, None)]
