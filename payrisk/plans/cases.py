@@ -198,3 +198,25 @@ SELECT transaction_id, sha256(iban || 'test-salt') AS iban_hash,
        merchant_category, country_code, event_timestamp, risk_score, risk_label, queue_status AS sar_status
 FROM queue
 """
+
+# The queue built from every valid row (repeats included), without `sar_triggered_at`.
+SAR_QUEUE_VALUES_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}),
+scored AS ({common.SCORED_SQL})
+SELECT transaction_id, sha256(iban || 'test-salt') AS iban_hash,
+       sha256(counterparty_iban || 'test-salt') AS counterparty_iban_hash, amount_gbp, transaction_type,
+       merchant_category, country_code, event_timestamp, risk_score, 'SAR_ELIGIBLE' AS risk_label,
+       'PENDING_NCA_REVIEW' AS sar_status
+FROM scored WHERE risk_score >= 0.6
+"""
+
+# Pending entries of the refreshed queue, rounded for display, without `sar_triggered_at`.
+PENDING_SARS_VALUES_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+{common.SAR_QUEUE_CTE_SQL}
+SELECT transaction_id, sha256(iban || 'test-salt') AS iban_hash,
+       sha256(counterparty_iban || 'test-salt') AS counterparty_iban_hash, round(amount_gbp, 2) AS amount_gbp,
+       transaction_type, merchant_category, country_code, event_timestamp, round(risk_score, 4) AS risk_score,
+       risk_label, queue_status AS sar_status
+FROM queue WHERE queue_status = 'PENDING_NCA_REVIEW'
+"""

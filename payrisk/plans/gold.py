@@ -201,3 +201,39 @@ WHERE NOT EXISTS (
   SELECT 1 FROM kpis k
   WHERE k.hour_bucket = s.hour_bucket AND k.transaction_type = s.transaction_type AND k.risk_label = s.risk_label)
 """
+
+# Stored KPI rows with hourly KPIs of the valid feed upserted, without `calculated_at`.
+KEYED_UPSERT_VALUES_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}),
+scored AS ({common.SCORED_SQL}),
+labelled AS (SELECT *, {common.LABEL_SQL} AS risk_label FROM scored),
+{common.KPI_CTE_SQL}
+SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS transaction_count, total_amount_gbp,
+       CASE WHEN nans > 0 THEN 'NaN'::DOUBLE ELSE cents / 100.0 / n END AS avg_amount_gbp, max_amount_gbp,
+       avg_risk_score, sar_count::BIGINT AS sar_count
+FROM kpis
+UNION ALL
+SELECT s.hour_bucket, s.transaction_type, s.risk_label, s.transaction_count, s.total_amount_gbp, s.avg_amount_gbp,
+       s.max_amount_gbp, s.avg_risk_score, s.sar_count
+FROM kpi_snapshot s
+WHERE NOT EXISTS (
+  SELECT 1 FROM kpis k
+  WHERE k.hour_bucket = s.hour_bucket AND k.transaction_type = s.transaction_type AND k.risk_label = s.risk_label)
+"""
+
+# KPIs of de-duplicated silver for the hours with arrivals since 2024-01-20, without `calculated_at`.
+KPI_INCREMENTAL_REFRESH_VALUES_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+affected AS (
+  SELECT DISTINCT to_timestamp(floor(epoch(event_timestamp) / 3600) * 3600) AS hour_bucket FROM silver
+  WHERE enqueued_time >= TIMESTAMPTZ '2024-01-20 00:00:00+00'
+),
+labelled AS (
+  SELECT * FROM silver WHERE to_timestamp(floor(epoch(event_timestamp) / 3600) * 3600) IN (SELECT * FROM affected)
+),
+{common.KPI_CTE_SQL}
+SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS transaction_count, total_amount_gbp,
+       CASE WHEN nans > 0 THEN 'NaN'::DOUBLE ELSE cents / 100.0 / n END AS avg_amount_gbp, max_amount_gbp,
+       avg_risk_score, sar_count::BIGINT AS sar_count
+FROM kpis
+"""

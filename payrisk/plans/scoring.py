@@ -170,3 +170,10 @@ SELECT default_label, {common.CONFIGURED_LABEL_SQL.replace("r.", "")} AS active_
        count(*)::BIGINT AS transaction_count, sum(amount_gbp) AS total_amount_gbp
 FROM scored GROUP BY ALL
 """
+
+# The SAR side of routing, without `sar_triggered_at`.
+SAR_ROUTE_VALUES_SQL = f"""
+WITH src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}), scored AS ({common.SCORED_SQL})
+SELECT transaction_id, sequence_number, risk_score, 'SAR_ELIGIBLE' AS risk_label
+FROM scored WHERE risk_score >= 0.6
+"""
