@@ -41,6 +41,11 @@ def valid_rows(df: DataFrame) -> DataFrame:
     return df.filter(is_valid())
 
 
+def high_value_rows(df: DataFrame, threshold_gbp: float = 5000.0) -> DataFrame:
+    """Rows at or above the high-value threshold (inclusive; NaN counts as above, NULL never passes)."""
+    return df.filter(F.col("amount_gbp") >= F.lit(float(threshold_gbp)))
+
+
 def rejected_rows(df: DataFrame, captured_at: Column | None = None) -> DataFrame:
     """The exact complement of `valid_rows`, tagged with a reason and capture time."""
     return df.filter(~is_valid()).withColumns(

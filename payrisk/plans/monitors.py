@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.operators import monitoring, quality
 from payrisk.plans import common
@@ -11,7 +10,7 @@ from payrisk.plans.cases import DEFAULT_AS_OF, sar_backlog
 
 
 def _high_value(spark: SparkSession, base_dir: str, threshold_gbp: float = 5000.0) -> DataFrame:
-    return common.valid_feed(spark, base_dir).filter(F.col("amount_gbp") >= F.lit(float(threshold_gbp)))
+    return quality.high_value_rows(common.valid_feed(spark, base_dir), threshold_gbp)
 
 
 def fraud_spike(spark: SparkSession, base_dir: str, window: str = "5 minutes", threshold: int = 50) -> DataFrame:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.functions import rules as rules_fn
 from payrisk.functions.hashing import hash_pii as hash_columns
-from payrisk.operators import rulesets, sar
+from payrisk.operators import quality, rulesets, sar
 from payrisk.plans import common
 from payrisk.schema import FLAG_COLUMNS
 from payrisk.sources.tables import read_table
@@ -30,7 +29,7 @@ def hash_pii(spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT
 
 def high_value_filter(spark: SparkSession, base_dir: str, threshold_gbp: float = 5000.0) -> DataFrame:
     """Valid rows at or above the high-value threshold (the due-diligence feed)."""
-    rows = common.valid_feed(spark, base_dir).filter(F.col("amount_gbp") >= F.lit(float(threshold_gbp)))
+    rows = quality.high_value_rows(common.valid_feed(spark, base_dir), threshold_gbp)
     return rows.select("transaction_id", "account_id", "amount_gbp", "transaction_type", "event_timestamp",
                        "sequence_number")
 
