@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.time import utc_date
@@ -36,35 +36,37 @@ def deduplicate(
 
 
 def duplicate_delivery_report(df: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Per arrival date: rows, extra copies, exact repeats and distinct ids, in one shuffle.
+    """Per arrival date: rows, extra copies, exact repeats and distinct ids.
 
-    Rows of an id are ordered by arrival (`enqueued_time`, `sequence_number`) and
-    then by every other column, so identical rows sit next to each other and a
-    date's rows are contiguous. The first row is the kept one and every later
-    row is an extra copy; an extra copy is an exact repeat when a neighbour is
-    identical in every column (NULL and NaN compare equal here).
+    A row is an extra copy unless it is the earliest arrival of its id (ties on
+    `enqueued_time` broken by `sequence_number`, identical rows by position); an
+    extra copy is an exact repeat when some other row is identical in every column.
+
+    Built from aggregates so that even one id with a huge number of copies never
+    lands in one task: identical rows collapse map-side into (row, copies), each
+    id's earliest arrival is a partially aggregated minimum, and the join back
+    to the distinct rows is split by adaptive skew handling.
     """
     cols = df.columns
-    rest = [c for c in cols if c != key and c not in ARRIVAL_ORDER]
-    w = Window.partitionBy(key).orderBy(*ARRIVAL_ORDER, *rest)
-
-    def same_as(fn) -> Column:
-        cond = None
-        for c in cols:
-            term = F.col(c).eqNullSafe(fn(F.col(c)).over(w))
-            cond = term if cond is None else cond & term
-        return F.coalesce(cond, F.lit(False))
-
-    dated = df.filter(F.col(key).isNotNull()).withColumn("_date", utc_date("enqueued_time"))
-    marked = dated.select(
-        "_date",
-        (F.row_number().over(w) > 1).alias("_extra"),
-        (same_as(F.lag) | same_as(F.lead)).alias("_identical"),
-        F.coalesce(F.lag("_date").over(w) != F.col("_date"), F.lit(True)).alias("_first_on_date"),
+    keyed = df.filter(F.col(key).isNotNull())
+    distinct_rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    first = distinct_rows.groupBy(key).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first"))
+    is_first = (F.col("enqueued_time") == F.col("_first.enqueued_time")) & (
+        F.col("sequence_number") == F.col("_first.sequence_number")
+    )
+    per_row = distinct_rows.join(first, key).select(
+        utc_date("enqueued_time").alias("arrival_date"),
+        key,
+        F.col("_copies"),
+        F.when(is_first, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_extra"),
+        F.when(is_first, F.col("_copies") - 1)
+        .when(F.col("_copies") >= 2, F.col("_copies"))
+        .otherwise(F.lit(0))
+        .alias("_repeats"),
     )
-    return marked.groupBy(F.col("_date").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if("_extra").alias("extra_copies"),
-        F.count_if(F.col("_extra") & F.col("_identical")).alias("exact_repeats"),
-        F.count_if("_first_on_date").alias("distinct_ids"),
+    return per_row.groupBy("arrival_date").agg(
+        F.sum("_copies").cast("bigint").alias("row_count"),
+        F.sum("_extra").cast("bigint").alias("extra_copies"),
+        F.sum("_repeats").cast("bigint").alias("exact_repeats"),
+        F.countDistinct(key).alias("distinct_ids"),
     )

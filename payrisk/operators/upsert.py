@@ -28,12 +28,13 @@ def require_unique_keys(source: DataFrame, keys: Sequence[str], what: str = "ups
     way reuses its shuffle.
     """
     keys = list(keys)
+    complete = _all_present(keys)
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     # A filter (unlike a dropped column) cannot be pruned away, so the check always runs.
-    ok = F.when(_all_present(keys) & (n > 1), F.raise_error(F.lit(f"duplicate key in {what}: {keys}"))).otherwise(
-        F.lit(True)
-    )
-    return source.withColumn("_key_ok", ok).filter(F.col("_key_ok")).drop("_key_ok")
+    ok = F.when(n > 1, F.raise_error(F.lit(f"duplicate key in {what}: {keys}"))).otherwise(F.lit(True))
+    checked = source.filter(complete).withColumn("_key_ok", ok).filter(F.col("_key_ok")).drop("_key_ok")
+    # Rows with a NULL key part can never match or collide; they skip the window.
+    return checked.unionByName(source.filter(~complete))
 
 
 def keyed_upsert(
@@ -60,29 +61,30 @@ def keyed_upsert(
     tagged = source.select(*cols, F.lit(True).alias("_src")).unionByName(
         target.select(*cols, F.lit(False).alias("_src"))
     )
-    w = Window.partitionBy(*keys)
     complete = _all_present(keys)
-    n_source = F.count_if(F.col("_src")).over(w)
-    marked = tagged.withColumns({"_n_source": n_source, "_complete": complete})
+    # Rows with a NULL key part never match: they pass straight through and stay
+    # out of the window, so they cannot pile up in one group.
+    unmatched = tagged.filter(~complete).select(*cols)
+    w = Window.partitionBy(*keys)
+    marked = tagged.filter(complete).withColumn("_n_source", F.count_if(F.col("_src")).over(w))
     if preserve:
         marked = marked.withColumns(
             {"_n_target": F.count_if(~F.col("_src")).over(w)}
             | {f"_kept_{c}": F.max(F.when(~F.col("_src"), F.col(c))).over(w) for c in preserve}
         )
     if check_unique:
-        dup = F.col("_complete") & F.col("_src") & (F.col("_n_source") > 1)
+        dup = F.col("_src") & (F.col("_n_source") > 1)
         marked = marked.withColumn(
             "_key_ok", F.when(dup, F.raise_error(F.lit(f"duplicate key in upsert source: {keys}"))).otherwise(True)
         ).filter(F.col("_key_ok"))
-    kept = marked.filter(F.col("_src") | ~F.col("_complete") | (F.col("_n_source") == 0))
-    matched_source = F.col("_src") & F.col("_complete") & (F.col("_n_target") > 0) if preserve else None
+    kept = marked.filter(F.col("_src") | (F.col("_n_source") == 0))
 
     def pick(c: str) -> Column:
         if c in preserve:
-            return F.when(matched_source, F.col(f"_kept_{c}")).otherwise(F.col(c))
+            return F.when(F.col("_src") & (F.col("_n_target") > 0), F.col(f"_kept_{c}")).otherwise(F.col(c))
         return F.col(c)
 
-    return kept.select(*[pick(c).alias(c) for c in cols])
+    return kept.select(*[pick(c).alias(c) for c in cols]).unionByName(unmatched)
 
 
 def upsert_diff(
@@ -105,22 +107,21 @@ def upsert_diff(
     tagged = fresh.select(*cols, F.lit(True).alias("_fresh")).unionByName(
         stored.select(*cols, F.lit(False).alias("_fresh"))
     )
-    w = Window.partitionBy(*keys)
     complete = _all_present(keys)
+    w = Window.partitionBy(*keys)
     same_parts = [F.col(c).eqNullSafe(F.max(F.when(F.col("_fresh"), F.col(c))).over(w)) for c in compare]
     same_as_fresh = same_parts[0]
     for part in same_parts[1:]:
         same_as_fresh = same_as_fresh & part
-    marked = tagged.withColumns(
+    marked = tagged.filter(complete).withColumns(
         {
-            "_complete": complete,
             "_n_fresh": F.count_if(F.col("_fresh")).over(w),
             "_n_stored": F.count_if(~F.col("_fresh")).over(w),
             "_stored_differs": F.count_if(~F.col("_fresh") & ~same_as_fresh).over(w),
             "_stored_count": F.max(F.when(~F.col("_fresh"), F.col(count_col))).over(w),
         }
     )
-    matched = F.col("_complete") & (F.col("_n_stored") > 0)
+    matched = F.col("_n_stored") > 0
     fresh_rows = marked.filter("_fresh").select(
         *keys,
         F.when(~matched, F.lit("NEW"))
@@ -130,8 +131,15 @@ def upsert_diff(
         F.when(matched, F.col("_stored_count")).alias("stored_count"),
         F.col(count_col).alias("fresh_count"),
     )
-    stale = marked.filter(~F.col("_fresh") & (~F.col("_complete") | (F.col("_n_fresh") == 0))).select(
+    stale = marked.filter(~F.col("_fresh") & (F.col("_n_fresh") == 0)).select(
         *keys, F.lit("STALE").alias("change"), F.col(count_col).alias("stored_count"),
         F.lit(None).cast("bigint").alias("fresh_count"),
     )
-    return fresh_rows.unionByName(stale)
+    # Rows with a NULL key part never match and skip the window.
+    loose = tagged.filter(~complete).select(
+        *keys,
+        F.when(F.col("_fresh"), F.lit("NEW")).otherwise(F.lit("STALE")).alias("change"),
+        F.when(~F.col("_fresh"), F.col(count_col)).alias("stored_count"),
+        F.when(F.col("_fresh"), F.col(count_col)).alias("fresh_count"),
+    )
+    return fresh_rows.unionByName(stale).unionByName(loose)
