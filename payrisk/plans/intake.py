@@ -13,7 +13,7 @@ from payrisk.operators import dedup, quality
 from payrisk.operators.monitoring import retention_split
 from payrisk.plans import common
 from payrisk.schema import DECODED_COLUMNS, ENVELOPE_SCHEMA, FEED_COLUMNS, SILVER_COLUMNS
-from payrisk.sources.envelopes import encode_envelopes
+from payrisk.sources.envelopes import DEFAULT_MAX_EVENTS_PER_TRIGGER, encode_envelopes
 from payrisk.sources.files import read_transaction_csv
 from payrisk.sources.tables import new_run_dir
 
@@ -167,7 +167,14 @@ def event_replay(spark: SparkSession, base_dir: str, landing_dir: str | None = N
     Returns the envelopes as written to `landing_dir` (a new run folder by default).
     """
     landing = landing_dir or f"{new_run_dir(spark, 'replay')}/landing"
-    encode_envelopes(common.feed(spark, base_dir)).write.mode("errorifexists").parquet(landing)
+    # Files of at most one micro-batch each: a stream reading one file per
+    # trigger then takes at most 10,000 envelopes per batch.
+    (
+        encode_envelopes(common.feed(spark, base_dir))
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", DEFAULT_MAX_EVENTS_PER_TRIGGER)
+        .parquet(landing)
+    )
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(landing)
 
 
