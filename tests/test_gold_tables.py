@@ -32,15 +32,14 @@ def test_upsert_creates_then_rewrites_only_touched_dates(spark, tmp_path):
     assert _table(spark, path) == sorted(tuple(r) for r in first.collect())
     gold_io.upsert_partitioned(spark, first, path, KPI_KEYS, "hour_bucket", str(tmp_path))
     assert _table(spark, path) == sorted(tuple(r) for r in first.collect())
-    day2 = str(tmp_path / "kpis" / "hour_bucket_date=2024-01-16")
     before = sorted(p.name for p in (tmp_path / "kpis" / "hour_bucket_date=2024-01-16").iterdir())
     gold_io.upsert_partitioned(spark, _rows(spark, [(1, "FPS", 20), (2, "BACS", 5)]), path, KPI_KEYS,
                                "hour_bucket", str(tmp_path))
     counts = {(r["transaction_type"], r["hour_bucket"].hour): r["transaction_count"]
               for r in spark.read.parquet(path).collect()}
     assert counts[("FPS", (T0.hour + 1) % 24)] == 20 and len(counts) == 4
+    # The untouched date's files were not rewritten.
     assert sorted(p.name for p in (tmp_path / "kpis" / "hour_bucket_date=2024-01-16").iterdir()) == before
-    assert day2
 
 
 def test_clustered_write_has_disjoint_file_ranges(spark, tmp_path):
