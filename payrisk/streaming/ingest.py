@@ -185,6 +185,14 @@ SILVER_SCHEMA = T.StructType(
 )
 
 
+def read_silver_stream(spark: SparkSession, layout: IngestLayout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Silver's committed files as a stream, for downstream streaming aggregates (no second decode)."""
+    reader = spark.readStream.schema(SILVER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(layout.silver)
+
+
 def read_silver(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Silver as committed by the sink, partition values read as plain text."""
     return spark.read.schema(SILVER_SCHEMA).parquet(layout.silver)
