@@ -39,7 +39,7 @@ T0 = dt.datetime(2024, 1, 15, 10, 0, tzinfo=dt.timezone.utc)
 
 def txn(tid, amount, ttype="CARD", category="GROCERY", country="GB", ip="GB", intl=False, minute=0,
         account="ACC-1", iban=None, cp=None, seq=None, arrival_delay_s=1, ts=...):
-    """One feed row; defaults describe an ordinary domestic card payment."""
+    """One made-up feed row for tests; defaults describe an ordinary domestic card payment."""
     event = T0 + dt.timedelta(minutes=minute) if ts is ... else ts
     arrival = (event or T0) + dt.timedelta(seconds=arrival_delay_s)
     return (tid, account, iban, cp, amount, "GBP", ttype, category, country, event, "DEV-1", ip, intl, arrival,

@@ -7,6 +7,7 @@ from payrisk.schema import MANDATORY_FIELDS, SAR_QUEUE_COLUMNS, TRANSACTION_COLU
 
 from .conftest import txn
 
+# Made-up payments; the IBAN-like values are invented for the test.
 ROWS = [
     txn("TXN-A", 49.99, "CARD", "GROCERY", "GB", "GB", False, minute=0, iban="GB00AAA", cp="GB00BBB"),
     txn("TXN-B", 30000.0, "CHAPS", "WIRE_TRANSFER", "KP", "KP", True, minute=1, iban="GB00CCC", cp="GB00AAA"),

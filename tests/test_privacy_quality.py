@@ -18,6 +18,7 @@ def test_hash_value_then_salt(spark):
 
 
 def test_hash_pii_replaces_columns_and_keeps_nulls(make_feed):
+    # Made-up IBAN-like values.
     df = make_feed([txn("T1", 10.0, iban="GB00X", cp=None), txn("T2", 10.0, iban="", cp="GB00X")])
     out = hash_pii(df, "s")
     assert "account_id" not in out.columns and "iban" not in out.columns and "counterparty_iban" not in out.columns
