@@ -189,6 +189,11 @@ def score_transactions(df: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFra
     return flagged.withColumn("risk_score", score).withColumn("risk_label", label_expr(F.col("risk_score"), rules))
 
 
+def score_with_rule_file(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Score under the rules in a JSON file (the defaults when no path is given)."""
+    return score_transactions(df, load_rule_file(path))
+
+
 def flags_string(cols: Sequence[str] = FLAG_COLUMNS) -> Column:
     """The flags as a string of 0 and 1 in rule order, e.g. '10111'."""
     return F.concat(*[F.col(c).cast("int").cast("string") for c in cols])

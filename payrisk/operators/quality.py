@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.decode import body_is_object
+from payrisk.functions.decode import body_is_object, decode_envelopes
 from payrisk.functions.time import utc_date
 from payrisk.schema import FAILURE_REASON, MANDATORY_FIELDS, REVIEW_PENDING
 
@@ -41,6 +41,12 @@ def valid_rows(df: DataFrame) -> DataFrame:
     return df.filter(is_valid())
 
 
+def split_envelopes(envelopes: DataFrame, captured_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode envelopes once and split them into (valid rows, rejected rows with reason and capture time)."""
+    decoded = decode_envelopes(envelopes)
+    return valid_rows(decoded), rejected_rows(decoded, captured_at)
+
+
 def high_value_rows(df: DataFrame, threshold_gbp: float = 5000.0) -> DataFrame:
     """Rows at or above the high-value threshold (inclusive; NaN counts as above, NULL never passes)."""
     return df.filter(F.col("amount_gbp") >= F.lit(float(threshold_gbp)))

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from payrisk.functions.rules import score_transactions
 from payrisk.functions.time import instant_lit, utc_hour
 from payrisk.operators import kpis, sar
+from payrisk.operators.dedup import deduplicate
 from payrisk.operators.upsert import keyed_upsert as merge_rows
 from payrisk.operators.upsert import upsert_diff
 from payrisk.plans import common
 from payrisk.schema import KPI_COLUMNS, KPI_KEYS, LABEL_SAR, SAR_QUEUE_COLUMNS
 from payrisk.sources import gold as gold_io
 from payrisk.sources.tables import new_run_dir, read_table, table_path
+from payrisk.streaming.ingest import SILVER_SCHEMA
+
+DECISION_SCHEMA = (
+    "decision_id bigint, transaction_id string, sar_status string, decided_at timestamp, analyst_ref string, "
+    "note string"
+)
 
 
 def _fresh_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +71,7 @@ def gold_refresh(
 def run_gold_job(
     spark: SparkSession,
     silver: DataFrame,
-    decisions: DataFrame,
+    decisions: DataFrame | None,
     gold_root: str,
     run_time: str | None = None,
 ) -> int:
@@ -78,6 +85,8 @@ def run_gold_job(
     rows touch. Returns the number of SAR-eligible rows in the run.
     """
     stamp = instant_lit(run_time) if run_time else F.current_timestamp()
+    if decisions is None:
+        decisions = spark.createDataFrame([], DECISION_SCHEMA)
     silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kpi_rows = kpis.hourly_kpis(silver, stamp).select(*KPI_COLUMNS)
@@ -96,6 +105,19 @@ def run_gold_job(
     return int(sar_entries)
 
 
+def run_gold_job_from_silver_table(
+    spark: SparkSession, silver_path: str, gold_root: str, decisions_path: str | None = None
+) -> int:
+    """The hourly gold job over a silver table written by the ingest stream.
+
+    Silver is de-duplicated by transaction id (earliest arrival) before use, so
+    redeliveries are counted once.
+    """
+    silver = deduplicate(spark.read.schema(SILVER_SCHEMA).parquet(silver_path), keep_null_keys=False)
+    decisions = spark.read.parquet(decisions_path) if decisions_path else None
+    return run_gold_job(spark, silver, decisions, gold_root)
+
+
 def gold_initial_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """First gold run: create the KPI table from all of silver, clustered by hour, partitioned by date."""
     out = output_dir or new_run_dir(spark, "gold-initial")

@@ -92,3 +92,27 @@ def test_gold_job_upserts_in_place_and_keeps_queue_state(spark, make_feed, tmp_p
     kpi = spark.read.parquet(f"{root}/fraud_kpis")
     assert kpi.groupBy().sum("transaction_count").first()[0] == 4
     assert kpi.count() == kpi.select("hour_bucket", "transaction_type", "risk_label").distinct().count()
+
+
+def test_gold_job_from_a_streamed_silver_table(spark, tmp_path):
+    import json as _json
+
+    from payrisk.plans.gold import run_gold_job_from_silver_table
+    from payrisk.schema import ENVELOPE_SCHEMA
+    from payrisk.sources.envelopes import read_envelope_files
+    from payrisk.streaming import ingest
+
+    # Made-up envelopes: one SAR-eligible payment delivered twice, one ordinary payment.
+    def body(tid, amount, country):
+        return _json.dumps({"transaction_id": tid, "account_id": "ACC-1", "amount_gbp": amount,
+                            "transaction_type": "CHAPS", "merchant_category": "WIRE_TRANSFER",
+                            "country_code": country, "ip_country": country, "is_international": country != "GB",
+                            "event_timestamp": "2024-01-15T10:00:00Z"}).encode()
+
+    rows = [(1, T0, "1", None, None, body("S", 25000.0, "KP")), (2, T0 + dt.timedelta(minutes=1), "2", None, None,
+            body("S", 25000.0, "KP")), (3, T0, "3", None, None, body("L", 10.0, "GB"))]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    layout = ingest.IngestLayout(str(tmp_path / "tables"))
+    ingest.run_ingest(spark, read_envelope_files(spark, str(tmp_path / "landing")), layout)
+    assert run_gold_job_from_silver_table(spark, layout.silver, str(tmp_path / "gold")) == 1
+    assert spark.read.parquet(str(tmp_path / "gold" / "fraud_kpis")).groupBy().sum("transaction_count").first()[0] == 2

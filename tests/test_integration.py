@@ -56,3 +56,22 @@ def test_high_value_threshold_is_inclusive_and_configurable(make_feed):
     assert at_default == {"E", "N"}
     lower = {r["transaction_id"] for r in quality.high_value_rows(feed, 4999.99).collect()}
     assert lower == {"L", "E", "N"}
+
+
+def test_split_envelopes_and_rule_file_scoring(spark, tmp_path):
+    import datetime as dt
+
+    from payrisk.functions.rules import score_with_rule_file
+    from payrisk.schema import ENVELOPE_SCHEMA
+
+    t0 = dt.datetime(2024, 1, 15, 10, tzinfo=dt.timezone.utc)
+    # Made-up bodies: one complete record and one broken body.
+    bodies = [b'{"transaction_id":"T1","account_id":"A","amount_gbp":6000,"transaction_type":"FPS",'
+              b'"event_timestamp":"2024-01-15T10:00:00Z"}', b'{"transaction_id":']
+    env = spark.createDataFrame([(i, t0, str(i), None, None, b) for i, b in enumerate(bodies)], ENVELOPE_SCHEMA)
+    valid, rejected = quality.split_envelopes(env)
+    assert valid.count() == 1 and rejected.count() == 1
+    path = tmp_path / "rules.json"
+    path.write_text('{"high_value_threshold_gbp": 7000}')
+    assert score_with_rule_file(valid, str(path)).first()["risk_high_value"] == 0.0
+    assert score_with_rule_file(valid).first()["risk_high_value"] == 1.0
