@@ -15,3 +15,13 @@ def test_resolve_and_params():
             cli.resolve(bad)
     with pytest.raises(SystemExit):
         cli.parse_params(["novalue"])
+
+
+def test_main_writes_the_result(spark, data_dir, tmp_path, capsys):
+    import os
+
+    out = str(tmp_path / "profile")
+    assert cli.main(["intake.feed_profile", os.path.join(data_dir, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    assert cli.main(["monitors.lateness_profile", os.path.join(data_dir, "sf0.001"), "--param", "candidates=[5,10]"]) == 0
+    assert '"rows": 2' in capsys.readouterr().out
