@@ -88,8 +88,8 @@ def submit_probability(coefficients: list[float]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def binary_metrics(scored: DataFrame, score: str, label: str = "label") -> dict:
-    """Log-loss, AUC and accuracy at 0.5 for a scored, labelled set.
+def binary_metrics(scored: DataFrame, score: str, label: str = "label", threshold: float = 0.5) -> dict:
+    """Log-loss, AUC and accuracy (predicting 1 at `score >= threshold`) for a scored, labelled set.
 
     Scores take at most 32 values (one per flag pattern), so the ranking
     statistics come from a grouped table of bounded size.
@@ -100,7 +100,7 @@ def binary_metrics(scored: DataFrame, score: str, label: str = "label") -> dict:
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(loss).alias("log_loss"),
-        F.avg(((F.col(score) >= 0.5).cast("double") == F.col(label)).cast("double")).alias("accuracy"),
+        F.avg(((F.col(score) >= F.lit(threshold)).cast("double") == F.col(label)).cast("double")).alias("accuracy"),
     ).first()
     grouped = scored.groupBy(score).agg(F.sum(F.col(label)).alias("pos"), F.sum(1 - F.col(label)).alias("neg"))
     by_score = grouped.limit(MAX_SCORE_LEVELS + 1).collect()

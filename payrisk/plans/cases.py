@@ -111,7 +111,8 @@ def sar_model_evaluation(spark: SparkSession, base_dir: str, holdout_fraction_pc
     if coefficients:
         learned = model.binary_metrics(test_scored.withColumn("_p", model.submit_probability(coefficients)), "_p")
         rows.append(("learned_weights", n_train, learned))
-    default = model.binary_metrics(test_scored, "risk_score")
+    # The default rules predict a submission for SAR-eligible scores.
+    default = model.binary_metrics(test_scored, "risk_score", threshold=0.6)
     # The default score ranks cases but is not a probability, so it has no log-loss.
     default["log_loss"] = None
     rows.append(("default_weights", 0, default))
