@@ -93,3 +93,19 @@ def test_effective_rule_set_fills_defaults(spark):
     assert r["high_risk_category_weight"] == 0.20
     assert r["high_risk_merchant_categories"] == ["CRYPTO", "crypto"]
     assert r["high_risk_countries"] == sorted(["KP", "IR", "MM", "BY", "RU", "SY", "CU", "VE", "YE", "LY", "SO", "SD"])
+
+
+def test_segment_mix_pre_aggregates_and_keeps_unmatched_accounts(spark, make_feed):
+    from payrisk.operators.accounts import segment_risk_mix
+
+    # Made-up accounts; "ACC-GONE" has no account row.
+    rows = [txn(f"H{i}", 10.0, account="ACC-HOT", minute=i) for i in range(5)]
+    rows += [txn("G1", 20.0, account="ACC-GONE", minute=9), txn("N1", float("nan"), account="ACC-HOT", minute=10)]
+    accounts = spark.createDataFrame([("ACC-HOT", "PERSONAL", None)], "account_id string, account_type string, "
+                                     "risk_segment string")
+    out = {(r["risk_segment"], r["account_type"], r["risk_label"]): (r["payment_count"], r["total_amount_gbp"])
+           for r in segment_risk_mix(score_transactions(make_feed(rows)), accounts).collect()}
+    assert out[(None, "PERSONAL", "LOW")] == (5, 50.0)
+    assert out[(None, None, "LOW")] == (1, 20.0)
+    count, total = out[(None, "PERSONAL", "ELEVATED")]
+    assert count == 1 and total != total
