@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.llm.html_wrappers import extract_text
+from payrisk.llm.ngram_join import ngram_components
+from payrisk.llm.quality_classifier import score_quality
 from payrisk.llm.quality_rules import judge_quality
 from payrisk.llm.source_mixing import mix_sources
 from payrisk.llm.url_filters import UrlRule, judge_urls
@@ -32,3 +35,21 @@ def url_filters(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words to take from each document so that the sources meet their weights."""
     return mix_sources(read_table(spark, base_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality scores of all documents, learnt from two thirds of the labels."""
+    documents, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_quality(documents, labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def html_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(read_table(spark, base_dir, "pages"))
+
+
+def ngram_jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return ngram_components(read_table(spark, base_dir, "documents"))

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of text handled at once; temporary arrays take about 60 times as much.
 SLICE_BYTES = 1 << 21
+#: Rows handled at once. Row numbers share 64 bits with hashes, of which 52 are left.
+SLICE_ROWS = 1 << 12
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -45,7 +47,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
+        stop = min(max(at + 1, int(np.searchsorted(ends, before + limit, "right"))), at + SLICE_ROWS)
         yield batch.slice(at, stop - at)
         at = stop
 
@@ -118,10 +120,15 @@ def shingles(hashes: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, n
     return value[order], row[order]
 
 
+def sort_in_rows(value: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper 52 bits of each hash, ascending in each row, with the rows."""
+    key = np.sort((row.astype(np.uint64) << np.uint64(52)) | (value >> np.uint64(12)))
+    return key & np.uint64((1 << 52) - 1), (key >> np.uint64(52)).astype(np.int64)
+
+
 def distinct_sets(value: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of each row, ascending, and the offsets of the rows in them."""
-    order = np.lexsort((value, row))
-    value, row = value[order], row[order]
+    """Distinct 52-bit hashes of each row, ascending, and the offsets of the rows in them."""
+    value, row = sort_in_rows(value, row)
     new = np.r_[True, (value[1:] != value[:-1]) | (row[1:] != row[:-1])] if len(value) else np.empty(0, bool)
     return value[new], np.searchsorted(row[new], np.arange(rows + 1))
 
