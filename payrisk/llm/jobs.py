@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.llm.decontamination import find_items
 from payrisk.llm.html_wrappers import extract_text
 from payrisk.llm.ngram_join import ngram_components
+from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality_classifier import score_quality
 from payrisk.llm.quality_rules import judge_quality
 from payrisk.llm.source_mixing import mix_sources
@@ -53,3 +55,13 @@ def html_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return ngram_components(read_table(spark, base_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts without the passages that earlier documents have."""
+    return remove_repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

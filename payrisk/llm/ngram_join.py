@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.signature_tree import join_group
+from payrisk.llm.store import saved
 from payrisk.llm.text import mix, shingle_sets, slices
 from payrisk.operators.graph import connected_components
-from payrisk.sources.tables import shared_root
 
 
 @dataclass(frozen=True)
@@ -120,9 +120,9 @@ def ngram_components(documents: DataFrame, settings: JoinSettings = JoinSettings
 
     Columns ``doc_id`` and ``text`` are read.
     """
-    shared_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    signed = texts.mapInArrow(_sign(settings), "doc_id long, n_shingles long, one long, two long, keys array<long>").checkpoint()
+    schema = "doc_id long, n_shingles long, one long, two long, keys array<long>"
+    signed = saved(texts.mapInArrow(_sign(settings), schema))
     sets = (
         signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("one", "two")
@@ -131,20 +131,14 @@ def ngram_components(documents: DataFrame, settings: JoinSettings = JoinSettings
     bands = sets.select("first", F.explode("keys").alias("key"))
     hubs = bands.groupBy("key").agg(F.min("first").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = bands.join(hubs, "key").filter("first <> hub").select(F.col("first").alias("src"), F.col("hub").alias("dst"))
-    near = near.distinct().checkpoint()
+    near = saved(near.distinct())
     nodes = near.select(F.explode(F.array("src", "dst")).alias("node"))
     families = connected_components(near, nodes, checkpoint_input=False).select(
         F.col("node").alias("doc_id"), F.col("component_id").alias("family")
     )
-    groups = _groups(families.checkpoint(), settings.block)
-    links = (
-        texts.join(groups, "doc_id")
-        .repartition("group")
-        .sortWithinPartitions("group", "doc_id")
-        .mapInArrow(_link_groups(settings), "src long, dst long")
-        .filter("src <> dst")
-        .checkpoint()
-    )
+    groups = _groups(saved(families), settings.block)
+    members = texts.join(groups, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
+    links = saved(members.mapInArrow(_link_groups(settings), "src long, dst long").filter("src <> dst"))
     linked = connected_components(links, links.select(F.explode(F.array("src", "dst")).alias("node")), checkpoint_input=False)
     firsts = sets.select("one", "two", "first").join(linked, F.col("first") == F.col("node"), "left")
     labels = firsts.select("one", "two", F.coalesce("component_id", "first").alias("component_id"))

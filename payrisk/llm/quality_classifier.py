@@ -21,8 +21,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.store import saved
 from payrisk.llm.text import find_words, hash_spans, shingles, slices, sort_in_rows, text_bytes
-from payrisk.sources.tables import shared_root
 
 #: Kinds of bytes whose shares of a text are statistics.
 BYTE_KINDS = (
@@ -106,11 +106,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelSetti
     ``documents`` needs ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label`` (0 or 1) of the
     rows to learn from.
     """
-    shared_root(documents.sparkSession)
     known = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.avg("label").alias("label"))
     rows = documents.select("doc_id", "text").join(known, "doc_id", "left")
     schema = "doc_id long, label double, x array<double>"
-    rows = rows.mapInArrow(_statistics, schema).checkpoint()
+    rows = saved(rows.mapInArrow(_statistics, schema))
     learn = rows.filter("label IS NOT NULL")
     vector = array_to_vector("x")
     scale = learn.agg(Summarizer.mean(vector), Summarizer.std(vector), F.avg("label")).first()

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.store import saved
 from payrisk.llm.text import WORD_PATTERN
-from payrisk.sources.tables import shared_root
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -107,16 +107,11 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
 
 def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Measures and verdict of each document (columns ``doc_id``, ``text`` and ``source`` are read)."""
-    shared_root(documents.sparkSession)
     base = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
-    judged = (
-        measure_texts(documents, "doc_id", "source")
-        .withColumn("base_failed", base)
-        .withColumn("failed", F.col("base_failed") | _breaks(limits, 1.0))
-        .checkpoint()
-    )
+    measured = measure_texts(documents, "doc_id", "source").withColumn("base_failed", base)
+    judged = saved(measured.withColumn("failed", F.col("base_failed") | _breaks(limits, 1.0)))
     rates = host_failure_rates(judged).withColumnRenamed("source", "_host")
     distrusted = F.col("host_failure_rate") > limits.max_host_failures
     return judged.join(rates, F.col("source").eqNullSafe(F.col("_host"))).select(

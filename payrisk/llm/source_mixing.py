@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.llm.store import saved
 from payrisk.llm.text import WORD_PATTERN
-from payrisk.sources.tables import shared_root
 
 #: A pattern with a smaller share of all words counts as its own source alone, which bounds the graph.
 LEAST_PATTERN_SHARE = 0.001
@@ -138,14 +138,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     up to ``most`` times: the document is then repeated.
     """
     spark = documents.sparkSession
-    shared_root(spark)
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select(
-        "doc_id",
-        "source",
-        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
-        F.xxhash64(text).alias("_text"),
-    ).checkpoint()
+    size = F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
+    rows = saved(documents.select("doc_id", "source", size.alias("size"), F.xxhash64(text).alias("_text")))
     found = sorted(rows.groupBy("source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in found]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(found))], most)
@@ -155,12 +150,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     rows = _with_patterns(rows)
     own = F.array("_source")
     shares = rows.groupBy("_pattern").agg(F.sum("size").alias("_all")).filter(F.col("_all") >= LEAST_PATTERN_SHARE * sum(sizes))
-    rows = (
-        rows.join(F.broadcast(shares), "_pattern", "left")
-        .withColumn("_pattern", F.when(F.col("_all").isNull(), own).otherwise(F.col("_pattern")).cast("string"))
-        .drop("_all")
-        .checkpoint()
-    )
+    pattern = F.when(F.col("_all").isNull(), own).otherwise(F.col("_pattern")).cast("string")
+    rows = saved(rows.join(F.broadcast(shares), "_pattern", "left").withColumn("_pattern", pattern).drop("_all"))
     edges = rows.groupBy("_pattern", "_source").agg(F.sum("size"), F.sum("_fresh")).collect()
     patterns = {p: i for i, p in enumerate(sorted({e[0] for e in edges}))}
     room, fresh = np.zeros((len(patterns), len(found))), np.zeros(len(patterns))
