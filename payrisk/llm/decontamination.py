@@ -2,8 +2,8 @@
 
 Texts are cut into overlapping passages. One pass adds up how often each hashed word occurs, a second
 one sketches the TF-IDF matrix of all passages for a randomised SVD (Nystroem's method, so the sketch is
-all that leaves the tasks). Items and passages are compared by cosine in the latent space. A close pair
-counts if most of the item's words follow in order, or a good part of them and all of its answer.
+all that leaves the tasks). Items and passages are compared by cosine in the latent space. Close pairs
+must also share words of enough weight. Such a pair counts if most of the item's words follow in order, or a good part of them and all of its answer.
 
 Odd rows: null or empty texts and items match nothing; items of fewer than ``least`` words are left out,
 as they occur by chance; rows that share a ``doc_id`` count as one document; an empty table gives an
@@ -17,25 +17,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.matrix_sums import sum_over_texts
 from payrisk.llm.text import find_words, hash_spans, lower_ascii, slices, text_bytes
 
 FEATURES = 1 << 13
-STRIPES = 64
 SLICE = 1 << 19
+MATCHES = "doc_id long, item_id long, cosine double, in_order double"
+KINDS = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """Words of a half passage, dimensions, least cosine, shares of an item in order, words of an answer."""
+    """Words of a half passage, dimensions, least cosine and shared weight, shares of an item in order, words of an answer."""
 
     half: int = 16
     rank: int = 64
-    cosine: float = 0.45
+    cosine: float = 0.5
+    shared: float = 0.35
     in_order: float = 0.6
     with_answer: float = 0.45
     answer: int = 6
@@ -73,31 +74,13 @@ class Passages:
         return feature[at], np.add.reduceat(halves[self.half[order]], at)
 
 
-def _sum_by_feature(documents: DataFrame, width: int, add) -> np.ndarray:
-    """Add up a matrix with a row for each feature over all texts, in stripes summed by Spark."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, width))
-        for batch in batches:
-            for part in slices(batch, limit=SLICE):
-                add(total, part.column("text"))
-        if total.any():
-            stripes = pa.array(list(total.reshape(STRIPES, -1)))
-            yield pa.RecordBatch.from_arrays([pa.array(range(STRIPES)), stripes], ["stripe", "total"])
-
-    rows = documents.select("text").mapInArrow(partial, "stripe int, total array<double>")
-    sums = rows.groupBy("stripe").agg(Summarizer.sum(array_to_vector("total"))).collect()
-    stripes = [r[1].toArray() for r in sorted(sums, key=lambda r: r[0])]
-    return np.concatenate(stripes).reshape(FEATURES, width) if stripes else np.zeros((FEATURES, width))
-
-
-def latent_directions(documents: DataFrame, settings: MatchSettings) -> np.ndarray:
-    """Direction of each hashed word in the latent space, with its inverse frequency weight."""
+def latent_directions(documents: DataFrame, settings: MatchSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted direction of each hashed word in the latent space, and its inverse frequency weight."""
 
     def count(total: np.ndarray, texts: pa.Array) -> None:
         total[:, 0] += np.bincount(Passages(texts, settings.half).feature, minlength=FEATURES)
 
-    seen = _sum_by_feature(documents, 1, count)
+    seen = sum_over_texts(documents, (FEATURES, 1), count, SLICE)
     weight = np.log((seen.sum() + 1) / (seen + 1))
     draw = np.random.default_rng(3).normal(size=(FEATURES, settings.rank))
     test = (weight * draw).astype(np.float32)
@@ -108,12 +91,12 @@ def latent_directions(documents: DataFrame, settings: MatchSettings) -> np.ndarr
             feature, sums = passages.spread(passages.vectors(test))
             total[feature] += sums
 
-    sketched = weight * _sum_by_feature(documents, settings.rank, sketch)
+    sketched = weight * sum_over_texts(documents, (FEATURES, settings.rank), sketch, SLICE)
     core = draw.T @ sketched
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > 1e-9 * max(values.max(), 1e-9)
     left, singular, _ = np.linalg.svd(sketched @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    return (weight * left / np.maximum(singular, 1e-9)).astype(np.float32)
+    return (weight * left / np.maximum(singular, 1e-9)).astype(np.float32), weight[:, 0].astype(np.float32)
 
 
 def in_order(item: dict[int, int], size: int, words: list[int]) -> int:
@@ -142,33 +125,45 @@ def find_items(documents: DataFrame, items: DataFrame, settings: MatchSettings =
 
     ``items`` (``item_id``, ``text``) is the benchmark's own list, which the caller holds and sends to all tasks.
     """
-    directions = latent_directions(documents, settings)
+    directions, weight = latent_directions(documents, settings)
     known = items.select("item_id", "text").filter("text IS NOT NULL AND item_id IS NOT NULL").toPandas()
-    targets, owner, wanted = [], [], []
+    targets, owner, wanted, has = [], [], [], []
     for name, text in zip(known.item_id, known.text, strict=True):
         passages = Passages(pa.array([text]), settings.half)
         words = passages.hashes.tolist()
         if len(words) < settings.least:
             continue
-        rare = np.argsort(-np.linalg.norm(directions[passages.feature], axis=1), kind="stable")[: settings.answer]
+        rare = np.argsort(-weight[passages.feature], kind="stable")[: settings.answer]
         vectors = passages.vectors(directions)
         keep = passages.joined if len(vectors) > 1 else slice(None)
         targets.append(vectors[keep])
         owner += [len(wanted)] * len(targets[-1])
+        has.append(np.where(np.bincount(passages.feature, minlength=FEATURES) > 0, weight, 0))
         wanted.append((int(name), len(words), _places(words), {words[k] for k in rare}))
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (directions, _unit(np.concatenate(targets)) if targets else np.zeros((0, directions.shape[1])), np.array(owner, int), wanted)
-    )
+    if not wanted:
+        return documents.sparkSession.createDataFrame([], MATCHES)
+    model = (directions, weight, _unit(np.concatenate(targets)), np.array(owner), np.stack(has), wanted)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions, targets, owner, wanted = shared.value
+        directions, weight, targets, owner, has, wanted = shared.value
+        item_weight = has.sum(axis=1)
         for batch in batches:
             for part in slices(batch, limit=SLICE):
                 passages = Passages(part.column("text"), settings.half)
-                if not len(passages.start) or not len(targets):
+                if not len(passages.start):
                     continue
-                cosine = _unit(passages.vectors(directions)) @ targets.T.astype(np.float32)
+                cosine = _unit(passages.vectors(directions)) @ targets.T
                 place, target = np.nonzero(cosine >= settings.cosine)
+                common = np.zeros(len(place), np.float32)
+                total = passages.vectors(weight[:, None])[:, 0]
+                stop = passages.first[passages.row[passages.start] + 1]
+                for k in range(2 * settings.half):
+                    at = passages.start[place] + k
+                    inside = at < stop[place]
+                    common[inside] += has[owner[target[inside]], passages.feature[at[inside]]]
+                near = common >= settings.shared * np.minimum(total[place], item_weight[owner[target]])
+                place, target = place[near], target[near]
                 ids, found = part.column("doc_id"), []
                 for p, t in zip(place.tolist(), target.tolist(), strict=True):
                     name, size, places, answer = wanted[owner[t]]
@@ -182,8 +177,5 @@ def find_items(documents: DataFrame, items: DataFrame, settings: MatchSettings =
                 if columns:
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "cosine", "in_order"])
 
-    matches = documents.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, cosine double, in_order double")
+    matches = documents.select("doc_id", "text").mapInArrow(search, MATCHES)
     return matches.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("in_order").alias("in_order"))
-
-
-KINDS = (pa.int64(), pa.int64(), pa.float64(), pa.float64())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.llm.class_ngrams import score_texts
 from payrisk.llm.decontamination import find_items
 from payrisk.llm.html_wrappers import extract_text
 from payrisk.llm.ngram_join import ngram_components
@@ -65,3 +66,9 @@ def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return find_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def lm_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all texts under a class model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read_table(spark, base_dir, "documents"), held_out)
