@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payrisk.llm.decontamination import find_items
+from payrisk.llm.ngram_join import ngram_components
+from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality_rules import judge_quality
 from payrisk.llm.source_mixing import mix_sources
 from payrisk.sources.tables import new_run_dir, read_table
@@ -19,6 +23,26 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return _without(docs, judge_quality(docs).filter("NOT kept"))
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    return _without(docs, ngram_components(docs).filter("component_id <> doc_id"))
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Cut out passages that earlier documents have; a document with nothing left goes."""
+    changed = remove_repeated_passages(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("_left")).distinct()
+    text = F.coalesce("_left", "text")
+    rest = docs.join(changed, "doc_id", "left").withColumn("text", text).filter("_left IS NULL OR trim(_left) <> ''")
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return rest.select(docs.columns)
+
+
+def benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop documents that hold items of the benchmark."""
+    return _without(docs, find_items(docs, read_table(spark, base_dir, "benchmark")))
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """How many words to take from each document that is left."""
     return mix_sources(docs)
@@ -26,6 +50,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
+    ("benchmark items", benchmark_items),
     ("source mix", source_mix),
 ]
 

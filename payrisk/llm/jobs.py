@@ -13,6 +13,7 @@ from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality_classifier import score_quality
 from payrisk.llm.quality_rules import judge_quality
 from payrisk.llm.source_mixing import mix_sources
+from payrisk.llm.substring_columns import remove_repeated_strings
 from payrisk.llm.url_filters import UrlRule, judge_urls
 from payrisk.sources.tables import read_table
 
@@ -72,3 +73,16 @@ def lm_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probabilities of all texts under a class model learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(read_table(spark, base_dir, "documents"), held_out)
+
+
+def suffix_array_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each text without the 50-byte strings that earlier documents have."""
+    found = remove_repeated_strings(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
