@@ -14,4 +14,4 @@ def saved(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder and cut their lineage."""
     shared_root(rows.sparkSession)
     with session_conf(rows.sparkSession, CLEAN_UP):
-        return rows.checkpoint()
+        return rows.select("*").checkpoint()  # a new DataFrame takes up the setting
