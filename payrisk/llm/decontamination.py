@@ -55,23 +55,26 @@ class Passages:
         inside = np.arange(len(self.row)) - self.first[self.row]
         self.start = np.flatnonzero(inside % half == 0)
         self.half = np.cumsum(inside % half == 0) - 1
+        self.places = np.full((len(self.start), half), FEATURES, np.int16)
+        self.places[self.half, inside % half] = self.feature
         owner = self.row[self.start]
         self.joined = np.r_[owner[1:] == owner[:-1], False][: len(owner)]
 
     def vectors(self, directions: np.ndarray) -> np.ndarray:
         """Sum of the directions of each passage's words."""
-        halves = np.add.reduceat(directions[self.feature], self.start)
+        directions = np.concatenate([directions, np.zeros_like(directions[:1])])
+        halves = directions[self.places[:, 0]]
+        for place in self.places.T[1:]:
+            halves += directions[place]
         halves[:-1] += np.where(self.joined[:-1, None], halves[1:], 0)
         return halves
 
-    def spread(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Transposed product: for each word's feature, the sum of the passages that it is in."""
+    def spread(self, vectors: np.ndarray) -> np.ndarray:
+        """Transposed product: for each feature, the sum of the passages that its words are in."""
         halves = vectors.copy()
         halves[1:] += np.where(self.joined[:-1, None], vectors[:-1], 0)
-        order = np.argsort(self.feature, kind="stable")
-        feature = self.feature[order]
-        at = np.flatnonzero(np.r_[True, feature[1:] != feature[:-1]])
-        return feature[at], np.add.reduceat(halves[self.half[order]], at)
+        columns = np.ascontiguousarray(halves.T)
+        return np.stack([np.bincount(self.feature, x[self.half], FEATURES) for x in columns], axis=1)
 
 
 def latent_directions(documents: DataFrame, settings: MatchSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +91,7 @@ def latent_directions(documents: DataFrame, settings: MatchSettings) -> tuple[np
     def sketch(total: np.ndarray, texts: pa.Array) -> None:
         passages = Passages(texts, settings.half)
         if len(passages.start):
-            feature, sums = passages.spread(passages.vectors(test))
-            total[feature] += sums
+            total += passages.spread(passages.vectors(test))
 
     sketched = weight * sum_over_texts(documents, (FEATURES, settings.rank), sketch, SLICE)
     core = draw.T @ sketched
