@@ -112,9 +112,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelSetti
     rows = saved(rows.mapInArrow(_statistics, schema))
     learn = rows.filter("label IS NOT NULL")
     vector = array_to_vector("x")
-    scale = learn.agg(Summarizer.mean(vector), Summarizer.std(vector), F.avg("label")).first()
-    if scale[2] is None:
+    if not learn.head(1):
         return rows.select("doc_id", F.lit(0.5).alias("score"))
+    scale = learn.agg(Summarizer.mean(vector), Summarizer.std(vector), F.avg("label")).first()
     centre, spread, base = scale[0].toArray(), np.maximum(scale[1].toArray(), 1e-6), scale[2]
     draw = np.random.default_rng(settings.seed)
     direction = draw.normal(size=(len(centre), settings.features)) / (settings.width * spread[:, None])
