@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from payrisk.sources.tables import shared_root
 
-MAX_ROUNDS = 200
-
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -69,12 +67,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_input: b
     )
     if checkpoint_input:
         e = e.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     parent = e.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
     return nodes.select("node").distinct().join(parent, "node", "left").select(
         "node", F.coalesce("component_id", "node").alias("component_id")

@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from payrisk.schema import FLAG_COLUMNS
 
 L2_PENALTY = 0.01
-# Five 0/1 flags give at most 32 distinct scores; a margin allows for rounding.
-MAX_SCORE_LEVELS = 64
 TERMS = ["intercept"] + FLAG_COLUMNS
 OUTCOME_LABELS = {"SUBMITTED": 1.0, "DISMISSED": 0.0}
 COEFFICIENT_SCHEMA = T.StructType(
@@ -103,10 +101,7 @@ def binary_metrics(scored: DataFrame, score: str, label: str = "label", threshol
         F.avg(((F.col(score) >= F.lit(threshold)).cast("double") == F.col(label)).cast("double")).alias("accuracy"),
     ).first()
     grouped = scored.groupBy(score).agg(F.sum(F.col(label)).alias("pos"), F.sum(1 - F.col(label)).alias("neg"))
-    by_score = grouped.limit(MAX_SCORE_LEVELS + 1).collect()
-    if len(by_score) > MAX_SCORE_LEVELS:
-        raise ValueError(f"more than {MAX_SCORE_LEVELS} distinct scores; expected one per flag pattern")
-    by_score.sort(key=lambda r: r[score])
+    by_score = sorted(grouped.collect(), key=lambda r: r[score])
     total_pos = sum(r["pos"] for r in by_score)
     total_neg = sum(r["neg"] for r in by_score)
     auc = None

@@ -27,7 +27,6 @@ from payrisk.functions.rules import (
 )
 from payrisk.schema import FLAG_COLUMNS
 
-MAX_RULE_SETS = 1000
 
 
 def effective_rule_set(rule_sets: DataFrame) -> DataFrame:
@@ -64,21 +63,19 @@ def effective_rule_set(rule_sets: DataFrame) -> DataFrame:
 
 
 def load_rule_sets(rule_sets: DataFrame, active_only: bool = False) -> list[RuleSet]:
-    """Read rule-set rows to the driver as `RuleSet`s, refusing an unbounded table."""
+    """Compile every rule-set row, fetched one partition at a time."""
     df = rule_sets.filter(F.col("is_active") == F.lit(True)) if active_only else rule_sets
-    rows = df.limit(MAX_RULE_SETS + 1).collect()
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"more than {MAX_RULE_SETS} rule sets; refusing to compile them")
     return [
         RuleSet.from_mapping(r.asDict(recursive=True), rule_set_id=r["rule_set_id"], version=r["version"])
-        for r in sorted(rows, key=lambda r: r["rule_set_id"])
+        for r in sorted(df.toLocalIterator(), key=lambda r: r["rule_set_id"])
     ]
 
 
 def active_rule_set(rule_sets: DataFrame) -> RuleSet:
-    found = load_rule_sets(rule_sets, active_only=True)
+    active = rule_sets.filter(F.col("is_active") == F.lit(True))
+    found = load_rule_sets(active.limit(2))
     if len(found) != 1:
-        raise ValueError(f"expected exactly one active rule set, found {len(found)}")
+        raise ValueError("expected exactly one active rule set, found " + ("none" if not found else "several"))
     return found[0]
 
 

@@ -18,7 +18,7 @@ from payrisk.plans import common
 from payrisk.schema import KPI_COLUMNS, KPI_KEYS, LABEL_SAR, SAR_QUEUE_COLUMNS
 from payrisk.sources import gold as gold_io
 from payrisk.sources.tables import new_run_dir, read_table, table_path
-from payrisk.streaming.ingest import SILVER_SCHEMA
+from payrisk.streaming.ingest import read_silver_table
 
 DECISION_SCHEMA = (
     "decision_id bigint, transaction_id string, sar_status string, decided_at timestamp, analyst_ref string, "
@@ -56,8 +56,7 @@ def gold_refresh(
     fresh = kpis.hourly_kpis(silver).select(*KPI_COLUMNS)
     upserted = merge_rows(_stored_kpis(spark, base_dir), fresh, KPI_KEYS)
     kpi_path = f"{out}/fraud_kpis"
-    files = gold_io.target_file_count(gold_io.folder_bytes(spark, table_path(base_dir, "kpi_snapshot")))
-    gold_io.write_clustered(upserted, kpi_path, "hour_bucket", files, persist=True)
+    gold_io.write_clustered(upserted, kpi_path, "hour_bucket", persist=True)
     queue = sar.refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"))
     observed = Observation("sar_count")
     queue = queue.observe(observed, F.count_if(F.col("risk_label") == F.lit(LABEL_SAR)).alias("sar_count"))
@@ -113,7 +112,7 @@ def run_gold_job_from_silver_table(
     Silver is de-duplicated by transaction id (earliest arrival) before use, so
     redeliveries are counted once.
     """
-    silver = deduplicate(spark.read.schema(SILVER_SCHEMA).parquet(silver_path), keep_null_keys=False)
+    silver = deduplicate(read_silver_table(spark, silver_path), keep_null_keys=False)
     decisions = spark.read.parquet(decisions_path) if decisions_path else None
     return run_gold_job(spark, silver, decisions, gold_root)
 

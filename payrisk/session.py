@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -19,11 +21,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "payrisk", conf: dict | None = None) -> SparkSession:
-    """A session with the recommended settings; `conf` entries override them."""
+def build_session(
+    master: str | None = None, app_name: str = "payrisk", conf: dict | None = None, salt: str | None = None
+) -> SparkSession:
+    """A session with the recommended settings; `conf` entries override them. Plans hide the given salt."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    hidden = {"spark.sql.redaction.string.regex": f"test-salt|{re.escape(salt)}"} if salt else {}
+    for k, v in {**RECOMMENDED_CONF, **hidden, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -25,6 +25,7 @@ def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None =
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     # Empty text, quoted or not, reads as NULL.

@@ -121,7 +121,7 @@ def upsert_partitioned(
         write_clustered(first.withColumn(date_col, utc_date(time_col)), path, time_col, files,
                         partition_by=[date_col], persist=True)
         return
-    target = spark.read.parquet(path)
+    target = spark.read.schema(src.schema).parquet(path)  # an empty first write leaves no file to infer from
     dates = src.select(date_col).distinct()
     affected = target.join(dates, date_col, "left_semi")
     if merge:
@@ -130,6 +130,8 @@ def upsert_partitioned(
         merged = keyed_upsert(affected.select(*src.columns), src, keys, preserve)
     staging = f"{staging_root}/_staging-{uuid.uuid4().hex[:12]}"
     write_clustered(merged, staging, time_col, files, partition_by=[date_col], persist=True)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(src.schema).parquet(staging)
     with session_conf(spark, {**WRITE_CONF, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         staged.select(*src.columns).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    fs, staged_path = _fs_path(spark, staging)
+    fs.delete(staged_path, True)

@@ -190,12 +190,22 @@ def read_silver_stream(spark: SparkSession, layout: IngestLayout, max_files_per_
     reader = spark.readStream.schema(SILVER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(layout.silver)
+    return _with_empty_type(reader.parquet(layout.silver))
+
+
+def _with_empty_type(silver: DataFrame) -> DataFrame:
+    """A partition folder can't tell '' from NULL; valid rows never have a NULL type."""
+    return silver.withColumn("transaction_type", F.coalesce("transaction_type", F.lit("")))
+
+
+def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
+    """A silver table that is partitioned by payment type."""
+    return _with_empty_type(spark.read.schema(SILVER_SCHEMA).parquet(path))
 
 
 def read_silver(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Silver as committed by the sink, partition values read as plain text."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(layout.silver)
+    return read_silver_table(spark, layout.silver)
 
 
 def read_bronze(spark: SparkSession, layout: IngestLayout) -> DataFrame:
