@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.store import saved
-from payrisk.llm.text import SLICE_ROWS, hash_spans, slices, text_bytes
+from payrisk.llm.text import SLICE_ROWS, hash_windows, slices, text_bytes
 
 LENGTH, ANCHOR = 50, 24
 STARTS = LENGTH - ANCHOR + 1
@@ -48,14 +48,13 @@ class Segments:
         self.anchor = np.empty(0, np.uint64)
         if size < 1:
             return
-        at = np.arange(len(self.raw) - ANCHOR + 1)
-        piece = hash_spans(self.raw, at, at + ANCHOR) >> np.uint64(12)
+        piece = hash_windows(self.raw, ANCHOR) >> np.uint64(12)
         least, width = piece, 1
         while 2 * width <= STARTS:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         rest = STARTS - width
         least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-        row = np.searchsorted(self.offsets, np.arange(size), "right") - 1
+        row = np.repeat(np.arange(len(column)), np.diff(self.offsets))[:size]
         whole = np.arange(size) + LENGTH <= self.offsets[row + 1]
         at_start = piece[:size] == least
         new = np.r_[True, (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | at_start[:-1] | ~whole[:-1]] & whole

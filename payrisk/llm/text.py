@@ -102,6 +102,14 @@ def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def hash_windows(raw: np.ndarray, width: int) -> np.ndarray:
+    """The hash that ``hash_spans`` gives, for every byte range of one width."""
+    power, inverse = _powers(1 << max(21, int(len(raw)).bit_length()))
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[raw] * power[: len(raw)], out=total[1:])
+    return mix((total[width:] - total[:-width]) * inverse[: len(raw) - width + 1] + np.uint64(width))
+
+
 def shingles(hashes: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of each run of ``size`` words; a shorter text gives its whole word sequence once."""
     n, count = len(hashes), np.diff(words.first)
