@@ -6,42 +6,103 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from payrisk.schema import ENVELOPE_META, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from payrisk.schema import ENVELOPE_META, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
-# Times without a zone ('yyyy-MM-dd HH:mm:ss') are read as UTC.
-JSON_OPTIONS = {"timeZone": "UTC"}
+# Times are ISO-8601 or 'yyyy-MM-dd HH:mm:ss'; those without a zone are read as UTC.
+JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSSSSS][XXX]",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+TEXT_FIELDS = [name for name, kind in TRANSACTION_FIELDS if isinstance(kind, T.StringType)]
+
+VALUE_TYPES = T.StructType([T.StructField(name, T.VariantType()) for name in TRANSACTION_COLUMNS])
 
 
 def body_text(col: str = "body") -> Column:
     return F.col(col).cast("string")
 
 
-def parsed_body(col: str = "body") -> Column:
-    """The body parsed as one struct of the 13 fields.
+def _objects(text: Column, schema: T.StructType) -> Column:
+    """The JSON objects that `text` consists of, as a list; text that isn't one JSON object never gives a list of one.
 
-    Keys match exactly (case-sensitive); unknown keys are ignored; a value of the
-    wrong JSON type nulls only its own field. Text that is not a JSON object
-    gives all-NULL fields.
+    The parser stops at the end of a value. As the elements of a list inside another
+    object, text that has anything else before or after the object no longer parses.
+    """
+    whole = T.StructType([T.StructField("body", T.ArrayType(schema))])
+    return F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')), whole, JSON_OPTIONS)["body"]
+
+
+def _only(objects: Column) -> Column:
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
+def _may_be_misread(parsed: Column) -> Column:
+    """Whether a value may be one that the fixed schema alone reads wrongly.
+
+    Those are a boolean, object or array under a text field, the text 'NaN' as an
+    amount, and fractions of epoch seconds.
     """
-    return F.from_json(body_text(col), TRANSACTION_SCHEMA, JSON_OPTIONS)
+    structured = F.lit(False)
+    for name in TEXT_FIELDS:
+        value = parsed[name]
+        structured = structured | value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    # All of these sort from "[" on, which spares most rows the test of each field.
+    high = F.greatest(*[parsed[name] for name in TEXT_FIELDS]) >= "["
+    return parsed.isNotNull() & (parsed["amount_gbp"].isNull() | parsed["event_timestamp"].isNull() | (high & structured))
+
+
+def _corrected(parsed: Column, text: Column) -> Column:
+    """`parsed` with misread values read again from `text` by their JSON type."""
+    values = _only(_objects(text, VALUE_TYPES))
+
+    def field(name: str) -> Column:
+        value, plain = values[name], parsed[name]
+        if name in TEXT_FIELDS:
+            return F.when(~F.schema_of_variant(value).rlike("^(BOOLEAN|OBJECT|ARRAY)"), plain)
+        if name == "amount_gbp":
+            is_nan = (F.schema_of_variant(value) == "STRING") & (F.try_variant_get(value, "$", "string") == "NaN")
+            return F.when(is_nan, F.lit(float("nan"))).otherwise(plain)
+        if name == "event_timestamp":
+            is_number = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+            micros = F.round(F.try_variant_get(value, "$", "decimal(38,9)") * 1_000_000).cast("bigint")
+            return F.when(is_number, F.timestamp_micros(micros)).otherwise(plain)
+        return plain
+
+    return F.struct(*[field(name).alias(name) for name in TRANSACTION_COLUMNS])
 
 
 def body_is_object(col: str = "body") -> Column:
     """True when the body is a well-formed JSON object (possibly empty)."""
-    return F.json_object_keys(body_text(col)).isNotNull()
+    one_field = T.StructType(TRANSACTION_SCHEMA.fields[:1])
+    return _only(_objects(body_text(col), one_field)).isNotNull()
 
 
 def decode_envelopes(df: DataFrame, keep: Sequence[str] = ENVELOPE_META) -> DataFrame:
     """Flatten each envelope's body into the 13 transaction fields, one row per envelope.
 
+    Keys match exactly (case-sensitive); unknown keys are ignored; a value of the
+    wrong JSON type nulls only its own field. Text that is not exactly one JSON
+    object gives all-NULL fields.
+
     The parse is wrapped in a generator (`inline` over a one-element array) so the
     optimiser cannot copy `from_json` into later filters: each body is parsed once,
-    and a NULL or empty body still yields a row of NULLs.
+    and a NULL or empty body still yields a row of NULLs. Only bodies with values
+    that may be misread are parsed again.
     """
     keep = list(keep)
-    fields = [F.col(f"_t.{c}").alias(c) for c in TRANSACTION_COLUMNS]
-    parsed = df.select(
-        F.inline(F.array(F.struct(parsed_body().alias("_t"), *[F.col(k) for k in keep]))),
+
+    def fields(row: Column) -> Column:
+        parsed = _only(row["objects"])
+        right = F.when(_may_be_misread(parsed), _corrected(parsed, row["text"])).otherwise(parsed)
+        return F.struct(right.alias("_t"), *[F.col(k) for k in keep])
+
+    text = body_text()
+    parsed = F.struct(_objects(text, TRANSACTION_SCHEMA).alias("objects"), text.alias("text"))
+    return df.select(F.inline(F.transform(F.array(parsed), fields))).select(
+        *[F.col(f"_t.{c}").alias(c) for c in TRANSACTION_COLUMNS], *keep
     )
-    return parsed.select(*fields, *[F.col(k) for k in keep])
