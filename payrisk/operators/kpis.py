@@ -21,7 +21,9 @@ SCORE_UNITS = 10000
 
 # Money is summed exactly in decimal, taking each amount at its shortest decimal
 # spelling, so a mean that falls exactly on a half cent rounds up, as it should.
+# Amounts from EXACT_BELOW on, infinite ones and NaN have no such decimal.
 MONEY_DECIMAL = "decimal(38,12)"
+EXACT_BELOW = 1e15
 
 # Dashboard status bands on the exact group mean score.
 RAG_RED = 0.6
@@ -32,9 +34,14 @@ def score_units(c: str = "risk_score") -> Column:
     return F.round(F.col(c) * F.lit(float(SCORE_UNITS))).cast("bigint")
 
 
+def has_exact_money(c: str = "amount_gbp") -> Column:
+    """True for amounts that `exact_money` can hold (Spark orders NaN above every number)."""
+    return F.abs(F.col(c)) < F.lit(EXACT_BELOW)
+
+
 def exact_money(c: str = "amount_gbp") -> Column:
-    """The amount as an exact decimal; NULL for NaN (callers track NaN separately)."""
-    return F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c).cast(MONEY_DECIMAL))
+    """The amount as an exact decimal; NULL for huge amounts and NaN (callers track those separately)."""
+    return F.when(has_exact_money(c), F.col(c).cast(MONEY_DECIMAL))
 
 
 def kpi_aggregates() -> list[Column]:
@@ -43,7 +50,8 @@ def kpi_aggregates() -> list[Column]:
         F.count("transaction_id").alias("transaction_count"),
         F.count(F.lit(1)).alias("_rows"),
         F.sum(exact_money()).alias("_amount_exact"),
-        F.count_if(F.isnan("amount_gbp")).alias("_amount_nans"),
+        F.sum("amount_gbp").alias("_amount_plain"),
+        F.count_if(~has_exact_money()).alias("_amounts_inexact"),
         F.max("amount_gbp").alias("max_amount_gbp"),
         F.sum(score_units()).alias("_score_units"),
         F.count_if(F.col("risk_label") == F.lit(LABEL_SAR)).alias("sar_count"),
@@ -56,13 +64,14 @@ def finish_kpis(agg: DataFrame, calculated_at: Column | None = None) -> DataFram
 
     The mean score is one correctly rounded division of exact integers, so
     comparing it with a band edge gives the same answer as exact arithmetic.
-    Money totals and means come from the exact decimal sum; a NaN amount makes
-    both NaN.
+    Money totals and means come from the exact decimal sum, or from the plain sum
+    of doubles in a group with a huge, infinite or NaN amount.
     """
-    has_nan = F.col("_amount_nans") > 0
-    nan = F.lit(float("nan"))
-    total = F.when(has_nan, nan).otherwise(F.col("_amount_exact").cast("double"))
-    mean = F.when(has_nan, nan).otherwise((F.col("_amount_exact") / F.col("_amounts")).cast("double"))
+    inexact = F.col("_amounts_inexact") > 0
+    total = F.when(inexact, F.col("_amount_plain")).otherwise(F.col("_amount_exact").cast("double"))
+    mean = F.when(inexact, F.col("_amount_plain") / F.col("_amounts")).otherwise(
+        (F.col("_amount_exact") / F.col("_amounts")).cast("double")
+    )
     return agg.select(
         "hour_bucket",
         "transaction_type",

@@ -142,3 +142,11 @@ def test_repeated_target_keys_are_not_multiplied(spark):
     diff = sorted((r["transaction_type"], r["change"], r["stored_count"], r["fresh_count"])
                   for r in upsert_diff(target, source, KPI_KEYS, ["transaction_count"]).collect())
     assert diff == [("CARD", "CHANGED", 2, 10), ("FPS", "STALE", 7, None), ("FPS", "STALE", 7, None)]
+
+
+@pytest.mark.parametrize("odd", [1e30, -1e26, float("inf"), float("nan")])
+def test_kpi_money_survives_any_double(make_feed, odd):
+    scored = score_transactions(make_feed([txn("A", odd, minute=1), txn("B", odd, minute=2)]))
+    row = kpis.hourly_kpis(scored).first()
+    want = [odd + odd, odd, odd]
+    assert [row["total_amount_gbp"], row["avg_amount_gbp"], row["max_amount_gbp"]] == pytest.approx(want, nan_ok=True)
