@@ -40,6 +40,16 @@ def test_velocity_matches_brute_force_across_slices(make_feed):
         assert (math.isnan(want) and math.isnan(total)) or total == pytest.approx(want), tid
 
 
+def test_velocity_amount_with_values_beyond_exact_sums(make_feed):
+    amounts = {0: float("inf"), 70: 1e30, 75: 2.5, 140: 0.1, 141: 0.2, 210: float("-inf"), 211: float("inf"), 300: None, 400: 1e30,
+               470: 7.0}
+    df = make_feed([txn(f"V{m}", a, minute=m) for m, a in amounts.items()])
+    got = {r["transaction_id"]: r["velocity_amount_gbp"] for r in account_velocity(df, "1 hour").collect()}
+    assert math.isnan(got.pop("V211"))
+    assert got == {"V0": float("inf"), "V70": 1e30, "V75": 1e30, "V140": 0.1, "V141": 0.3, "V210": float("-inf"), "V300": None,
+                   "V400": 1e30, "V470": 7.0}
+
+
 def _union_find(edges, nodes):
     parent = {n: n for n in nodes}
 
