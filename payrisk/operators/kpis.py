@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.time import MICROS_PER_HOUR, instant_lit, utc_date, utc_hour
@@ -88,12 +88,20 @@ def finish_kpis(agg: DataFrame, calculated_at: Column | None = None) -> DataFram
     )
 
 
-def hourly_kpis(scored: DataFrame, calculated_at: Column | None = None) -> DataFrame:
-    """Per UTC hour, payment type (as stored) and label: counts, money and score KPIs."""
-    agg = scored.groupBy(
-        utc_hour("event_timestamp").alias("hour_bucket"), "transaction_type", "risk_label"
-    ).agg(*kpi_aggregates())
-    return finish_kpis(agg, calculated_at)
+def hourly_kpis(
+    scored: DataFrame, calculated_at: Column | None = None, arrived_since: Column | None = None
+) -> DataFrame:
+    """Per UTC hour, payment type (as stored) and label: counts, money and score KPIs.
+
+    With `arrived_since`, only hours in which some row arrived at or after that instant.
+    """
+    groups = scored.groupBy(utc_hour("event_timestamp").alias("hour_bucket"), "transaction_type", "risk_label")
+    if arrived_since is None:
+        return finish_kpis(groups.agg(*kpi_aggregates()), calculated_at)
+    agg = groups.agg(*kpi_aggregates(), F.max("enqueued_time").alias("_latest"))
+    hour = Window.partitionBy("hour_bucket")
+    changed = agg.withColumn("_latest", F.max("_latest").over(hour)).filter(F.col("_latest") >= arrived_since)
+    return finish_kpis(changed, calculated_at)
 
 
 def rag_status(avg_score: Column) -> Column:

@@ -146,3 +146,12 @@ def feed_profile(df: DataFrame, high_value_threshold: float = 5000.0) -> DataFra
         "international_rows",
         pct("international_rows").alias("international_pct"),
     )
+
+
+def pending_review(dead_letters: DataFrame) -> DataFrame:
+    """Dead-letter entries awaiting review, newest capture first."""
+    return (
+        dead_letters.filter(F.col("review_status") == F.lit("PENDING"))
+        .select("transaction_id", "failure_category", "review_status", "captured_at")
+        .orderBy(F.col("captured_at").desc())
+    )

@@ -9,7 +9,7 @@ from payrisk.functions import rules as rules_fn
 from payrisk.functions.hashing import hash_pii
 from payrisk.operators import model, sar
 from payrisk.plans import common
-from payrisk.schema import FLAG_COLUMNS, SAR_QUEUE_COLUMNS
+from payrisk.schema import LABEL_SAR, SAR_PENDING, SAR_QUEUE_COLUMNS
 from payrisk.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-01-30T12:30:00Z"
@@ -35,11 +35,17 @@ def apply_sar_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sar.current_decisions(_decisions(spark, base_dir))
 
 
-def sar_queue_refresh(spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT) -> DataFrame:
-    """The SAR queue after upserting de-duplicated silver, with analyst statuses applied."""
-    return sar.refresh_sar_queue(common.silver(spark, base_dir, salt), _decisions(spark, base_dir)).select(
-        *SAR_QUEUE_COLUMNS
-    )
+def sar_queue_refresh(
+    spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT, queue_dir: str | None = None
+) -> DataFrame:
+    """The SAR queue after upserting de-duplicated silver, with analyst statuses applied.
+
+    `queue_dir` holds the queue of earlier runs, whose entries keep their trigger
+    times and statuses; without it this is the first run.
+    """
+    queued = spark.read.parquet(queue_dir) if queue_dir else None
+    silver = common.silver(spark, base_dir, salt)
+    return sar.refresh_sar_queue(silver, _decisions(spark, base_dir), queued).select(*SAR_QUEUE_COLUMNS)
 
 
 def pending_sars(spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT) -> DataFrame:
@@ -86,9 +92,10 @@ def rule_weight_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 def sar_outcome_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pending SAR cases with the learned probability that analysts submit them."""
     coefficients, _ = model.fit_outcome_model(_examples(spark, base_dir))
-    pending = pending_sars(spark, base_dir).select("transaction_id", "risk_score")
-    flags = common.silver_unhashed(spark, base_dir).select("transaction_id", *FLAG_COLUMNS)
-    cases = pending.join(flags, "transaction_id")
+    entries = common.silver_unhashed(spark, base_dir).filter(F.col("risk_label") == F.lit(LABEL_SAR))
+    status = sar.current_decisions(_decisions(spark, base_dir)).select("transaction_id", "sar_status")
+    pending = F.coalesce("sar_status", F.lit(SAR_PENDING)) == F.lit(SAR_PENDING)
+    cases = entries.join(status, "transaction_id", "left").filter(pending)
     prob = model.submit_probability(coefficients) if coefficients else F.lit(None).cast("double")
     return cases.select("transaction_id", "risk_score", prob.alias("submit_probability"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.rules import score_transactions
-from payrisk.functions.time import instant_lit, utc_hour
+from payrisk.functions.time import instant_lit
 from payrisk.operators import kpis, sar
 from payrisk.operators.dedup import deduplicate
 from payrisk.operators.upsert import keyed_upsert as merge_rows
@@ -41,14 +41,19 @@ def keyed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_refresh(
-    spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT, output_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    salt: str = common.DEFAULT_SALT,
+    output_dir: str | None = None,
+    queue_dir: str | None = None,
 ) -> DataFrame:
     """The hourly gold job: rebuild KPIs from de-duplicated silver, upsert them, refresh the SAR queue.
 
     Reads the stored KPI table, writes the upserted KPI table clustered by
     `hour_bucket` and the refreshed SAR queue clustered by `event_timestamp`
     into `output_dir` (a new run folder by default), records the run's SAR
-    count, and returns the KPI table as written.
+    count, and returns the KPI table as written. With `queue_dir`, the SAR queue
+    stored there is the one refreshed: its entries keep their trigger times and statuses.
     """
     out = output_dir or new_run_dir(spark, "gold-refresh")
     # Silver feeds both gold tables; keep it for the second use instead of de-duplicating twice.
@@ -57,7 +62,8 @@ def gold_refresh(
     upserted = merge_rows(_stored_kpis(spark, base_dir), fresh, KPI_KEYS)
     kpi_path = f"{out}/fraud_kpis"
     gold_io.write_clustered(upserted, kpi_path, "hour_bucket", persist=True)
-    queue = sar.refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"))
+    queued = spark.read.parquet(queue_dir) if queue_dir else None
+    queue = sar.refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"), queued)
     observed = Observation("sar_count")
     queue = queue.observe(observed, F.count_if(F.col("risk_label") == F.lit(LABEL_SAR)).alias("sar_count"))
     gold_io.write_clustered(queue.select(*SAR_QUEUE_COLUMNS), f"{out}/sar_queue", "event_timestamp", persist=True)
@@ -126,21 +132,12 @@ def gold_initial_load(spark: SparkSession, base_dir: str, output_dir: str | None
 
 
 def kpi_incremental_refresh(spark: SparkSession, base_dir: str, since: str = "2024-01-20T00:00:00Z") -> DataFrame:
-    """KPIs recomputed only for the hours that received arrivals at or after `since`.
+    """KPIs of only the hours that received arrivals at or after `since`.
 
-    The affected hours are a small distinct set, joined back as a semi-join, so
-    only those hours' silver rows are aggregated.
+    The feed is aggregated once; hours are chosen on the small aggregated table.
     """
     silver = common.silver_unhashed(spark, base_dir)
-    affected = (
-        silver.filter(F.col("enqueued_time") >= instant_lit(since))
-        .select(utc_hour("event_timestamp").alias("hour_bucket"))
-        .distinct()
-    )
-    rows = silver.withColumn("_hour", utc_hour("event_timestamp")).join(
-        affected, F.col("_hour") == affected.hour_bucket, "left_semi"
-    )
-    return kpis.hourly_kpis(rows.drop("_hour")).select(*KPI_COLUMNS)
+    return kpis.hourly_kpis(silver, arrived_since=instant_lit(since)).select(*KPI_COLUMNS)
 
 
 def kpi_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:

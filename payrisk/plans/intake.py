@@ -109,8 +109,8 @@ def bronze_reconcile(
     """Valid bronze envelopes whose id is missing from silver, hashed and scored for backfill.
 
     When an id arrives in several envelopes, the earliest arrival wins. The
-    backfill rows are written to their own folder (never inside a streaming
-    sink's folder) when `output_dir` is given, and returned.
+    backfill rows are written to their own folder (`output_dir`, by default a new
+    run folder; never inside a streaming sink's folder) and returned as written.
     """
     bronze = quality.valid_rows(decode_envelopes(common.envelopes(spark, base_dir)))
     silver_ids = common.feed(spark, base_dir).select("transaction_id").filter(F.col("transaction_id").isNotNull())
@@ -122,10 +122,9 @@ def bronze_reconcile(
         "transaction_id", "account_id_hash", "iban_hash", "counterparty_iban_hash", "amount_gbp",
         "transaction_type", "event_timestamp", "enqueued_time", "sequence_number", "risk_score", "risk_label",
     )
-    if output_dir is None:
-        return rows
-    rows.write.mode("errorifexists").parquet(output_dir)
-    return spark.read.parquet(output_dir)
+    path = output_dir or f"{new_run_dir(spark, 'backfill')}/silver"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def bronze_retention(
@@ -135,24 +134,20 @@ def bronze_retention(
     days: int = 90,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Mark bronze rows kept by the retention window; optionally rewrite the kept ones.
+    """Mark bronze rows kept by the retention window, and rewrite the kept ones.
 
-    With `output_dir`, retained rows are written there partitioned by ingest date
-    and the expired dates are listed in `<output_dir>/_expired`; the original
+    Retained rows are written to `<output_dir>/bronze` (by default in a new run
+    folder), partitioned by ingest date, and the expired dates are listed in
+    `<output_dir>/_expired`; the original
     folder is left for the caller to drop once the new one is in use.
     """
     bronze = common.envelopes(spark, base_dir).withColumn("ingest_date", utc_date("enqueued_time"))
     marked = retention_split(bronze, as_of, days)
-    if output_dir is not None:
-        kept = marked.filter("retained").drop("retained")
-        kept.write.mode("errorifexists").partitionBy("ingest_date").parquet(f"{output_dir}/bronze")
-        (
-            marked.filter(~F.col("retained"))
-            .select("ingest_date")
-            .distinct()
-            .write.mode("errorifexists")
-            .parquet(f"{output_dir}/_expired")
-        )
+    out = output_dir or new_run_dir(spark, "retention")
+    kept = marked.filter("retained").drop("retained")
+    kept.write.mode("errorifexists").partitionBy("ingest_date").parquet(f"{out}/bronze")
+    expired = marked.filter(~F.col("retained")).select("ingest_date").distinct()
+    expired.write.mode("errorifexists").parquet(f"{out}/_expired")
     return marked.select("sequence_number", "ingest_date", "retained")
 
 
