@@ -161,14 +161,19 @@ def flag_columns(rules: RuleSet = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
-def score_expr(rules: RuleSet = DEFAULT_RULES, flags: Mapping[str, Column] | None = None) -> Column:
-    """Weighted sum of the flags, rounded half up to 4 places."""
+def weighted_flags(rules: RuleSet = DEFAULT_RULES, flags: Mapping[str, Column] | None = None) -> Column:
+    """Weighted sum of the flags, not rounded."""
     flags = flags or {f: F.col(f) for f in FLAG_COLUMNS}
     total = None
     for f in FLAG_COLUMNS:
         term = flags[f] * F.lit(rules.weight(f))
         total = term if total is None else total + term
-    return F.round(total, 4).cast("double")
+    return total
+
+
+def score_expr(rules: RuleSet = DEFAULT_RULES, flags: Mapping[str, Column] | None = None) -> Column:
+    """Weighted sum of the flags, rounded half up to 4 places."""
+    return F.round(weighted_flags(rules, flags), 4).cast("double")
 
 
 def label_expr(score: Column, rules: RuleSet = DEFAULT_RULES) -> Column:

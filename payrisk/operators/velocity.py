@@ -15,6 +15,7 @@ the rows of each interval.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,17 +34,19 @@ def account_velocity(
     interval: str | _dt.timedelta = "1 hour",
     slice_micros: int | None = None,
     account: str = "account_id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per row: count and amount of its account's rows in [t - interval, t], itself and ties included.
 
     `slice_micros` sets the time-slice width (at least the interval; default
     six intervals). Amounts are summed exactly; huge ones (see `exact_money`) as doubles.
+    Columns named in `keep` are returned too.
     """
     iv = interval_micros(interval)
     width = max(slice_micros or SLICE_INTERVALS * iv, iv)
     t = F.unix_micros("event_timestamp")
     base = rows.select(
-        "transaction_id", account, "event_timestamp", "amount_gbp", t.alias("_t"),
+        "transaction_id", account, "event_timestamp", "amount_gbp", *keep, t.alias("_t"),
         F.floor(t / F.lit(width)).alias("_slice"),
     )
     # Rows within `interval` of the next slice's start are also copied there as context.
@@ -85,5 +88,5 @@ def account_velocity(
         .otherwise(finite)
     )
     return counted.filter("_own AND sign > 0").select(
-        "transaction_id", account, "event_timestamp", "velocity_count", total.alias("velocity_amount_gbp")
+        "transaction_id", account, "event_timestamp", "velocity_count", total.alias("velocity_amount_gbp"), *keep
     )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.functions import rules as rules_fn
 from payrisk.functions.hashing import hash_pii as hash_columns
-from payrisk.operators import quality, rulesets, sar
+from payrisk.operators import dedup, quality, rulesets, sar, velocity
 from payrisk.plans import common
 from payrisk.schema import FLAG_COLUMNS
 from payrisk.sources.tables import read_table
 
+DEFAULT_VELOCITY_THRESHOLD = 20
 SCORE_OUTPUT = ["transaction_id", "sequence_number", "amount_gbp", *FLAG_COLUMNS, "risk_score", "risk_label"]
 
 
@@ -51,6 +53,32 @@ def configured_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def velocity_score(spark: SparkSession, base_dir: str, interval: str = "1 hour") -> DataFrame:
+    """Payments scored with a sixth flag: more payments of the account in the trailing interval than allowed.
+
+    The flag's threshold and weight are those stored for the active rule set, by
+    default 20 payments and a weight of 0, which leaves the five-flag score as it is.
+    """
+    active = rulesets.active_rule_set(_rule_sets(spark, base_dir))
+    limits = read_table(spark, base_dir, "velocity_rules").filter(F.col("rule_set_id") == active.rule_set_id).first()
+    threshold, weight = (limits["velocity_threshold"], limits["velocity_flag_weight"]) if limits else (None, None)
+    rows = quality.valid_rows(dedup.deduplicate(common.feed(spark, base_dir), keep_null_keys=False))
+    base = rows.withColumn("_five_flags", rules_fn.weighted_flags(active, rules_fn.flag_columns(active)))
+    fast = F.col("velocity_count") > F.lit(DEFAULT_VELOCITY_THRESHOLD if threshold is None else threshold)
+    flagged = velocity.account_velocity(base, interval, keep=["_five_flags"]).withColumn(
+        "risk_velocity", F.when(fast, 1.0).otherwise(0.0)
+    )
+    score = F.round(F.col("_five_flags") + F.col("risk_velocity") * F.lit(float(weight or 0.0)), 4)
+    return flagged.withColumn("risk_score", score).select(
+        "transaction_id",
+        F.lit(active.rule_set_id).cast("bigint").alias("rule_set_id"),
+        "velocity_count",
+        "risk_velocity",
+        "risk_score",
+        rules_fn.label_expr(F.col("risk_score"), active).alias("risk_label"),
+    )
+
+
 def rule_set_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label counts and value of the valid feed under every stored rule-set version."""
     versions = rulesets.load_rule_sets(_rule_sets(spark, base_dir))
