@@ -3,9 +3,12 @@
 A wrapper is a union-free regular expression over tags. ``#`` is a text slot; a run of tokens marked
 ``+`` is a repeated group and one marked ``?`` an optional group, such as ``<ul> <li>+ #+ </li>+ </ul>``.
 Pages of a host are aligned one after another with the wrapper so far, and each mismatch becomes a
-repeated or optional group. A slot that never changes on many pages while others do is part of the
-template. What remains in the article, or else in the element that holds most of the host's changing
-text, is the main text.
+repeated or optional group.
+
+The main text is all text of the article element. On pages without one it is the text of the element that
+holds most of the host's changing text, without the template: slots that have one text on nearly all such
+pages. Headings stay, as articles share them. Where most text never changes, the pages are copies of one
+article, and nothing counts as template.
 
 Wrappers merge, so every task infers its own for the pages it reads and a second step merges them in a
 stream; a host with a third of all pages is never gathered in one place.
@@ -35,7 +38,7 @@ TOKEN = re.compile(
     r"|</?[a-zA-Z!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements without content, elements that don't end a block, and elements that never hold main text.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -49,17 +52,25 @@ ASIDE_MARK = re.compile(
     r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Labels of the elements that hold an article, and of headings.
+ARTICLE = re.compile(r"(?:article|main)\b|\w+\.main\b")
+HEADING = re.compile(r"(?:h[1-6]|th|dt|caption|legend)(?:\.|$)")
+#: Parts of an article, which don't hold a whole one.
+PART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tr th figure figcaption caption details".split())
+#: Numbers that tell one page's element from another's: any in an id, long ones in a class.
+PAGE_NUMBER = {"id": re.compile(r"\d+"), "class": re.compile(r"\d{3,}"), "role": re.compile(r"\d{3,}")}
 REPEAT = re.compile(r"((?:(?:<[^>]*>|#)\+?){1,12}?)\1+")
 MAIN_SHARE = 0.7
-#: Fewer pages don't tell a template's text from that of copied articles.
-TEMPLATE_PAGES = 20
+#: Part of a host's pages that have a slot of the template.
+TEMPLATE_SHARE = 0.9
 
 
 class Slot(NamedTuple):
-    """One block of text: the elements around it and whether one of them is set aside."""
+    """One block of text: the elements around it, and whether one of them is set aside or an article."""
 
     path: tuple[str, ...]
     aside: bool
+    article: bool
     text: str
 
 
@@ -67,7 +78,7 @@ def read_page(html: str) -> tuple[str, list[Slot]]:
     """Tags and text slots of a page as one string, and its blocks."""
     tags: list[str] = []
     slots: list[Slot] = []
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, bool]] = []
     block: list[str] = []
 
     def end_block() -> None:
@@ -75,7 +86,8 @@ def read_page(html: str) -> tuple[str, list[Slot]]:
         block.clear()
         if text:
             tags.append("#")
-            slots.append(Slot(tuple(x[1] for x in stack), bool(stack) and stack[-1][2], text))
+            aside, article = stack[-1][2:] if stack else (False, False)
+            slots.append(Slot(tuple(x[1] for x in stack), aside, article, text))
 
     at = 0
     for token in TOKEN.finditer(html):
@@ -88,7 +100,8 @@ def read_page(html: str) -> tuple[str, list[Slot]]:
             if name == "br":
                 block.append(" ")
             continue
-        marks = " ".join("".join(m) for m in MARKS.findall(token["rest"])) if token["rest"] else ""
+        found = MARKS.findall(token["rest"]) if token["rest"] else []
+        marks = " ".join("".join(m[1:]) for m in found)
         if name in INLINE and not ASIDE_MARK.search(marks) and not (token["end"] and any(x[0] == name for x in stack)):
             continue
         end_block()
@@ -100,13 +113,13 @@ def read_page(html: str) -> tuple[str, list[Slot]]:
         else:
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()
-            label = f"{name}.{marks}" if marks else name
+            label = f"{name}.{' '.join(PAGE_NUMBER[m[0].lower()].sub('', ''.join(m[1:])) for m in found)}" if marks else name
             tags.append(f"<{label.replace('>', '').replace('#', '')}>")
             if name not in VOID:
-                inside = bool(stack) and stack[-1][2]
+                inside, article = stack[-1][2:] if stack else (False, False)
                 header = name == "header" and any(x[0] == "article" for x in stack)
                 aside = (name in ASIDE and not header) or (name not in ("body", "html", "article", "main") and bool(ASIDE_MARK.search(marks)))
-                stack.append((name, label, inside or aside))
+                stack.append((name, label, inside or aside, article or bool(ARTICLE.match(label))))
     block.append(html[at:])
     end_block()
     return "".join(tags), slots
@@ -135,33 +148,42 @@ def align(wrapper: list[str], other: list[str]) -> list[str]:
 
 
 class Wrapper:
-    """What is known of a host: its expression, and for each slot its one text (or none) and length."""
+    """What is known of a host: its expression, and the slots of its pages without an article element.
+
+    Each slot has its one text (or none), its length on all pages, and the number of pages that have it.
+    """
 
     def __init__(self) -> None:
         self.tokens: list[str] = []
         self.slots: dict[str, list] = {}
         self.pages = 0
 
-    def add(self, tokens: list[str], slots: dict[str, list], pages: int = 1) -> None:
+    def add(self, tokens: list[str], slots: dict[str, list], pages: int) -> None:
         self.tokens = align(self.tokens, tokens) if self.tokens else tokens
         self.pages += pages
-        for path, (text, size) in slots.items():
-            mine = self.slots.setdefault(path, [text, 0])
+        for path, (text, size, count) in slots.items():
+            mine = self.slots.setdefault(path, [text, 0, 0])
             mine[0] = text if mine[0] == text else None
             mine[1] += size
+            mine[2] += count
 
     def template(self) -> set[str]:
-        """Slots with one text on all pages, if the pages differ at all."""
-        fixed = {path for path, (text, _) in self.slots.items() if text is not None}
-        return fixed if len(fixed) < len(self.slots) and self.pages >= TEMPLATE_PAGES else set()
+        """Slots with one text on nearly all pages, if most of the pages' text changes."""
+        fixed = {path for path, (text, _, count) in self.slots.items() if text is not None and count >= TEMPLATE_SHARE * self.pages}
+        same = sum(self.slots[path][1] for path in fixed)
+        if 2 * same >= sum(size for _, size, _ in self.slots.values()):
+            return set()
+        return {path for path in fixed if not any(HEADING.match(label) for label in path.split("\t"))}
 
     def main_element(self) -> str:
-        """The innermost element that holds most of the changing text."""
+        """The innermost element that holds most of the changing text and isn't itself a part of an article."""
         fixed, sizes = self.template(), {}
-        for path, (_, size) in self.slots.items():
+        for path, (_, size, _) in self.slots.items():
             if path not in fixed:
                 parts = path.split("\t")
-                for n in range(len(parts)):
+                for n, label in enumerate(parts):
+                    if label.split(".")[0] in PART:
+                        break
                     inner = "\t".join(parts[: n + 1])
                     sizes[inner] = sizes.get(inner, 0) + size
         most = max(sizes.values(), default=0)
@@ -169,10 +191,13 @@ class Wrapper:
 
 
 def _slot_table(slots: list[Slot]) -> dict[str, list]:
+    """Slots by path; none for a page with an article element, which needs no template."""
     table: dict[str, list] = {}
-    for path, aside, text in slots:
+    if any(s.article and not s.aside for s in slots):
+        return table
+    for path, aside, _, text in slots:
         if not aside:
-            mine = table.setdefault("\t".join(path), [crc32(text.encode("utf-8", "replace")), 0])
+            mine = table.setdefault("\t".join(path), [0, 0, 1])
             mine[0] = crc32(text.encode("utf-8", "replace"), mine[0])
             mine[1] += len(text)
     return table
@@ -184,7 +209,8 @@ def infer_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for host, html in zip(batch.host, batch.html, strict=True):
             tags, slots = read_page(html)
-            found.setdefault(host, Wrapper()).add(fold(tags), _slot_table(slots))
+            table = _slot_table(slots)
+            found.setdefault(host, Wrapper()).add(fold(tags), table, int(bool(table)))
     yield _as_rows(found)
 
 
@@ -212,9 +238,10 @@ def _as_rows(found: dict[str, Wrapper]) -> pd.DataFrame:
 
 def main_text(html: str, main: str, template: frozenset[str]) -> str:
     """Blocks of the article, or of the host's main element where a page has no article."""
-    kept = [s for s in read_page(html)[1] if not s.aside and "\t".join(s.path) not in template]
-    article = [s for s in kept if any(re.match(r"(?:article|main)\b|\w+\.main\b", label) for label in s.path)]
+    slots = [s for s in read_page(html)[1] if not s.aside]
+    article = [s for s in slots if s.article]
     if not article:
+        kept = [s for s in slots if "\t".join(s.path) not in template]
         article = [s for s in kept if f"{'\t'.join(s.path)}\t".startswith(f"{main}\t")] or kept
     return "\n".join(s.text for s in article)
 

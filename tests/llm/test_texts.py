@@ -130,6 +130,32 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "A & b\nOne two three\nFour", 2: ""}
 
 
+def extracted(spark, pages):
+    rows = [(k, f"http://a.example/{k}", page) for k, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).sort("page_id").collect()]
+
+
+def test_articles_stay_whole_on_hosts_of_any_size(spark):
+    page = "<p>Visit {0}</p><article id='post-{0}'><h2>Summary</h2><p>Text {0}</p>{1}</article>"
+    pages = [page.format(k, "<blockquote>Only here</blockquote>" if k == 7 else "") for k in range(30)]
+    whole = [f"Summary\nText {k}" + "\nOnly here" * (k == 7) for k in range(30)]
+    assert extracted(spark, pages) == whole
+    assert extracted(spark, pages[:8]) == whole[:8]
+
+
+def test_fixed_notice_goes_on_hosts_of_any_size(spark):
+    page = "<div id='text-{0}'><h2>Summary</h2><p>Page {0} has words of its own, more than the notice has.</p>{1}<div>Fixed notice</div></div>"
+    pages = [page.format(k, "<blockquote>Only here</blockquote>" if k == 1 else "") for k in range(30)]
+    whole = [f"Summary\nPage {k} has words of its own, more than the notice has." + "\nOnly here" * (k == 1) for k in range(30)]
+    assert extracted(spark, pages) == whole
+    assert extracted(spark, pages[:2]) == whole[:2]
+
+
+def test_copied_article_is_no_template(spark):
+    page = "<div><span>{}</span><p>A long article that every page of the host repeats word for word.</p></div>"
+    assert all("A long article" in text for text in extracted(spark, [page.format(k) for k in range(25)]))
+
+
 def test_longest_url_rule_decides(spark):
     rules = [UrlRule("allow", "org"), UrlRule("block", "example.org", "/en/1")]
     urls = ["http://a.EXAMPLE.org/en/12?q", "https://example.org/en/2", "http://notexample.org/en/1", "http://org", None, "x"]
