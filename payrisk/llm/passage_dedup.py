@@ -1,7 +1,9 @@
 """Remove passages that repeat across documents: MinHash banding, exact Jaccard, components.
 
-Passages are paragraphs, and runs of sentences that the same other documents have too, so that a passage
-pasted into a longer paragraph is found as well. Passages that collide in a MinHash band are compared
+Passages are paragraphs and runs of sentences that other documents have too, so that a passage pasted into
+a longer paragraph is found as well. A run goes on while its neighbouring sentences follow each other
+elsewhere too, whichever documents have the single sentences, and also across one changed, added or missing
+sentence. It is tried as a whole and cut where its owners change. Passages that collide in a MinHash band are compared
 exactly. In each component of similar passages, those of the smallest ``doc_id`` stay and the others are
 cut out of their texts. Passages below the least number of words stay, as they are common phrases.
 
@@ -32,9 +34,21 @@ TELLING_WORDS = 5
 #: Lower bits of a shared sentence's entry tell which documents have it, the others are its number.
 OWNER_BITS = 40
 
+#: Neighbours among a document's shared sentences with at most one other sentence between them.
+_NEIGHBOURS = """flatten(transform(found, (x, i) -> transform(
+    filter(slice(found, i + 2, 2), y -> y.number - x.number BETWEEN 1 AND 2),
+    y -> named_struct('number', 2 * x.number + y.number - x.number - 1, 'hash', xxhash64(x.hash, y.hash)))))"""
+
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
+def _runs(mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and stop of each run of one mark; negative marks don't count."""
+    new = np.flatnonzero(np.r_[True, mark[1:] != mark[:-1]][: len(mark)])
+    stop = np.r_[new[1:], len(mark)][: len(new)]
+    return new[mark[new] >= 0], stop[mark[new] >= 0]
+
+
 class Sentences:
     """Sentences of a slice: byte range, words, row, and whether one begins a line."""
 
@@ -52,8 +66,27 @@ class Sentences:
         self.words, self.row, self.new_line = stop - at, row[at], new_line[at]
         self.first = np.searchsorted(self.row, np.arange(len(column) + 1))
 
-    def passages(self, shared: list[np.ndarray | None], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row and byte range of each passage; ``shared`` lists each row's sentences found elsewhere too."""
+    def _links(self, links: list[np.ndarray | None]) -> np.ndarray:
+        """For each sentence, which documents have it in one run with the sentence before; -1 for none."""
+        found = np.full(len(self.row), -1)
+        for first, stop, entries in zip(self.first[:-1], self.first[1:], links, strict=True):
+            if entries is not None:
+                entries = np.sort(entries)
+                at, owners = entries >> OWNER_BITS, entries & ((1 << OWNER_BITS) - 1)
+                number, far = first + (at >> 1) + 1, at & 1
+                inside = number + far < stop
+                for kind, step in ((1, 1), (1, 0), (0, 0)):
+                    chosen = inside & (far == kind)
+                    found[number[chosen] + step] = owners[chosen]
+        return found
+
+    def passages(
+        self, shared: list[np.ndarray | None], links: list[np.ndarray | None], least: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row and byte range of each passage.
+
+        ``shared`` lists each row's sentences found elsewhere too, and ``links`` those that follow each other there.
+        """
         count = len(self.row)
         owners = np.full(count, -1)
         for first, entries in zip(self.first, shared, strict=False):
@@ -67,7 +100,11 @@ class Sentences:
         run_start, run_stop = run_start[owners[run_start] >= 0], run_stop[owners[run_start] >= 0]
         line_start = np.flatnonzero(self.new_line)
         line_stop = np.r_[line_start[1:], count][: len(line_start)]
-        pairs = np.unique(np.c_[np.r_[line_start, run_start], np.r_[line_stop, run_stop]], axis=0)
+        linked = self._links(links)
+        whole_start, whole_stop = _runs(np.minimum(linked, 0))
+        part_start, part_stop = _runs(linked)
+        starts = np.r_[line_start, run_start, whole_start - 1, part_start - 1]
+        pairs = np.unique(np.c_[starts, np.r_[line_stop, run_stop, whole_stop, part_stop]], axis=0)
         total = np.r_[0, np.cumsum(self.words)]
         start, stop = pairs[total[pairs[:, 1]] - total[pairs[:, 0]] >= least].T
         return self.row[start], self.start[start], self.end[stop - 1]
@@ -82,13 +119,22 @@ def _sentence_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "hashes"])
 
 
+def _elsewhere(rows: DataFrame) -> DataFrame:
+    """Rows whose hash other documents have too, with an entry of number and a mark of the first and last of them."""
+    seen = rows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
+    entry = F.shiftleft(F.col("number").cast("long"), OWNER_BITS) + F.shiftrightunsigned(F.xxhash64("a", "b"), 64 - OWNER_BITS)
+    return rows.join(seen, "hash").select("doc_id", "number", "hash", entry.alias("entry"))
+
+
 def shared_sentences(documents: DataFrame) -> DataFrame:
-    """Sentences of each document that other documents have too: number, and a mark of the first and last of them."""
+    """Sentences of each document that other documents have too, and which of them follow each other there."""
     hashes = documents.mapInArrow(_sentence_hashes, "doc_id long, hashes array<long>")
     rows = hashes.select("doc_id", F.posexplode("hashes").alias("number", "hash"))
-    seen = rows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    entry = F.shiftleft(F.col("number").cast("long"), OWNER_BITS) + F.shiftrightunsigned(F.xxhash64("a", "b"), 64 - OWNER_BITS)
-    return rows.join(seen, "hash").groupBy("doc_id").agg(F.collect_set(entry).alias("shared"))
+    found = F.array_sort(F.collect_set(F.struct("number", "hash", "entry"))).alias("found")
+    shared = saved(_elsewhere(rows).groupBy("doc_id").agg(found))
+    neighbours = shared.select("doc_id", F.explode(F.expr(_NEIGHBOURS)).alias("pair")).select("doc_id", "pair.*")
+    links = _elsewhere(neighbours).groupBy("doc_id").agg(F.collect_set("entry").alias("links"))
+    return shared.join(links, "doc_id", "left").select("doc_id", F.col("found.entry").alias("shared"), "links")
 
 
 def _numbers(column: pa.Array) -> list[np.ndarray | None]:
@@ -104,7 +150,7 @@ def _cut(least: int):
         for batch in batches:
             for part in slices(batch):
                 found = Sentences(part.column("text"))
-                row, start, end = found.passages(_numbers(part.column("shared")), least)
+                row, start, end = found.passages(_numbers(part.column("shared")), _numbers(part.column("links")), least)
                 ids = part.column("doc_id").to_numpy()[row] * NUMBERS + _numbered(row, part.num_rows)
                 texts = [found.raw[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "text"])
@@ -117,7 +163,7 @@ def _remove(least: int):
         for batch in batches:
             for part in slices(batch):
                 found = Sentences(part.column("text"))
-                row, start, end = found.passages(_numbers(part.column("shared")), least)
+                row, start, end = found.passages(_numbers(part.column("shared")), _numbers(part.column("links")), least)
                 first = np.searchsorted(row, np.arange(part.num_rows))
                 change = np.zeros(len(found.raw) + 1, np.int32)
                 removed = np.zeros(part.num_rows, np.int64)

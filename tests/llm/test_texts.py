@@ -78,6 +78,19 @@ def test_repeated_passage_goes_from_later_documents(spark):
     assert got == {1: texts[0][1], 2: "Something else.\n", 3: "", None: passage, 4: "Short. Text."}
 
 
+def kept_texts(spark, texts):
+    return {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+
+
+def test_repeated_run_is_found_whoever_has_its_sentences(spark):
+    sentence = lambda name: " ".join(f"{name}{i}" for i in range(18)) + "."
+    own = lambda k: " ".join(sentence(f"own{k}x{i}x") for i in range(3))
+    run = " ".join(map(sentence, "abc"))
+    changed = run.replace("b9 ", "other ")
+    texts = [(5, f"{own(1)} {sentence('b')} {own(2)}"), (10, f"{own(3)} {run} {own(4)}"), (20, f"{own(5)} {run} {own(6)}"), (30, f"{own(7)} {changed} {own(8)}")]
+    assert kept_texts(spark, texts) == {5: texts[0][1], 10: texts[1][1], 20: f"{own(5)}  {own(6)}", 30: f"{own(7)}  {own(8)}"}
+
+
 def test_quality_measures_and_base_rule(documents, rows):
     got = {r.doc_id: r for r in judge_quality(documents).collect()}
     for k, text, *_ in rows:
