@@ -27,7 +27,7 @@ from payrisk.llm.text import find_words, hash_spans, lower_ascii, slices, text_b
 #: Ten bands of two rows miss a pair at the threshold with a probability of 0.0003.
 PASSAGES = JoinSettings(bands=10, rows=2)
 MIN_WORDS = 25
-#: A passage's id is its document's id and its number in the text.
+#: A passage's id is its document's place in the order of ids and its number in the text.
 NUMBERS = 1 << 20
 #: Shorter sentences occur everywhere by chance and belong to the run they follow.
 TELLING_WORDS = 5
@@ -137,6 +137,15 @@ def shared_sentences(documents: DataFrame) -> DataFrame:
     return shared.join(links, "doc_id", "left").select("doc_id", F.col("found.entry").alias("shared"), "links")
 
 
+def places(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``place``: small numbers in the same order, however large the ids are."""
+    ids = documents.select("doc_id").distinct().sort("doc_id")
+    ids = saved(ids.select("doc_id", F.monotonically_increasing_id().alias("at")))
+    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    most = ids.agg(F.max(row)).first()[0] or 0
+    return ids.select("doc_id", (part * (most + 1) + row).alias("place"))
+
+
 def _numbers(column: pa.Array) -> list[np.ndarray | None]:
     return [None if x is None else np.array(x, np.int64) for x in column.to_pylist()]
 
@@ -151,7 +160,7 @@ def _cut(least: int):
             for part in slices(batch):
                 found = Sentences(part.column("text"))
                 row, start, end = found.passages(_numbers(part.column("shared")), _numbers(part.column("links")), least)
-                ids = part.column("doc_id").to_numpy()[row] * NUMBERS + _numbered(row, part.num_rows)
+                ids = part.column("place").to_numpy()[row] * NUMBERS + _numbered(row, part.num_rows)
                 texts = [found.raw[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "text"])
 
@@ -187,16 +196,19 @@ def _remove(least: int):
 def remove_repeated_passages(documents: DataFrame, least: int = MIN_WORDS, settings: JoinSettings = PASSAGES) -> DataFrame:
     """``doc_id``, ``n_passages``, ``n_removed`` and the ``text`` that is left of each document."""
     texts = documents.select("doc_id", "text")
-    shared = saved(shared_sentences(texts.filter("doc_id IS NOT NULL")))
-    marked = texts.join(shared, "doc_id", "left")
+    known = texts.filter("doc_id IS NOT NULL")
+    order = places(known)
+    marked = texts.join(saved(order.join(shared_sentences(known), "doc_id", "left")), "doc_id", "left")
     passages = marked.filter("doc_id IS NOT NULL").mapInArrow(_cut(least), "doc_id long, text string")
     similar = ngram_components(passages, settings)
     own, first = F.shiftright("doc_id", 20), F.shiftright("component_id", 20)
     repeated = (
         similar.filter(first < own)
-        .select(own.alias("doc_id"), (F.col("doc_id") - own * NUMBERS).alias("number"))
-        .groupBy("doc_id")
+        .select(own.alias("place"), (F.col("doc_id") - own * NUMBERS).alias("number"))
+        .groupBy("place")
         .agg(F.collect_set("number").alias("repeated"))
+        .join(order, "place")
+        .select("doc_id", "repeated")
     )
     return marked.join(saved(repeated), "doc_id", "left").mapInArrow(
         _remove(least), "doc_id long, n_passages long, n_removed long, text string"

@@ -91,6 +91,12 @@ def test_repeated_run_is_found_whoever_has_its_sentences(spark):
     assert kept_texts(spark, texts) == {5: texts[0][1], 10: texts[1][1], 20: f"{own(5)}  {own(6)}", 30: f"{own(7)}  {own(8)}"}
 
 
+def test_repeated_passage_goes_whatever_the_ids(spark):
+    passage = " ".join(f"word{i}" for i in range(40)) + "."
+    ids = [-(1 << 63), 3, 1 << 43, (1 << 44) + 3, (1 << 63) - 1]
+    assert kept_texts(spark, [(k, f"Own {k}.\n{passage}") for k in ids]) == {k: f"Own {k}.\n" + passage * (k == ids[0]) for k in ids}
+
+
 def test_quality_measures_and_base_rule(documents, rows):
     got = {r.doc_id: r for r in judge_quality(documents).collect()}
     for k, text, *_ in rows:
