@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from payrisk.llm.store import saved
 from payrisk.llm.text import WORD_PATTERN
 
-#: A pattern with a smaller share of all words counts as its own source alone, which bounds the graph.
-LEAST_PATTERN_SHARE = 0.001
 #: Groups of documents are cut in this many seeded bins, so only one bin has to be sorted.
 BINS = 4096
 
@@ -147,11 +145,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     schema = "_name string, _source int, source_size long, target double"
     sources = spark.createDataFrame([(r[0], i, r[1], targets[i]) for i, r in enumerate(found)], schema)
     rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name"))).withColumn("_seed", F.lit(seed))
-    rows = _with_patterns(rows)
-    own = F.array("_source")
-    shares = rows.groupBy("_pattern").agg(F.sum("size").alias("_all")).filter(F.col("_all") >= LEAST_PATTERN_SHARE * sum(sizes))
-    pattern = F.when(F.col("_all").isNull(), own).otherwise(F.col("_pattern")).cast("string")
-    rows = saved(rows.join(F.broadcast(shares), "_pattern", "left").withColumn("_pattern", pattern).drop("_all"))
+    rows = saved(_with_patterns(rows).withColumn("_pattern", F.col("_pattern").cast("string")))
     edges = rows.groupBy("_pattern", "_source").agg(F.sum("size"), F.sum("_fresh")).collect()
     patterns = {p: i for i, p in enumerate(sorted({e[0] for e in edges}))}
     room, fresh = np.zeros((len(patterns), len(found))), np.zeros(len(patterns))

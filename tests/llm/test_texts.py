@@ -122,6 +122,16 @@ def test_mix_meets_targets(documents, rows):
     assert source_targets([10, 100], [1, 1]) == [30, 80]
 
 
+def test_mix_takes_small_shared_texts_once(spark):
+    words = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    rows = [("a", words(f"a{k}", 10)) for k in range(1000)]
+    for b in range(6):
+        rows += [(f"b{b}", words(f"b{b}x{k}", 10)) for k in range(30)] + [(f"b{b}", words(f"both{b}", 5)), ("a", words(f"both{b}", 5))]
+    documents = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, source string, text string")
+    taken = {r.doc_id: r.taken for r in mix_sources(documents, weights=(1,)).collect()}
+    assert [taken[k] for k, (source, text) in enumerate(rows) if source == "a" and text.startswith("both")] == [0] * 6
+
+
 def test_benchmark_item_is_found_also_reworded(spark):
     draw = random.Random(9)
     texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 5000}" for _ in range(200)) for _ in range(80)]
