@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from payrisk.llm.quality_classifier import score_quality
 from payrisk.llm.quality_rules import judge_quality
 from payrisk.llm.source_mixing import mix_sources
 from payrisk.llm.substring_columns import remove_repeated_strings
+from payrisk.llm.token_alignment import TokenizerPair, align_tokens
 from payrisk.llm.url_filters import UrlRule, judge_urls
 from payrisk.sources.tables import read_table
 
@@ -86,3 +89,13 @@ def suffix_array_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece-based tokenizer line up in each text.
+
+    Their files lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = TokenizerPair.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, base_dir, "documents"), tokenizers)
