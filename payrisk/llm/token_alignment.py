@@ -339,8 +339,10 @@ def _look_up(index, pair, last: bool):
                 rows, at = index.value.find(keys, a_ids)
                 count[rows + 1], best[rows + 1] = index.value.counts[at], index.value.best[at]
             sums = [np.diff(np.cumsum(x)[links.rows]) for x in (best, count)]
+            stored = {} if last else {"a": part.column("a"), "b": part.column("b")}
             columns = {
                 "doc_id": part.column("doc_id"),
+                **stored,
                 "n_best": pa.array(part.column("n_best").to_numpy() + sums[0]),
                 "count_sum": pa.array(part.column("count_sum").to_numpy() + sums[1]),
             }
@@ -354,8 +356,6 @@ def _look_up(index, pair, last: bool):
                     "n_links": pa.array(np.diff(links.rows)),
                     "groups_sha256": pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts]),
                 }
-            else:
-                columns |= {"a": part.column("a"), "b": part.column("b")}
             yield pa.RecordBatch.from_pydict(columns)
 
     return look_up
