@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payrisk.llm.class_ngrams import score_texts
 from payrisk.llm.decontamination import find_items
 from payrisk.llm.html_wrappers import extract_text
+from payrisk.llm.language_codes import identify_languages, learn_languages
 from payrisk.llm.ngram_join import ngram_components
 from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality_classifier import score_quality
@@ -99,3 +100,11 @@ def tokenizer_alignment(spark: SparkSession, base_dir: str, tokenizer_dir: str |
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizers = TokenizerPair.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     return align_tokens(read_table(spark, base_dir, "documents"), tokenizers)
+
+
+def language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each text, learnt from three quarters of the documents with a known one."""
+    documents = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(documents, learn_languages(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
