@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.class_ngrams import score_texts
+from payrisk.llm.collocations import mine_phrases
 from payrisk.llm.decontamination import find_items
 from payrisk.llm.html_wrappers import extract_text
 from payrisk.llm.language_codes import identify_languages, learn_languages
@@ -108,3 +109,8 @@ def language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify_languages(documents, learn_languages(documents.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return mine_phrases(read_table(spark, base_dir, "documents"))

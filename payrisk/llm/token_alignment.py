@@ -32,6 +32,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.key_counts import KeyCounts
 from payrisk.llm.perfect_hash import PerfectHash, build_segment
 from payrisk.llm.store import saved
 from payrisk.llm.text import slices
@@ -45,8 +46,6 @@ SEGMENTS = 1024
 PART_PAIRS = 1 << 22
 #: Positions that one row of a count vector covers.
 STRIPE = 1 << 16
-#: Distinct pairs that a task holds before it passes their counts on.
-HELD_PAIRS = 1 << 21
 #: Bytes of text, or of stored tokens, handled at once.
 TEXT_SLICE, TOKEN_SLICE = 1 << 22, 1 << 20
 
@@ -169,15 +168,6 @@ def link_tokens(batch: pa.RecordBatch, kind: type, a_sizes: np.ndarray, b_sizes:
     )
 
 
-def _counted(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal pairs."""
-    pairs, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(pairs, kind="stable")
-    pairs, counts = pairs[order], counts[order]
-    first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
-    return pairs[first], np.add.reduceat(counts, first)
-
-
 def _reader(pair):
     """Cut batches of stored tokens into slices and link them."""
     loaded, kind = _load(pair.value), _id_type(pair.value)
@@ -195,24 +185,19 @@ def _reader(pair):
 def _count(pair):
     """Links that hold each pair of ids, summed in each task."""
 
-    def rows(found: list[tuple[np.ndarray, np.ndarray]], a_ids: int) -> pa.RecordBatch:
-        pairs, counts = _counted(found)
-        columns = [(pairs // a_ids % SEGMENTS).astype(np.int32), pairs, counts]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "pair", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, a_ids = _reader(pair)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held = KeyCounts()
+
+        def rows(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            for pairs, counts in found:
+                columns = [(pairs // a_ids % SEGMENTS).astype(np.int32), pairs, counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "pair", "n"])
+
         for _, _, keys in read(batches):
-            if len(keys):
-                held.append(np.unique(keys, return_counts=True))
-            if sum(len(pairs) for pairs, _ in held) > HELD_PAIRS:
-                held = [_counted(held)]
-                if len(held[0][0]) > HELD_PAIRS // 2:
-                    yield rows(held, a_ids)
-                    held = []
-        if held:
-            yield rows(held, a_ids)
+            held.add(keys)
+            yield from rows(held.overflow())
+        yield from rows(held.rest())
 
     return count
 
