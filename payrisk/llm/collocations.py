@@ -1,12 +1,13 @@
 """Phrases whose words stand together more often than their parts do.
 
-A text is cut into pieces at punctuation and line ends, and a phrase is a run of words within a piece. A
-phrase has a 64-bit key made from its language and words. Phrases of one more word are counted in each pass:
-a frequent one consists of a frequent phrase and a word, and its last words are frequent too, which spares
-most other runs. Within a task the most frequent phrases and words have ranks, and their pairs are counted in
-dense tiles addressed by rank; pairs of a tile with few, and of those without a rank, are sorted and counted
-as keys. The frequent pairs are ranked in turn for the next length. A filter of fixed size tells what is
-frequent; it may let a rare phrase through to the exact count, but never holds a frequent one back.
+A text is cut into pieces at punctuation and line ends, and a phrase is a run of words within a piece. Words
+are the first units. Two units that follow each other at a distance of one word make a pair, which is a
+phrase of one more word; the frequent pairs are the units of the next pass. Within a task the most frequent
+units have ranks, and their pairs are counted in dense tiles addressed by both ranks; where few pairs fall
+into a tile, or a unit has no rank, the pairs are sorted and counted as 64-bit keys. A filter of fixed size
+tells which units are frequent; it may let a rare one through to the exact count, but never holds a frequent
+one back. As each pair knows its two units, all parts of a phrase are found by joining the counts. Only the
+phrases that are returned are looked up in the texts once more, for their words.
 
 Every count is exact and covers all texts (two phrases would share a key in one of about 10^19 pairs). Odd
 rows: a null or empty text has no words; a null language counts as ``und``; very long texts are read in one
@@ -32,7 +33,7 @@ from payrisk.llm.store import saved
 from payrisk.llm.text import hash_spans, lower_ascii, mix, slices, text_bytes
 
 UNKNOWN = "und"
-#: Phrases and words that have a rank, ranks along one side of a tile, and pairs of a slice that make a tile dense.
+#: Units that have a rank, ranks along one side of a tile, and pairs of a slice that make a tile dense.
 RANKS, TILE, DENSE = 2048, 256, 1024
 #: The filter of frequent phrases has 2 to this power bits (16 MB).
 FILTER_BITS = 27
@@ -59,9 +60,9 @@ def _language_key(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
-def _join(left: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Key of a phrase and one more word."""
-    return mix(left * _STEP + word)
+def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Key of the phrase that two units make."""
+    return mix(left * _STEP + right)
 
 
 class Runs(NamedTuple):
@@ -102,32 +103,29 @@ def find_runs(part: pa.RecordBatch, longest: int) -> Runs:
     langs = part.column("lang").dictionary_encode()
     names = np.array([_language_key(name) for name in langs.dictionary.to_pylist()], np.uint64)
     keys = [names[langs.indices.to_numpy()[row]]] if len(row) else [np.empty(0, np.uint64)]
-    words = mix(keys[0] + hash_spans(raw, start, end))
-    keys.append(words)
-    for size in range(2, longest + 1):
-        keys.append(_join(keys[-1][: max(len(words) - size + 1, 0)], words[size - 1 :]))
+    keys.append(mix(keys[0] + hash_spans(raw, start, end)))
+    for _ in range(2, longest + 1):
+        keys.append(_join(keys[-1][:-1], keys[-1][1:]))
     return Runs(raw, start, end, row, reach, keys)
 
 
 class PairTiles:
-    """Counts of pairs of a phrase and a word, both ranked by frequency, in dense tiles where many fall."""
+    """Counts of pairs of units, ranked by frequency, in dense tiles where many fall."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray):
-        self.keys = left, right
+    def __init__(self, ranked: np.ndarray):
+        self.ranked, self.order = ranked, np.argsort(ranked)
         self.tiles: dict[int, np.ndarray] = {}
 
-    @staticmethod
-    def _rank(keys: np.ndarray, ranked: np.ndarray) -> np.ndarray:
-        order = np.argsort(ranked)
-        at = np.minimum(np.searchsorted(ranked, keys, sorter=order), len(ranked) - 1)
-        return np.where(ranked[order[at]] == keys, order[at], -1)
+    def _rank(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.ranked, keys, sorter=self.order), len(self.ranked) - 1)
+        return np.where(self.ranked[self.order[at]] == keys, self.order[at], -1)
 
     def add(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Count what falls into dense tiles; return which pairs are left over."""
         rest = np.ones(len(left), bool)
-        if not len(left) or not len(self.keys[0]) or not len(self.keys[1]):
+        if not len(self.ranked):
             return rest
-        i, j = (self._rank(keys, ranked) for keys, ranked in zip((left, right), self.keys, strict=True))
+        i, j = self._rank(left), self._rank(right)
         ranked = np.flatnonzero((i >= 0) & (j >= 0))
         i, j = i[ranked], j[ranked]
         side = RANKS // TILE
@@ -137,21 +135,20 @@ class PairTiles:
         for number, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if stop > start and (stop - start >= DENSE or number in self.tiles):
                 here = order[start:stop]
-                counts = np.bincount(cell[here], minlength=TILE * TILE)
-                self.tiles[number] = self.tiles.get(number, 0) + counts
+                self.tiles[number] = self.tiles.get(number, 0) + np.bincount(cell[here], minlength=TILE * TILE)
                 rest[ranked[here]] = False
         return rest
 
-    def counts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Keys of the joined phrases and their counts, tile by tile."""
+    def counts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Both units of each pair and its count, tile by tile."""
         for number, counts in self.tiles.items():
             cell = np.flatnonzero(counts)
             i, j = number // (RANKS // TILE) * TILE + cell // TILE, number % (RANKS // TILE) * TILE + cell % TILE
-            yield _join(self.keys[0][i], self.keys[1][j]), counts[cell]
+            yield self.ranked[i], self.ranked[j], counts[cell]
 
 
-class Frequent(NamedTuple):
-    """What tasks know of the frequent phrases of one length: the filter's bits, and the keys with a rank."""
+class Units(NamedTuple):
+    """What tasks know of the frequent phrases of one length: the bits of the filter, and the keys with a rank."""
 
     bits: np.ndarray
     ranked: np.ndarray
@@ -162,121 +159,126 @@ class Frequent(NamedTuple):
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _frequent(level: DataFrame) -> Frequent:
+def _filter(phrases: DataFrame) -> np.ndarray:
+    """A bit for each key, at its upper ``FILTER_BITS`` bits."""
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     one = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 AS INT))")
-    words = level.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    words = phrases.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits.view(np.uint64)
+
+
+def _units(level: DataFrame) -> Units:
     ranked = level.orderBy(F.desc("n"), "key").limit(RANKS).collect()
-    return Frequent(bits.view(np.uint64), np.array([row.key for row in ranked], np.int64).view(np.uint64))
+    return Units(_filter(level), np.array([row.key for row in ranked], np.int64).view(np.uint64))
 
 
-def _rows(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for keys, counts in found:
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+def _rows(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    for _, counts, left, right in found:
+        columns = [pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["left", "right", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word, and of the phrase without words, which begins at each word of its language."""
+    """Occurrences of each word beside its language, and of all words of a language beside 0."""
     held = KeyCounts()
     for batch in batches:
         for part in slices(batch):
-            runs = find_runs(part, 1)
-            held.add(runs.keys[0])
-            held.add(runs.keys[1])
+            lang, word = find_runs(part, 1).keys
+            held.add(lang, np.zeros_like(lang), lang)
+            held.add(word, lang, word)
             yield from _rows(held.overflow())
     yield from _rows(held.rest())
 
 
-def _count_longer(size: int, shorter, words):
-    """Occurrences of phrases of ``size`` words that begin and end with a frequent one of a word less."""
+def _count_pairs(size: int, units):
+    """Occurrences of the pairs of frequent units that make phrases of ``size`` words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, tiles = KeyCounts(), PairTiles(shorter.value.ranked, words.value.ranked)
+        held, tiles = KeyCounts(), PairTiles(units.value.ranked)
         for batch in batches:
             for part in slices(batch):
                 runs = find_runs(part, size)
-                at = runs.at(size)
-                known = shorter.value.has(runs.keys[size - 1])
+                at, unit = runs.at(size), runs.keys[size - 1]
+                known = units.value.has(unit)
                 at = at[known[at] & known[at + 1]]
-                rest = at[tiles.add(runs.keys[size - 1][at], runs.keys[1][at + size - 1])]
-                held.add(runs.keys[size][rest])
+                at = at[tiles.add(unit[at], unit[at + 1])]
+                held.add(runs.keys[size][at], unit[at], unit[at + 1])
                 yield from _rows(held.overflow())
-        for found in tiles.counts():
-            held.add(*found)
+        for left, right, counts in tiles.counts():
+            held.add(_join(left, right), left, right, counts=counts)
         yield from _rows(held.rest())
 
     return count
 
 
-def _name(levels):
-    """Frequent phrases in words, each once in a task."""
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of the phrases that frequent pairs make."""
+    for batch in batches:
+        key = _join(*(batch.column(side).to_numpy().view(np.uint64) for side in ("left", "right")))
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+
+
+def _name(longest: int, wanted):
+    """The words of phrases that the filter lets through, each once in a task."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for batch in batches:
             for part in slices(batch):
-                runs = find_runs(part, len(levels) + 1)
-                langs, names, phrases = part.column("lang").to_pylist(), [], []
-                for size, level in enumerate(levels, 2):
+                runs = find_runs(part, longest)
+                langs, rows = part.column("lang").to_pylist(), []
+                for size in range(2, longest + 1):
                     at = runs.at(size)
-                    at = at[level.value.has(runs.keys[size][at])]
+                    at = at[wanted.value.has(runs.keys[size][at])]
                     keys, first = np.unique(runs.keys[size][at], return_index=True)
                     new = ~np.isin(keys, seen)
                     seen = np.concatenate([seen, keys[new]])
-                    for p in at[first[new]].tolist():
-                        names.append(langs[runs.row[p]])
-                        phrases.append(b" ".join(runs.raw[runs.start[p] : runs.end[p + size - 1]].tobytes().split()))
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(phrases, pa.binary()).cast("string")], ["lang", "text"])
+                    for key, p in zip(keys[new].view(np.int64).tolist(), at[first[new]].tolist(), strict=True):
+                        words = runs.raw[runs.start[p] : runs.end[p + size - 1]].tobytes().split()
+                        rows.append((key, langs[runs.row[p]], b" ".join(words).decode()))
+                columns = zip(*rows, strict=True) if rows else ([], [], [])
+                kinds = (pa.int64(), pa.string(), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "lang", "phrase"])
 
     return name
 
 
-def _lists(columns: list[np.ndarray], rows: int) -> pa.Array:
-    """One list for each row out of equally long columns."""
-    values = np.stack(columns, 1).ravel().view(np.int64) if columns else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * len(columns), pa.array(values))
-
-
-def _take_apart(longest: int):
-    """Keys of each phrase, of both sides of each cut, and of the shorter phrases within it."""
-
-    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                runs = find_runs(part, longest)
-                first = np.searchsorted(runs.row, np.arange(part.num_rows))
-                for size in range(2, longest + 1):
-                    rows = np.flatnonzero(runs.reach[first] == size)
-                    p, keys = first[rows], runs.keys
-                    columns = {
-                        "lang": part.column("lang").take(rows),
-                        "phrase": part.column("text").take(rows),
-                        "key": pa.array(keys[size][p].view(np.int64)),
-                        "lang_key": pa.array(keys[0][p].view(np.int64)),
-                        "lefts": _lists([keys[k][p] for k in range(1, size)], len(p)),
-                        "rights": _lists([keys[size - k][p + k] for k in range(1, size)], len(p)),
-                        "inner": _lists([keys[k][p + at] for k in range(2, size) for at in range(size - k + 1)], len(p)),
-                    }
-                    yield pa.RecordBatch.from_pydict(columns)
-
-    return take_apart
-
-
-_PHRASE_SCHEMA = "lang string, phrase string, key long, lang_key long, lefts array<long>, rights array<long>, inner array<long>"
+def _cuts(level: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """A level with the keys of both sides of every cut, first cut first, and with the key of its language."""
+    if shorter is None:
+        return level.select("*", F.array("left").alias("lefts"), F.array("right").alias("rights"))
+    first = shorter.select(F.col("key").alias("left"), F.col("lefts").alias("_lefts"))
+    last = shorter.select(F.col("key").alias("right"), F.col("rights").alias("_rights"))
+    lefts, rights = F.concat("_lefts", F.array("left")), F.concat(F.array("right"), "_rights")
+    return level.join(first, "left").join(last, "right").select(*level.columns, lefts.alias("lefts"), rights.alias("rights"))
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """The lowest score over all cuts of each phrase; of equal ones that of the first cut."""
+    """The lowest score over all cuts of each phrase, of equal ones that of the first cut, with its language's key."""
     cuts = phrases.select("key", "a", F.posexplode(F.arrays_zip("lefts", "rights")).alias("cut", "sides"))
-    left = counts.select(F.col("key").alias("left"), F.col("n").alias("l"))
-    right = counts.select(F.col("key").alias("right"), F.col("n").alias("r"))
-    both = cuts.select("key", "a", "cut", F.col("sides.lefts").alias("left"), F.col("sides.rights").alias("right"))
-    both = both.join(left, "left").join(right, "right")
+    left = counts.select(F.col("key").alias("first"), F.col("n").alias("l"), F.col("left").alias("lang_key"))
+    right = counts.select(F.col("key").alias("last"), F.col("n").alias("r"))
+    both = cuts.select("key", "a", "cut", F.col("sides.lefts").alias("first"), F.col("sides.rights").alias("last"))
     score = F.expr("(CAST(a AS DECIMAL(20)) * 2000000) DIV (CAST(l AS DECIMAL(20)) + r)")
-    lowest = both.groupBy("key").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("lowest"))
-    return phrases.join(lowest, "key")
+    lowest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("lowest")
+    lang = F.max(F.when(F.col("cut") == 0, F.col("lang_key"))).alias("lang_key")  # the first cut's left side is a word
+    scored = both.join(left, "first").join(right, "last").groupBy("key", "a").agg(lowest, lang)
+    return scored.select("key", "a", "lang_key", "lowest.score", "lowest.l", "lowest.r")
+
+
+def _best(texts: DataFrame, scored: DataFrame, words: DataFrame, settings: PhraseSettings) -> DataFrame:
+    """The best of each language in words. All that tie with the last one are looked up, as their words decide."""
+    by_score = Window.partitionBy("lang_key").orderBy(F.desc("score"), F.desc("a"))
+    best = saved(scored.withColumn("rank", F.rank().over(by_score)).filter(F.col("rank") <= settings.top).drop("rank"))
+    wanted = texts.sparkSession.sparkContext.broadcast(Units(_filter(best), np.empty(0, np.uint64)))
+    named = texts.mapInArrow(_name(settings.words, wanted), "key long, lang string, phrase string").distinct()
+    order = Window.partitionBy("lang_key").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = best.join(named, "key").withColumn("rank", F.row_number().over(order).cast("long"))
+    total = words.select(F.col("key").alias("lang_key"), "n")
+    chosen = ranked.filter(F.col("rank") <= settings.top).join(total, "lang_key")
+    return chosen.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSettings()) -> DataFrame:
@@ -290,26 +292,27 @@ def mine_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSettings
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
 
-    def summed(found: DataFrame) -> DataFrame:
-        return saved(found.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= settings.least))
+    def frequent(found: DataFrame) -> DataFrame:
+        return found.groupBy("left", "right").agg(F.sum("n").alias("n")).filter(F.col("n") >= settings.least)
 
-    counts = [summed(texts.mapInArrow(_count_words, "key long, n long"))]
-    known = [context.broadcast(_frequent(counts[0]))]
+    pair = "left long, right long, n long"
+    words = saved(frequent(texts.mapInArrow(_count_words, pair)).select(F.col("right").alias("key"), "left", "right", "n"))
+    levels = [words]
     for size in range(2, settings.words + 1):
-        counts.append(summed(texts.mapInArrow(_count_longer(size, known[-1], known[0]), "key long, n long")))
-        known.append(context.broadcast(_frequent(counts[-1])))
-    total = counts[0]
-    for level in counts[1:]:
-        total = total.unionAll(level)
-
-    named = texts.mapInArrow(_name(known[1:]), "lang string, text string").distinct()
-    apart = named.mapInArrow(_take_apart(settings.words), _PHRASE_SCHEMA)
-    phrases = saved(apart.join(total.withColumnRenamed("n", "a"), "key"))
-    within = phrases.select(F.explode("inner").alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))
-    part = F.expr(f"100 * CAST(longer AS DECIMAL(20)) >= {settings.part_percent} * CAST(a AS DECIMAL(20))")
-    alone = phrases.join(within, "key", "left").filter(~F.coalesce(part, F.lit(False))).drop("longer", "inner")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = _scored(alone, total).select("*", "lowest.*").withColumn("rank", F.row_number().over(order))
-    words = counts[0].withColumnRenamed("key", "lang_key")
-    best = ranked.filter(F.col("rank") <= settings.top).join(words, "lang_key")
-    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+        units = context.broadcast(_units(levels[-1]))
+        pairs = frequent(texts.mapInArrow(_count_pairs(size, units), pair))
+        levels.append(saved(pairs.mapInArrow(_add_keys, f"key long, {pair}")))
+        units.unpersist()
+
+    counts, phrases, shorter = words, None, None
+    part = F.expr(f"100 * CAST(longer AS DECIMAL(20)) >= {settings.part_percent} * CAST(n AS DECIMAL(20))")
+    for size, level in enumerate(levels[1:], 2):
+        counts = counts.unionAll(level)
+        shorter = _cuts(level, shorter)
+        alone = shorter
+        if size < settings.words:  # no longer phrase is more frequent than those of one more word
+            longer = levels[size].select(F.explode(F.array("left", "right")).alias("key"), F.col("n").alias("longer"))
+            alone = alone.join(longer.groupBy("key").agg(F.max("longer").alias("longer")), "key", "left")
+            alone = alone.filter(~F.coalesce(part, F.lit(False))).drop("longer")
+        phrases = alone if phrases is None else phrases.unionAll(alone)
+    return _best(texts, _scored(phrases.withColumnRenamed("n", "a"), counts), words, settings)

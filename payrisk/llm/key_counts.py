@@ -11,35 +11,39 @@ HELD_KEYS = 1 << 21
 
 
 class KeyCounts:
-    """Keys in ascending order with their counts."""
+    """Keys in ascending order with their counts, and with other columns that depend on the key."""
 
     def __init__(self, limit: int = HELD_KEYS):
         self.limit, self.held, self.size = limit, [], 0
 
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
+    def add(self, keys: np.ndarray, *columns: np.ndarray, counts: np.ndarray | None = None) -> None:
         """Add keys that may repeat, or distinct ones with their counts."""
-        if len(keys):
-            self.held.append(np.unique(keys, return_counts=True) if counts is None else (keys, counts))
-            self.size += len(self.held[-1][0])
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sum the counts of equal keys."""
-        keys, counts = (np.concatenate(x) for x in zip(*self.held, strict=True))
+        if not len(keys):
+            return
+        if counts is None:
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            columns = tuple(column[first] for column in columns)
+        self.held.append((keys, counts, *columns))
+        self.size += len(keys)
+
+    def merged(self) -> tuple[np.ndarray, ...]:
+        """Keys, the sums of their counts, and the other columns."""
+        keys, counts, *columns = (np.concatenate(x) for x in zip(*self.held, strict=True))
         order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
+        keys = keys[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        return keys[first], np.add.reduceat(counts, first)
+        return keys[first], np.add.reduceat(counts[order], first), *(column[order[first]] for column in columns)
 
-    def overflow(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All keys and counts, once too many distinct keys are held."""
+    def overflow(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """All that is held, once too many distinct keys are."""
         if self.size > self.limit:
-            keys, counts = self.merged()
-            self.held, self.size = [(keys, counts)], len(keys)
-            if len(keys) > self.limit // 2:
+            self.held = [self.merged()]
+            self.size = len(self.held[0][0])
+            if self.size > self.limit // 2:
                 yield from self.rest()
 
-    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All keys and counts held, if any."""
+    def rest(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """All that is held, if anything."""
         if self.held:
             yield self.merged()
         self.held, self.size = [], 0

@@ -64,12 +64,11 @@ def test_dense_tiles_count_like_keys():
     import numpy as np
 
     draw = np.random.default_rng(3)
-    keys = draw.integers(1, 1 << 63, 500, dtype=np.uint64)
-    left, right = (keys[np.minimum(draw.geometric(0.02, 40_000), 499)] for _ in range(2))
-    tiles = collocations.PairTiles(keys[:300], keys[:400])
+    units = draw.integers(1, 1 << 63, 500, dtype=np.uint64)
+    left, right = (units[np.minimum(draw.geometric(0.02, 40_000), 499)] for _ in range(2))
+    tiles = collocations.PairTiles(units[:300])
     rest = tiles.add(left, right)
-    joined = collocations._join(left, right)
-    found = Counter(joined[rest].tolist())
-    for pairs, counts in tiles.counts():
-        found.update(dict(zip(pairs.tolist(), counts.tolist(), strict=True)))
-    assert not rest.all() and found == Counter(joined.tolist())
+    found = Counter(zip(left[rest].tolist(), right[rest].tolist(), strict=True))
+    for one, two, counts in tiles.counts():
+        found.update(dict(zip(zip(one.tolist(), two.tolist(), strict=True), counts.tolist(), strict=True)))
+    assert not rest.all() and found == Counter(zip(left.tolist(), right.tolist(), strict=True))
