@@ -34,14 +34,15 @@ def score_units(c: str = "risk_score") -> Column:
     return F.round(F.col(c) * F.lit(float(SCORE_UNITS))).cast("bigint")
 
 
-def has_exact_money(c: str = "amount_gbp") -> Column:
+def has_exact_money(c: Column | str = "amount_gbp") -> Column:
     """True for amounts that `exact_money` can hold (Spark orders NaN above every number)."""
-    return F.abs(F.col(c)) < F.lit(EXACT_BELOW)
+    return F.abs(c) < F.lit(EXACT_BELOW)
 
 
-def exact_money(c: str = "amount_gbp") -> Column:
+def exact_money(c: Column | str = "amount_gbp") -> Column:
     """The amount as an exact decimal; NULL for huge amounts and NaN (callers track those separately)."""
-    return F.when(has_exact_money(c), F.col(c).cast(MONEY_DECIMAL))
+    amount = F.col(c) if isinstance(c, str) else c
+    return F.when(has_exact_money(amount), amount.cast(MONEY_DECIMAL))
 
 
 def kpi_aggregates() -> list[Column]:

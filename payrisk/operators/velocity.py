@@ -17,11 +17,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.time import interval_micros
-from payrisk.operators.kpis import exact_money, has_exact_money
+from payrisk.operators.running import present_amount
 
 # Slice width in multiples of the interval: each slice copies in the last
 # interval of the one before, so 1/SLICE_INTERVALS of rows are read twice, and
@@ -39,7 +39,7 @@ def account_velocity(
     """Per row: count and amount of its account's rows in [t - interval, t], itself and ties included.
 
     `slice_micros` sets the time-slice width (at least the interval; default
-    six intervals). Amounts are summed exactly; huge ones (see `exact_money`) as doubles.
+    six intervals). Amounts are summed exactly (see `present_amount`).
     Columns named in `keep` are returned too.
     """
     iv = interval_micros(interval)
@@ -54,39 +54,17 @@ def account_velocity(
     slices = F.when(near_end, F.array(F.col("_slice"), F.col("_slice") + 1)).otherwise(F.array(F.col("_slice")))
     placed = base.select("*", F.posexplode(slices).alias("_copy", "_in_slice")).drop("_slice")
     placed = placed.withColumnRenamed("_in_slice", "_slice").withColumn("_own", F.col("_copy") == 0)
-    placed = placed.withColumn("_inexact", ~has_exact_money("amount_gbp")).withColumn("_exact", exact_money("amount_gbp"))
     added = F.struct(F.col("_t").alias("at"), F.lit(1).alias("sign"))
     removed = F.struct((F.col("_t") + F.lit(iv + 1)).alias("at"), F.lit(-1).alias("sign"))
     entries = placed.select("*", F.explode(F.array(added, removed)).alias("_entry")).select("*", "_entry.at", "_entry.sign")
 
     running = Window.partitionBy(account, "_slice").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    amount, sign = F.col("amount_gbp"), F.col("sign")
-    infinity = F.lit(float("inf"))
-
-    def present(condition: Column) -> Column:
-        return F.sum(F.when(condition, sign).otherwise(0)).over(running)
-
-    huge = F.col("_inexact") & (F.abs(amount) < infinity)
     counted = entries.withColumns(
         {
-            "velocity_count": F.sum(sign).over(running),
-            "_amounts": present(amount.isNotNull()),
-            "_sum": F.sum(F.col("_exact") * sign).over(running).cast("double"),
-            "_huge": present(huge),
-            "_huge_sum": F.sum(F.when(huge, amount * sign)).over(running),
-            "_nan": present(F.isnan(amount)),
-            "_above": present(amount == infinity),
-            "_below": present(amount == -infinity),
+            "velocity_count": F.sum("sign").over(running),
+            "velocity_amount_gbp": present_amount(F.col("amount_gbp"), F.col("sign"), running),
         }
     )
-    finite = F.coalesce("_sum", F.lit(0.0)) + F.when(F.col("_huge") > 0, F.col("_huge_sum")).otherwise(0.0)
-    total = (
-        F.when(F.col("_amounts") == 0, None)
-        .when((F.col("_nan") > 0) | ((F.col("_above") > 0) & (F.col("_below") > 0)), float("nan"))
-        .when(F.col("_above") > 0, infinity)
-        .when(F.col("_below") > 0, -infinity)
-        .otherwise(finite)
-    )
     return counted.filter("_own AND sign > 0").select(
-        "transaction_id", account, "event_timestamp", "velocity_count", total.alias("velocity_amount_gbp"), *keep
+        "transaction_id", account, "event_timestamp", "velocity_count", "velocity_amount_gbp", *keep
     )

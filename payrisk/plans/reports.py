@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.functions import rules as rules_fn
-from payrisk.operators import accounts, graph, kpis, velocity
+from payrisk.operators import accounts, graph, kpis, patterns, velocity
 from payrisk.operators.dedup import deduplicate
 from payrisk.operators.quality import valid_rows
 from payrisk.plans import common
@@ -93,6 +93,24 @@ def account_velocity(spark: SparkSession, base_dir: str, interval: str = "1 hour
     return velocity.account_velocity(rows, interval)
 
 
+def mule_passthrough(
+    spark: SparkSession, base_dir: str, threshold_gbp: float = 5000.0, interval: str = "24 hours",
+    salt: str = common.DEFAULT_SALT,
+) -> DataFrame:
+    """High-value payments whose receiver sends money on within the interval."""
+    silver = common.silver(spark, base_dir, salt, keep_raw_flags=True)
+    return patterns.mule_passthrough(silver, threshold_gbp, interval)
+
+
+def linked_payments(
+    spark: SparkSession, base_dir: str, threshold_gbp: float = 5000.0, gap: str = "24 hours",
+    salt: str = common.DEFAULT_SALT,
+) -> DataFrame:
+    """Payments between the same two parties, each below the threshold, that reach it together."""
+    silver = common.silver(spark, base_dir, salt, keep_raw_flags=True)
+    return patterns.linked_payments(silver, threshold_gbp, gap)
+
+
 DAILY_KPI_ROLLUP_SQL = f"""
 WITH {common.SILVER_CTE_SQL},
 dated AS (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(event_timestamp) / 86400) AS INTEGER) AS report_date
@@ -157,6 +175,37 @@ WINDOW w AS (PARTITION BY account_id ORDER BY event_timestamp
              RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
 """
 
+MULE_PASSTHROUGH_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+finite AS (SELECT * FROM silver WHERE amount_gbp::VARCHAR NOT IN ('nan', 'inf', '-inf'))
+SELECT i.transaction_id, sha256(i.counterparty_iban || 'test-salt') AS receiver_iban_hash, i.event_timestamp, i.amount_gbp,
+       count(*)::BIGINT AS onward_count, sum(o.amount_gbp::DECIMAL(38, 12))::DOUBLE AS onward_amount_gbp,
+       sum(o.amount_gbp::DECIMAL(38, 12))::DOUBLE / i.amount_gbp AS onward_share, min(o.event_timestamp) AS first_onward_at
+FROM finite i JOIN finite o ON o.iban = i.counterparty_iban
+  AND o.event_timestamp > i.event_timestamp AND o.event_timestamp <= i.event_timestamp + INTERVAL 24 HOUR
+WHERE i.amount_gbp >= 5000 AND i.counterparty_iban <> '' AND o.amount_gbp > 0
+GROUP BY ALL
+"""
+
+LINKED_PAYMENTS_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+small AS (
+  SELECT *, lag(event_timestamp) OVER w AS before FROM silver
+  WHERE amount_gbp > 0 AND amount_gbp < 5000 AND counterparty_iban <> ''
+  WINDOW w AS (PARTITION BY account_id, counterparty_iban ORDER BY event_timestamp)
+),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE event_timestamp > before + INTERVAL 24 HOUR)
+    OVER (PARTITION BY account_id, counterparty_iban ORDER BY event_timestamp) AS run
+  FROM small
+)
+SELECT sha256(account_id || 'test-salt') AS account_id_hash, sha256(counterparty_iban || 'test-salt') AS counterparty_iban_hash,
+       min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at, count(*)::BIGINT AS payment_count,
+       sum(round(amount_gbp::DECIMAL(38, 12), 2))::DOUBLE AS total_amount_gbp
+FROM runs GROUP BY account_id, counterparty_iban, run
+HAVING count(*) > 1 AND sum(round(amount_gbp::DECIMAL(38, 12), 2)) >= 5000
+"""
+
 _DASHBOARD_CTE_SQL = f"""src AS (SELECT * FROM transactions WHERE {common.VALID_FILTER_SQL}),
 scored AS ({common.SCORED_SQL}),
 labelled AS (SELECT *, {common.LABEL_SQL} AS risk_label FROM scored),
