@@ -37,23 +37,28 @@ def mule_passthrough(
     """
     width = interval_micros(interval)
     amount, at = F.col("amount_gbp"), F.unix_micros("event_timestamp")
-    rows = silver.filter(_finite(amount))
-    incoming = rows.filter((amount >= F.lit(float(threshold_gbp))) & F.col("_payee_iban_ok")).select(
-        F.col("counterparty_iban_hash").alias("receiver_iban_hash"), at.alias("at"), F.floor(at / width).alias("slice"),
-        F.lit(0).alias("sign"), F.lit(None).cast("double").alias("onward"), "transaction_id", "event_timestamp", "amount_gbp",
+    is_incoming = (amount >= F.lit(float(threshold_gbp))) & F.col("_payee_iban_ok")
+    is_sent = (amount > 0) & F.col("_payer_iban_ok")
+
+    def place(account: str, when: Column, incoming: bool) -> Column:
+        return F.struct(F.col(account).alias("receiver_iban_hash"), F.floor(when / width).alias("slice"), F.lit(incoming).alias("incoming"))
+
+    nowhere = F.array().cast("array<struct<receiver_iban_hash:string,slice:bigint,incoming:boolean>>")
+    received = F.when(is_incoming, F.array(place("counterparty_iban_hash", at, True))).otherwise(nowhere)
+    slices = F.array_distinct(F.array(place("iban_hash", at - width, False), place("iban_hash", at - 1, False)))
+    placed = silver.filter(_finite(amount) & (is_incoming | is_sent)).select(
+        "transaction_id", "event_timestamp", "amount_gbp", at.alias("time"),
+        F.inline(F.concat(received, F.when(is_sent, slices).otherwise(nowhere))),
     )
-    sent = rows.filter((amount > 0) & F.col("_payer_iban_ok")).select(
-        F.col("iban_hash").alias("receiver_iban_hash"), at.alias("sent"), amount.alias("onward")
-    )
-    sent = sent.join(incoming.select("receiver_iban_hash").distinct(), "receiver_iban_hash", "left_semi")
-    slices = F.array_distinct(F.array(F.floor((F.col("sent") - width) / width), F.floor((F.col("sent") - 1) / width)))
-    entries = F.array(
-        F.struct((F.col("sent") - width).alias("at"), F.lit(1).alias("sign")),
-        F.struct(F.col("sent").alias("at"), F.lit(-1).alias("sign")),
-    )
-    placed = sent.select("receiver_iban_hash", "onward", F.explode(slices).alias("slice"), entries.alias("entries"))
-    placed = placed.select("receiver_iban_hash", "slice", "onward", F.inline("entries"))
-    timeline = incoming.unionByName(placed, allowMissingColumns=True)
+
+    def entry(when: Column, sign: int) -> Column:
+        return F.struct(when.alias("at"), F.lit(sign).alias("sign"))
+
+    time = F.col("time")
+    entries = F.when(F.col("incoming"), F.array(entry(time, 0))).otherwise(F.array(entry(time - width, 1), entry(time, -1)))
+    # Each payment travels to its slices once and is entered there.
+    timeline = placed.repartition("receiver_iban_hash", "slice").select("*", F.inline(entries))
+    timeline = timeline.withColumn("onward", F.when(~F.col("incoming"), amount))
 
     account = Window.partitionBy("receiver_iban_hash", "slice")
     until_now = account.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)

@@ -177,14 +177,18 @@ WINDOW w AS (PARTITION BY account_id ORDER BY event_timestamp
 
 MULE_PASSTHROUGH_SQL = f"""
 WITH {common.SILVER_CTE_SQL},
-finite AS (SELECT * FROM silver WHERE amount_gbp::VARCHAR NOT IN ('nan', 'inf', '-inf'))
-SELECT i.transaction_id, sha256(i.counterparty_iban || 'test-salt') AS receiver_iban_hash, i.event_timestamp, i.amount_gbp,
-       count(*)::BIGINT AS onward_count, sum(o.amount_gbp::DECIMAL(38, 12))::DOUBLE AS onward_amount_gbp,
-       sum(o.amount_gbp::DECIMAL(38, 12))::DOUBLE / i.amount_gbp AS onward_share, min(o.event_timestamp) AS first_onward_at
-FROM finite i JOIN finite o ON o.iban = i.counterparty_iban
-  AND o.event_timestamp > i.event_timestamp AND o.event_timestamp <= i.event_timestamp + INTERVAL 24 HOUR
-WHERE i.amount_gbp >= 5000 AND i.counterparty_iban <> '' AND o.amount_gbp > 0
-GROUP BY ALL
+finite AS (SELECT * FROM silver WHERE amount_gbp::VARCHAR NOT IN ('nan', 'inf', '-inf')),
+passed AS (
+  SELECT i.transaction_id, count(*)::BIGINT AS onward_count, sum(o.amount_gbp::DECIMAL(38, 12))::DOUBLE AS onward_amount_gbp,
+         min(o.event_timestamp) AS first_onward_at
+  FROM finite i JOIN finite o ON o.iban = i.counterparty_iban
+    AND o.event_timestamp > i.event_timestamp AND o.event_timestamp <= i.event_timestamp + INTERVAL 24 HOUR
+  WHERE i.amount_gbp >= 5000 AND i.counterparty_iban <> '' AND o.amount_gbp > 0
+  GROUP BY 1
+)
+SELECT transaction_id, sha256(counterparty_iban || 'test-salt') AS receiver_iban_hash, event_timestamp, amount_gbp,
+       onward_count, onward_amount_gbp, onward_amount_gbp / amount_gbp AS onward_share, first_onward_at
+FROM passed JOIN finite USING (transaction_id)
 """
 
 LINKED_PAYMENTS_SQL = f"""
