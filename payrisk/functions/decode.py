@@ -10,16 +10,21 @@ from pyspark.sql import types as T
 
 from payrisk.schema import ENVELOPE_META, TRANSACTION_COLUMNS, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
-# Times are ISO-8601 or 'yyyy-MM-dd HH:mm:ss'; those without a zone are read as UTC.
-JSON_OPTIONS = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSSSSS][XXX]",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+JSON_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# ISO-8601 with a zone (seconds may be left out), and the plain form, which is read as UTC.
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
+PLAIN_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?$"
+
+# How a JSON number with a fraction or an exponent looks once it has been read as text.
+FRACTION = r"^-?\d+\.\d+(E-?\d+)?$"
 
 TEXT_FIELDS = [name for name, kind in TRANSACTION_FIELDS if isinstance(kind, T.StringType)]
 
+# Times stay as sent until it is clear whether they are text or numbers.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField(n, T.VariantType() if isinstance(t, T.TimestampType) else t) for n, t in TRANSACTION_FIELDS]
+)
 VALUE_TYPES = T.StructType([T.StructField(name, T.VariantType()) for name in TRANSACTION_COLUMNS])
 
 
@@ -41,19 +46,31 @@ def _only(objects: Column) -> Column:
     return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
+def _time(value: Column) -> Column:
+    """A time sent as text in one of the known forms, or as a number of epoch seconds."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    iso = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.concat(F.left(text, F.lit(16)), F.lit(":00"), F.substring(text, 17, 6)))
+    known = F.when(text.rlike(ISO_TIME), iso).when(text.rlike(PLAIN_TIME), F.concat(text, F.lit("Z")))
+    micros = F.round(F.try_variant_get(value, "$", "decimal(38,9)") * 1_000_000).cast("bigint")
+    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(kind == "STRING", known.try_cast("timestamp")).when(number, F.timestamp_micros(micros))
+
+
 def _may_be_misread(parsed: Column) -> Column:
     """Whether a value may be one that the fixed schema alone reads wrongly.
 
-    Those are a boolean, object or array under a text field, the text 'NaN' as an
-    amount, and fractions of epoch seconds.
+    Those are a boolean, object or array under a text field, a number with a fraction there, which loses its
+    closing zeros, and the text 'NaN' as an amount.
     """
-    structured = F.lit(False)
+    structured, fraction = F.lit(False), F.lit(False)
     for name in TEXT_FIELDS:
         value = parsed[name]
         structured = structured | value.startswith("{") | value.startswith("[") | value.isin("true", "false")
-    # All of these sort from "[" on, which spares most rows the test of each field.
+        fraction = fraction | value.rlike(FRACTION)
+    # Structured values sort from "[" on and numbers below ":", which spares most rows the test of each field.
     high = F.greatest(*[parsed[name] for name in TEXT_FIELDS]) >= "["
-    return parsed.isNotNull() & (parsed["amount_gbp"].isNull() | parsed["event_timestamp"].isNull() | (high & structured))
+    low = F.least(*[parsed[name] for name in TEXT_FIELDS]) < ":"
+    return parsed.isNotNull() & (parsed["amount_gbp"].isNull() | (high & structured) | (low & fraction))
 
 
 def _corrected(parsed: Column, text: Column) -> Column:
@@ -62,15 +79,14 @@ def _corrected(parsed: Column, text: Column) -> Column:
 
     def field(name: str) -> Column:
         value, plain = values[name], parsed[name]
+        kind = F.schema_of_variant(value)
         if name in TEXT_FIELDS:
-            return F.when(~F.schema_of_variant(value).rlike("^(BOOLEAN|OBJECT|ARRAY)"), plain)
+            number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+            as_sent = F.when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & (number != ""), number).otherwise(plain)
+            return F.when(~kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), as_sent)
         if name == "amount_gbp":
-            is_nan = (F.schema_of_variant(value) == "STRING") & (F.try_variant_get(value, "$", "string") == "NaN")
+            is_nan = (kind == "STRING") & (F.try_variant_get(value, "$", "string") == "NaN")
             return F.when(is_nan, F.lit(float("nan"))).otherwise(plain)
-        if name == "event_timestamp":
-            is_number = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT)")
-            micros = F.round(F.try_variant_get(value, "$", "decimal(38,9)") * 1_000_000).cast("bigint")
-            return F.when(is_number, F.timestamp_micros(micros)).otherwise(plain)
         return plain
 
     return F.struct(*[field(name).alias(name) for name in TRANSACTION_COLUMNS])
@@ -99,10 +115,11 @@ def decode_envelopes(df: DataFrame, keep: Sequence[str] = ENVELOPE_META) -> Data
     def fields(row: Column) -> Column:
         parsed = _only(row["objects"])
         right = F.when(_may_be_misread(parsed), _corrected(parsed, row["text"])).otherwise(parsed)
-        return F.struct(right.alias("_t"), *[F.col(k) for k in keep])
+        return F.struct(right.alias("_t"), _time(parsed["event_timestamp"]).alias("_time"), *[F.col(k) for k in keep])
 
     text = body_text()
-    parsed = F.struct(_objects(text, TRANSACTION_SCHEMA).alias("objects"), text.alias("text"))
-    return df.select(F.inline(F.transform(F.array(parsed), fields))).select(
-        *[F.col(f"_t.{c}").alias(c) for c in TRANSACTION_COLUMNS], *keep
-    )
+    parsed = F.struct(_objects(text, PARSED_SCHEMA).alias("objects"), text.alias("text"))
+
+    rows = df.select(F.inline(F.transform(F.array(parsed), fields)))
+    columns = [F.col("_time" if c == "event_timestamp" else f"_t.{c}").alias(c) for c in TRANSACTION_COLUMNS]
+    return rows.select(*columns, *keep)

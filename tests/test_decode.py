@@ -49,6 +49,14 @@ def micros(*args):
         ("2024-01-15T10:30:00.25+01:00", micros(2024, 1, 15, 9, 30) + 250_000),
         ("2024-01-15T10:30:00.1234567Z", micros(2024, 1, 15, 10, 30) + 123_456),
         ("2024-01-15 10:30:00", micros(2024, 1, 15, 10, 30)),
+        ("2024-01-15T10:30:00+0100", micros(2024, 1, 15, 9, 30)),
+        ("2024-01-15T10:30:00-05", micros(2024, 1, 15, 15, 30)),
+        ("2024-01-15T10:30Z", micros(2024, 1, 15, 10, 30)),
+        ("2024-01-15T10:30+05:30", micros(2024, 1, 15, 5, 0)),
+        ("2024-01-1510:30:00", None),
+        ("2024-01-15 T10:30:00Z", None),
+        ("2024-01-15T10:30:00", None),
+        ("2024-02-30T10:30:00Z", None),
         (1705312800, 1705312800 * 10**6),
         (1705312800.5, 1705312800_500_000),
         ("1705312800.5", None),
@@ -73,6 +81,12 @@ def test_values_of_the_wrong_type_null_only_their_field(spark):
     assert (row["device_id"], row["account_id"]) == ("7", "true")
 
 
+def test_numbers_in_text_fields_stay_as_sent(spark):
+    sent = ["1.50", "-0.10", "1e2", "12345678901234567890.10", "7", '"1.50"', '"2.0 x"']
+    bodies = [WHOLE.replace('"D1"', value) for value in sent]
+    assert [r["device_id"] for r in decode(spark, bodies)] == [value.strip('"') for value in sent]
+
+
 def test_amounts(spark):
     values = ["NaN", "12.50", "Infinity", "1,234.00", True, 3]
     got = [r["amount_gbp"] for r in decode(spark, [json.dumps(PAYMENT | {"amount_gbp": v}) for v in values])]
