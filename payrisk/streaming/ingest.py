@@ -22,11 +22,11 @@ from payrisk.functions.decode import decode_envelopes
 from payrisk.functions.hashing import hash_pii
 from payrisk.functions.time import utc_date
 from payrisk.operators import quality
+from payrisk.sources.envelopes import landed_schema, read_envelope_files
 from payrisk.sources.tables import session_conf
 from payrisk.schema import (
     DECODED_COLUMNS,
     DEAD_LETTER_COLUMNS,
-    ENVELOPE_COLUMNS,
     ENVELOPE_SCHEMA,
     SILVER_COLUMNS,
     TRANSACTION_SCHEMA,
@@ -74,8 +74,11 @@ def _trigger(writer, trigger: str | dict):
 
 
 def bronze_rows(envelopes: DataFrame) -> DataFrame:
-    """Envelopes unchanged, plus the UTC date of arrival to partition by."""
-    return envelopes.select(*ENVELOPE_COLUMNS).withColumn("ingest_date", utc_date("enqueued_time"))
+    """Envelopes unchanged with all their columns, plus the UTC date of arrival to partition by.
+
+    A broker's own `ingest_date` is kept as `broker_ingest_date`.
+    """
+    return envelopes.withColumnRenamed("ingest_date", "broker_ingest_date").withColumn("ingest_date", utc_date("enqueued_time"))
 
 
 def silver_rows(envelopes: DataFrame, salt: str = DEFAULT_SALT, rules=rules_fn.DEFAULT_RULES) -> DataFrame:
@@ -212,6 +215,28 @@ def read_bronze(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(layout.bronze)
 
 
+def capture_new_columns(
+    spark: SparkSession, landing: str, layout: IngestLayout, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Append what has landed since the last run to bronze, with all columns that any delivery has; return bronze.
+
+    A running stream has a fixed schema, so each run takes the schema anew and goes on from the checkpoint of
+    the one before. Land a delivery before the run that is to capture it.
+    """
+    stream = read_envelope_files(
+        spark, landing, max_files_per_trigger=max_files_per_trigger, schema=landed_schema(spark, landing)
+    )
+    start_bronze(stream, layout).awaitTermination()
+    return read_bronze_all_columns(spark, layout)
+
+
+def read_bronze_all_columns(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Bronze with every column that the broker ever sent; rows from before a column was added have NULL there."""
+    bronze = spark.read.option("mergeSchema", "true").parquet(layout.bronze)
+    added = [f"`{c}`" for c in bronze.columns if c not in BRONZE_SCHEMA.names]
+    return bronze.select(*BRONZE_SCHEMA.names, *added)
+
+
 DECODED_SCHEMA = T.StructType(
     TRANSACTION_SCHEMA.fields
     + [
