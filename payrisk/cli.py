@@ -16,7 +16,7 @@ import inspect
 import json
 import sys
 
-PLAN_MODULES = ("intake", "scoring", "reports", "cases", "gold", "monitors", "streams")
+PLAN_MODULES = ("intake", "scoring", "reports", "cases", "gold", "monitors", "streams", "views", "privacy")
 
 
 def resolve(job: str):

@@ -32,7 +32,7 @@ def body_text(col: str = "body") -> Column:
     return F.col(col).cast("string")
 
 
-def _objects(text: Column, schema: T.StructType) -> Column:
+def _objects(text: Column, schema: T.StructType | T.MapType) -> Column:
     """The JSON objects that `text` consists of, as a list; text that isn't one JSON object never gives a list of one.
 
     The parser stops at the end of a value. As the elements of a list inside another
@@ -46,6 +46,11 @@ def _only(objects: Column) -> Column:
     return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
+def only_object(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """The JSON object that `text` consists of; NULL if it is anything else."""
+    return _only(_objects(text, schema))
+
+
 def _time(value: Column) -> Column:
     """A time sent as text in one of the known forms, or as a number of epoch seconds."""
     kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
@@ -75,7 +80,7 @@ def _may_be_misread(parsed: Column) -> Column:
 
 def _corrected(parsed: Column, text: Column) -> Column:
     """`parsed` with misread values read again from `text` by their JSON type."""
-    values = _only(_objects(text, VALUE_TYPES))
+    values = only_object(text, VALUE_TYPES)
 
     def field(name: str) -> Column:
         value, plain = values[name], parsed[name]
@@ -95,7 +100,7 @@ def _corrected(parsed: Column, text: Column) -> Column:
 def body_is_object(col: str = "body") -> Column:
     """True when the body is a well-formed JSON object (possibly empty)."""
     one_field = T.StructType(TRANSACTION_SCHEMA.fields[:1])
-    return _only(_objects(body_text(col), one_field)).isNotNull()
+    return only_object(body_text(col), one_field).isNotNull()
 
 
 def decode_envelopes(df: DataFrame, keep: Sequence[str] = ENVELOPE_META) -> DataFrame:

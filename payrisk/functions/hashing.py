@@ -29,3 +29,26 @@ def hash_pii(df: DataFrame, salt: str, columns: Iterable[str] = PII_FIELDS) -> D
         else:
             exprs.append(F.col(name))
     return df.select(*exprs)
+
+
+def rehash_dictionary(raw_values: DataFrame, old_salt: str, new_salt: str) -> DataFrame:
+    """`old_hash` and `new_hash` of every distinct value in any column of `raw_values`."""
+    values = raw_values.select(F.explode(F.array(*raw_values.columns)).alias("value")).filter("value IS NOT NULL").distinct()
+    return values.select(salted_sha256("value", old_salt).alias("old_hash"), salted_sha256("value", new_salt).alias("new_hash"))
+
+
+def rekey(df: DataFrame, dictionary: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replace hashes that the dictionary knows; `stale_hashes` counts those of a row that it doesn't.
+
+    Hashes stay equal or different as they were, whichever of the columns they are in. A value with a third of
+    all rows is split by adaptive skew handling, as only the other side's rows are needed whole.
+    """
+    stale = F.lit(0)
+    for column in columns:
+        known = dictionary.select(F.col("old_hash").alias(column), F.col("new_hash").alias("_new"))
+        df = df.join(known, column, "left")
+        stale = stale + F.col(f"_stale_{column}")
+        df = df.withColumns(
+            {f"_stale_{column}": (F.col(column).isNotNull() & F.col("_new").isNull()).cast("int"), column: F.coalesce("_new", column)}
+        ).drop("_new")
+    return df.withColumn("stale_hashes", stale).drop(*[f"_stale_{column}" for column in columns])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.time import MICROS_PER_SECOND, instant_lit, interval_micros, utc_date
 from payrisk.operators.upsert import keyed_upsert, require_unique_keys
-from payrisk.schema import LABEL_SAR, SAR_PENDING, SAR_QUEUE_COLUMNS
+from payrisk.schema import FLAG_COLUMNS, LABEL_SAR, SAR_PENDING, SAR_QUEUE_COLUMNS
 
 SAR_DEADLINE = "60 minutes"
 BACKLOG_THRESHOLD = 100
@@ -175,3 +175,23 @@ def trace_sar_accounts(queue: DataFrame, accounts_hashed: DataFrame) -> DataFram
     return queue.filter(F.col("iban_hash").isNotNull()).join(acc, "iban_hash").select(
         "transaction_id", "account_id", "holder_ref", "account_status", "iban_hash", "amount_gbp", "sar_status"
     )
+
+
+def sar_reports(cases: DataFrame, accounts: DataFrame, deadline: str = SAR_DEADLINE) -> DataFrame:
+    """One report to file for each paying account with pending cases: the cases in order of time, total, grounds, deadline.
+
+    `cases` are scored rows that still hold `account_id`. An account missing from `accounts` gets its report too.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("event_timestamp", "transaction_id")))
+    raised = F.array(*[F.when(F.max(flag) == 1.0, F.lit(flag)) for flag in FLAG_COLUMNS])
+    reports = cases.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("case_count"),
+        F.sum("amount_gbp").alias("total_amount_gbp"),
+        in_order["transaction_id"].alias("transaction_ids"),
+        F.array_sort(F.array_compact(raised)).alias("grounds"),
+        F.timestamp_micros(F.unix_micros(F.min("event_timestamp")) + F.lit(interval_micros(deadline))).alias("submit_by"),
+    )
+    holders = accounts.select("account_id", "holder_ref", "account_status").dropDuplicates(["account_id"])
+    return reports.join(holders, "account_id", "left").select(
+        "account_id", "holder_ref", "account_status", "case_count", "total_amount_gbp", "transaction_ids", "grounds", "submit_by"
+    )

@@ -10,7 +10,7 @@ from payrisk.functions.hashing import hash_pii
 from payrisk.operators import model, sar
 from payrisk.plans import common
 from payrisk.schema import LABEL_SAR, SAR_PENDING, SAR_QUEUE_COLUMNS
-from payrisk.sources.tables import read_table
+from payrisk.sources.tables import new_run_dir, read_table
 
 DEFAULT_AS_OF = "2024-01-30T12:30:00Z"
 
@@ -78,6 +78,24 @@ def trace_sar_accounts(spark: SparkSession, base_dir: str, salt: str = common.DE
     return sar.trace_sar_accounts(sar_queue_refresh(spark, base_dir, salt), accounts)
 
 
+def _pending_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SAR-eligible silver rows that no analyst has decided on, with their raw account ids."""
+    entries = common.silver_unhashed(spark, base_dir).filter(F.col("risk_label") == F.lit(LABEL_SAR))
+    status = sar.current_decisions(_decisions(spark, base_dir)).select("transaction_id", "sar_status")
+    pending = F.coalesce("sar_status", F.lit(SAR_PENDING)) == F.lit(SAR_PENDING)
+    return entries.join(status, "transaction_id", "left").filter(pending)
+
+
+def sar_reports(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reports to file on pending cases, one for each paying account.
+
+    They hold raw account ids, so they are written to a folder of their own and not beside the gold tables.
+    """
+    path = f"{output_dir or new_run_dir(spark, 'sar-reports')}/sar_reports"
+    sar.sar_reports(_pending_cases(spark, base_dir), read_table(spark, base_dir, "accounts")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _examples(spark: SparkSession, base_dir: str) -> DataFrame:
     current = sar.current_decisions(_decisions(spark, base_dir))
     return model.outcome_examples(common.silver_unhashed(spark, base_dir), current)
@@ -92,10 +110,7 @@ def rule_weight_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 def sar_outcome_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pending SAR cases with the learned probability that analysts submit them."""
     coefficients, _ = model.fit_outcome_model(_examples(spark, base_dir))
-    entries = common.silver_unhashed(spark, base_dir).filter(F.col("risk_label") == F.lit(LABEL_SAR))
-    status = sar.current_decisions(_decisions(spark, base_dir)).select("transaction_id", "sar_status")
-    pending = F.coalesce("sar_status", F.lit(SAR_PENDING)) == F.lit(SAR_PENDING)
-    cases = entries.join(status, "transaction_id", "left").filter(pending)
+    cases = _pending_cases(spark, base_dir)
     prob = model.submit_probability(coefficients) if coefficients else F.lit(None).cast("double")
     return cases.select("transaction_id", "risk_score", prob.alias("submit_probability"))
 
@@ -191,6 +206,25 @@ FROM queue q LEFT JOIN submitted s ON q.transaction_id = s.transaction_id
 WHERE s.submitted_at IS NULL OR epoch_us(s.submitted_at) - epoch_us(q.event_timestamp) > 3600000000
 """
 
+SAR_REPORTS_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+{common.SAR_QUEUE_CTE_SQL},
+pending AS (SELECT * FROM queue WHERE queue_status = 'PENDING_NCA_REVIEW'),
+grounds AS (
+  SELECT account_id, list(DISTINCT flag ORDER BY flag) AS grounds
+  FROM (UNPIVOT (SELECT account_id, risk_high_value, risk_international, risk_merchant_category, risk_geo_mismatch,
+                        risk_round_amount FROM pending)
+        ON COLUMNS(* EXCLUDE account_id) INTO NAME flag VALUE raised)
+  WHERE raised = 1 GROUP BY 1
+)
+SELECT p.account_id, any_value(a.holder_ref) AS holder_ref, any_value(a.account_status) AS account_status,
+       count(*)::BIGINT AS case_count, sum(p.amount_gbp) AS total_amount_gbp,
+       list(p.transaction_id ORDER BY p.event_timestamp, p.transaction_id) AS transaction_ids,
+       any_value(g.grounds) AS grounds, min(p.event_timestamp) + INTERVAL 60 MINUTE AS submit_by
+FROM pending p JOIN grounds g USING (account_id) LEFT JOIN accounts a USING (account_id)
+GROUP BY 1
+"""
+
 TRACE_SAR_ACCOUNTS_SQL = f"""
 WITH {common.SILVER_CTE_SQL},
 {common.SAR_QUEUE_CTE_SQL}

@@ -111,3 +111,4 @@ LABEL_LOW = "LOW"
 SAR_PENDING = "PENDING_NCA_REVIEW"
 FAILURE_REASON = "null_on_mandatory_field"
 REVIEW_PENDING = "PENDING"
+REVIEW_RECOVERED = "RECOVERED"

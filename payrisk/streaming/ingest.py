@@ -11,6 +11,7 @@ exactly-once across restarts.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,19 @@ from pyspark.sql.streaming import StreamingQuery
 from payrisk.functions import rules as rules_fn
 from payrisk.functions.decode import decode_envelopes
 from payrisk.functions.hashing import hash_pii
+from payrisk.functions.repair import repaired_body
 from payrisk.functions.time import utc_date
 from payrisk.operators import quality
 from payrisk.sources.envelopes import landed_schema, read_envelope_files
+from payrisk.sources.gold import path_exists
 from payrisk.sources.tables import session_conf
 from payrisk.schema import (
     DECODED_COLUMNS,
     DEAD_LETTER_COLUMNS,
+    ENVELOPE_META,
     ENVELOPE_SCHEMA,
+    REVIEW_PENDING,
+    REVIEW_RECOVERED,
     SILVER_COLUMNS,
     TRANSACTION_SCHEMA,
 )
@@ -60,6 +66,11 @@ class IngestLayout:
     def silver(self) -> str:
         return self.table("silver")
 
+    @property
+    def recovered(self) -> str:
+        """Silver rows from repaired dead letters; a streaming sink's own folder can't take rows of another job."""
+        return self.table("silver_recovered")
+
     @property
     def dead_letter(self) -> str:
         return self.table("dead_letter")
@@ -207,8 +218,17 @@ def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Silver as committed by the sink, partition values read as plain text."""
-    return read_silver_table(spark, layout.silver)
+    """Silver as committed by the sink and recovered from dead letters, partition values read as plain text."""
+    silver = read_silver_table(spark, layout.silver)
+    if path_exists(spark, layout.recovered):
+        silver = silver.unionByName(read_recovered(spark, layout).drop("recovery_run"))
+    return silver
+
+
+def read_recovered(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Silver rows from repaired dead letters, with the run that recovered each."""
+    schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField("recovery_run", T.StringType())])
+    return _with_empty_type(spark.read.schema(schema).parquet(layout.recovered))
 
 
 def read_bronze(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -258,4 +278,28 @@ def read_dead_letter(spark: SparkSession, layout: IngestLayout, classified: bool
         extra = [("captured_at", T.TimestampType())]
         name = "dead_letter_plain"
     schema = T.StructType(DECODED_SCHEMA.fields + [T.StructField(n, t) for n, t in extra])
-    return spark.read.schema(schema).parquet(layout.table(name))
+    rows = spark.read.schema(schema).parquet(layout.table(name))
+    if not classified or not path_exists(spark, layout.recovered):
+        return rows
+    done = read_recovered(spark, layout).select(*ENVELOPE_META, F.lit(True).alias("_done")).distinct()
+    status = F.when(F.col("_done"), F.lit(REVIEW_RECOVERED)).otherwise(F.col("review_status"))
+    return rows.join(done, ENVELOPE_META, "left").withColumn("review_status", status).select(*schema.names)
+
+
+def repair_dead_letters(
+    spark: SparkSession, layout: IngestLayout, salt: str = DEFAULT_SALT, rules=rules_fn.DEFAULT_RULES
+) -> DataFrame:
+    """Bring pending dead letters into silver that only had a quoted value or a miscased field name; return those rows.
+
+    Bodies come from bronze. The recovered rows are written in one append, and a dead letter counts as recovered
+    once its envelope is among them, so neither a second run nor one after a failure recovers anything twice.
+    """
+    pending = read_dead_letter(spark, layout).filter(F.col("review_status") == F.lit(REVIEW_PENDING))
+    rejected = decode_envelopes(read_bronze(spark, layout), keep=[*ENVELOPE_META, "body"]).filter(~quality.is_valid())
+    rejected = rejected.select(*ENVELOPE_META, "body").join(pending.select(*ENVELOPE_META).distinct(), ENVELOPE_META, "left_semi")
+    recovered = silver_rows(rejected.withColumn("body", repaired_body()), salt, rules)
+    run = uuid.uuid4().hex
+    with session_conf(spark):
+        rows = recovered.withColumn("recovery_run", F.lit(run))
+        rows.write.mode("append").partitionBy("recovery_run", "transaction_type").parquet(layout.recovered)
+    return read_recovered(spark, layout).filter(F.col("recovery_run") == F.lit(run)).drop("recovery_run")
