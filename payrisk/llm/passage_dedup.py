@@ -137,13 +137,13 @@ def shared_sentences(documents: DataFrame) -> DataFrame:
     return shared.join(links, "doc_id", "left").select("doc_id", F.col("found.entry").alias("shared"), "links")
 
 
-def places(documents: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with its ``place``: small numbers in the same order, however large the ids are."""
-    ids = documents.select("doc_id").distinct().sort("doc_id")
-    ids = saved(ids.select("doc_id", F.monotonically_increasing_id().alias("at")))
+def places(texts: DataFrame) -> DataFrame:
+    """Each ``row_key`` with its ``place``: small numbers in the order of ``doc_id``, however large those are."""
+    ids = texts.select("doc_id", "row_key").distinct().sort("doc_id", "row_key")
+    ids = saved(ids.select("row_key", F.monotonically_increasing_id().alias("at")))
     part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
     most = ids.agg(F.max(row)).first()[0] or 0
-    return ids.select("doc_id", (part * (most + 1) + row).alias("place"))
+    return ids.select("row_key", (part * (most + 1) + row).alias("place"))
 
 
 def _numbers(column: pa.Array) -> list[np.ndarray | None]:
@@ -187,18 +187,22 @@ def _remove(least: int):
                     part.num_rows, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(found.raw[keep].tobytes())
                 )
                 passages = np.bincount(row, minlength=part.num_rows)
-                columns = [part.column("doc_id"), pa.array(passages), pa.array(removed), texts.cast(pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_passages", "n_removed", "text"])
+                columns = [part.column("doc_id"), pa.array(passages), pa.array(removed), texts.cast(pa.string()), part.column("row_key")]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_passages", "n_removed", "text", "row_key"])
 
     return remove
 
 
 def remove_repeated_passages(documents: DataFrame, least: int = MIN_WORDS, settings: JoinSettings = PASSAGES) -> DataFrame:
-    """``doc_id``, ``n_passages``, ``n_removed`` and the ``text`` that is left of each document."""
-    texts = documents.select("doc_id", "text")
+    """``doc_id``, ``n_passages``, ``n_removed`` and the ``text`` that is left of each document.
+
+    Rows that share a ``doc_id`` are documents of their own; ``row_key`` tells them apart, the hash of both columns.
+    """
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     known = texts.filter("doc_id IS NOT NULL")
     order = places(known)
-    marked = texts.join(saved(order.join(shared_sentences(known), "doc_id", "left")), "doc_id", "left")
+    shared = shared_sentences(known.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    marked = texts.join(saved(order.join(shared, "row_key", "left")), "row_key", "left")
     passages = marked.filter("doc_id IS NOT NULL").mapInArrow(_cut(least), "doc_id long, text string")
     similar = ngram_components(passages, settings)
     own, first = F.shiftright("doc_id", 20), F.shiftright("component_id", 20)
@@ -208,8 +212,8 @@ def remove_repeated_passages(documents: DataFrame, least: int = MIN_WORDS, setti
         .groupBy("place")
         .agg(F.collect_set("number").alias("repeated"))
         .join(order, "place")
-        .select("doc_id", "repeated")
+        .select("row_key", "repeated")
     )
-    return marked.join(saved(repeated), "doc_id", "left").mapInArrow(
-        _remove(least), "doc_id long, n_passages long, n_removed long, text string"
+    return marked.join(saved(repeated), "row_key", "left").mapInArrow(
+        _remove(least), "doc_id long, n_passages long, n_removed long, text string, row_key long"
     )

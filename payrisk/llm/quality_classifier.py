@@ -85,11 +85,11 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             values = pa.array(list(text_statistics(part.column("text"))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), values], ["doc_id", "label", "x"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), values], ["doc_id", "x"])
 
 
-def isotonic(score: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool neighbours until rates rise with the score; returns block centres and their rates."""
+def _pool(score: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pool neighbours until rates rise with the score; returns the blocks' centres, positives and weights."""
     blocks: list[list[float]] = []
     for s, p, w in zip(score, positive, weight, strict=True):
         blocks.append([s * w, p, w])
@@ -97,7 +97,17 @@ def isotonic(score: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> tup
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]
     total, good, weights = np.array(blocks).T
-    return total / weights, (good + 0.5) / (weights + 1)
+    return total / weights, good, weights
+
+
+def isotonic(score: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and smoothed rates of blocks whose rates rise with the score.
+
+    Smoothing moves small blocks most, which can break the order, so the smoothed blocks are pooled once more.
+    """
+    centres, good, weights = _pool(score, positive, weight)
+    centres, good, weights = _pool(centres, good + 0.5, weights + 1)
+    return centres, good / weights
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelSettings = KernelSettings()) -> DataFrame:
@@ -107,10 +117,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelSetti
     rows to learn from.
     """
     known = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    rows = documents.select("doc_id", "text").join(known, "doc_id", "left")
-    schema = "doc_id long, label double, x array<double>"
-    rows = saved(rows.mapInArrow(_statistics, schema))
-    learn = rows.filter("label IS NOT NULL")
+    rows = saved(documents.select("doc_id", "text").mapInArrow(_statistics, "doc_id long, x array<double>"))
+    learn = saved(rows.join(known, "doc_id"))  # about twenty numbers for each labelled text
     vector = array_to_vector("x")
     if not learn.head(1):
         return rows.select("doc_id", F.lit(0.5).alias("score"))
@@ -135,14 +143,15 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelSetti
     normal = np.stack([r[1].toArray() for r in sorted(sums.collect(), key=lambda r: r[0])])
     coefficients = np.linalg.solve(normal[:, :-1] + settings.ridge * np.eye(len(normal)), normal[:, -1])
 
+    def raw_scores(batch: pa.RecordBatch) -> np.ndarray:
+        return features(batch.column("x")) @ coefficients + base
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = pa.array(features(batch.column("x")) @ coefficients + base)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), raw], ["doc_id", "label", "raw"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(raw_scores(batch))], ["label", "raw"])
 
-    scored = rows.mapInArrow(predict, "doc_id long, label double, raw double")
     bins = (
-        scored.filter("label IS NOT NULL")
+        learn.mapInArrow(predict, "label double, raw double")
         .groupBy(F.floor(F.least(F.greatest("raw", F.lit(-1.0)), F.lit(2.0)) * SCORE_BINS).alias("bin"))
         .agg(F.avg("raw").alias("score"), F.sum("label").alias("positive"), F.count(F.lit(1)).alias("weight"))
         .orderBy("bin")
@@ -151,8 +160,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: KernelSetti
     centres, rates = isotonic(bins.score.to_numpy(), bins.positive.to_numpy(), bins.weight.to_numpy(float))
 
     def calibrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in predict(batches):
-            score = np.interp(batch.column("raw").to_numpy(), centres, rates)
+        for batch in batches:
+            score = np.interp(raw_scores(batch), centres, rates)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     return rows.mapInArrow(calibrate, "doc_id long, score double")

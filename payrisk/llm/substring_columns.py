@@ -138,8 +138,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ends = np.r_[0, np.cumsum(size)]
                 taken = found.raw[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
                 data = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(taken)])
-                columns = [part.column("doc_id").to_numpy()[row], start - found.offsets[row], found.anchor[some].astype(np.int64), found.places(some) - start]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), data], ["doc_id", "start", "anchor", "lead", "bytes"])
+                columns = [part.column("doc_id").to_numpy()[row], part.column("key").to_numpy()[row], start - found.offsets[row], found.anchor[some].astype(np.int64), found.places(some) - start]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), data], ["doc_id", "key", "start", "anchor", "lead", "bytes"])
 
 
 def common_strings(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -219,21 +219,21 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, removed ``spans`` of bytes and the bytes ``kept`` of each text."""
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select("doc_id", "text")
-    named = texts.filter("doc_id IS NOT NULL AND octet_length(text) >= 50").withColumn("key", F.xxhash64("text"))
-    digests = named.select("doc_id", F.md5("text").alias("digest"))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))  # rows may share a doc_id
+    named = texts.filter("doc_id IS NOT NULL AND octet_length(text) >= 50")
+    digests = named.select("doc_id", "key", F.md5("text").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = saved(digests.join(firsts, "digest").filter("doc_id > first").select("doc_id").distinct())
+    copies = saved(digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", "key").distinct())
     dealt = named.select("key", "text").mapInArrow(
         _deal_anchors(buckets), "bucket long, anchors array<long>, keys array<long>, sure array<long>"
     )
     shared = dealt.groupBy("bucket").applyInArrow(_shared_anchors, "key long, anchors array<long>")
     shared = saved(shared.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
     segments = (
-        named.join(copies, "doc_id", "left_anti")
+        named.join(copies, ["doc_id", "key"], "left_anti")
         .join(shared, "key")
-        .select("doc_id", "text", "anchors")
-        .mapInArrow(_cut_segments, "doc_id long, start long, anchor long, lead long, bytes binary")
+        .select("doc_id", "key", "text", "anchors")
+        .mapInArrow(_cut_segments, "doc_id long, key long, start long, anchor long, lead long, bytes binary")
     )
     distinct = segments.groupBy("anchor", "lead", "bytes").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     owners = saved(
@@ -242,11 +242,12 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
         .applyInArrow(_first_owners, "anchor long, piece long, begin long, end long, owner long")
     )
     repeats = (
-        segments.select("doc_id", "start", "anchor", F.xxhash64("bytes").alias("piece"))
+        segments.select("doc_id", "key", "start", "anchor", F.xxhash64("bytes").alias("piece"))
         .join(owners, ["anchor", "piece"])
         .filter("owner < doc_id")
-        .select("doc_id", F.struct((F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end") + LENGTH).alias("end")).alias("span"))
+        .select("doc_id", "key", F.struct((F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end") + LENGTH).alias("end")).alias("span"))
     )
-    found = saved(repeats.groupBy("doc_id").agg(F.collect_set("span").alias("found")))
-    marked = texts.join(found, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+    found = saved(repeats.groupBy("doc_id", "key").agg(F.collect_set("span").alias("found")))
+    own = ["doc_id", "key"]
+    marked = texts.join(found, own, "left").join(copies.withColumn("copy", F.lit(True)), own, "left")
     return marked.mapInArrow(_remove, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
