@@ -30,12 +30,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut out passages that earlier documents have; a document with nothing left goes."""
-    changed = remove_repeated_passages(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("_left")).distinct()
-    text = F.coalesce("_left", "text")
-    rest = docs.join(changed, "doc_id", "left").withColumn("text", text).filter("_left IS NULL OR trim(_left) <> ''")
+    changed = remove_repeated_passages(docs).filter("n_removed > 0").select("row_key", F.col("text").alias("left")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    rest = rows.join(changed, "row_key", "left").filter("left IS NULL OR trim(left) <> ''")
+    new = {"text": F.coalesce("left", "row.text")}
     if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return rest.select(docs.columns)
+        new["n_chars"] = F.coalesce(F.length("left"), "row.n_chars")
+    return rest.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
