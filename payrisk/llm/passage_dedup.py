@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.ngram_join import JoinSettings, ngram_components
-from payrisk.llm.store import saved
+from payrisk.llm.store import saved, stored
 from payrisk.llm.text import find_words, hash_spans, lower_ascii, slices, text_bytes
 
 #: Ten bands of two rows miss a pair at the threshold with a probability of 0.0003.
@@ -202,7 +202,7 @@ def remove_repeated_passages(documents: DataFrame, least: int = MIN_WORDS, setti
     known = texts.filter("doc_id IS NOT NULL")
     order = places(known)
     shared = shared_sentences(known.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
-    marked = texts.join(saved(order.join(shared, "row_key", "left")), "row_key", "left")
+    marked = stored(texts.join(saved(order.join(shared, "row_key", "left")), "row_key", "left"), "passages")
     passages = marked.filter("doc_id IS NOT NULL").mapInArrow(_cut(least), "doc_id long, text string")
     similar = ngram_components(passages, settings)
     own, first = F.shiftright("doc_id", 20), F.shiftright("component_id", 20)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payrisk.sources.tables import session_conf, shared_root
+from payrisk.sources.tables import new_run_dir, session_conf, shared_root
 
 #: A saved result no longer needs the shuffle files it came from.
 CLEAN_UP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -15,3 +15,11 @@ def saved(rows: DataFrame) -> DataFrame:
     shared_root(rows.sparkSession)
     with session_conf(rows.sparkSession, CLEAN_UP):
         return rows.select("*").checkpoint()  # a new DataFrame takes up the setting
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``saved``, but as a compressed table: for whole texts that several steps read."""
+    path = new_run_dir(rows.sparkSession, name)
+    with session_conf(rows.sparkSession, CLEAN_UP):
+        rows.select("*").write.mode("append").option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
