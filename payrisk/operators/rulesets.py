@@ -1,7 +1,7 @@
 """Versioned rule sets: resolution, configured scoring, back-tests and label movement.
 
 Rule-set tables are configuration: a handful of versions. They are read to the
-driver once, behind a size guard, and compiled into literals, so scoring a feed
+driver once and compiled into literals, so scoring a feed
 under every version is one projection and one aggregate, with no join.
 """
 
