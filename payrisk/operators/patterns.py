@@ -1,7 +1,8 @@
-"""Payment patterns behind push-payment fraud: money passed on at once, and payments split below a threshold.
+"""Payment patterns behind push-payment fraud: money passed on at once, split payments, and new payees.
 
-Both hold a busy account without sending all its rows to one task: passed-on money runs on slices of each
-account's timeline, and split payments are first added up within stretches of time, in every map task.
+All hold a busy account without sending all its rows to one task: passed-on money runs on slices of each
+account's timeline, split payments are first added up within stretches of time, in every map task, and payers
+of a new payee are counted within each hour and then over the hours.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.time import interval_micros
+from payrisk.functions.time import MICROS_PER_HOUR, interval_micros
 from payrisk.operators.running import present_amount
 
 # A payment below the threshold fits this decimal at whole pence.
 PENCE = "decimal(38,2)"
 
 
-def _finite(amount: Column) -> Column:
+def finite(amount: Column) -> Column:
     """True for numbers other than NaN and the infinities (Spark orders NaN above every number)."""
     return F.abs(amount) < F.lit(float("inf"))
 
@@ -46,7 +47,7 @@ def mule_passthrough(
     nowhere = F.array().cast("array<struct<receiver_iban_hash:string,slice:bigint,incoming:boolean>>")
     received = F.when(is_incoming, F.array(place("counterparty_iban_hash", at, True))).otherwise(nowhere)
     slices = F.array_distinct(F.array(place("iban_hash", at - width, False), place("iban_hash", at - 1, False)))
-    placed = silver.filter(_finite(amount) & (is_incoming | is_sent)).select(
+    placed = silver.filter(finite(amount) & (is_incoming | is_sent)).select(
         "transaction_id", "event_timestamp", "amount_gbp", at.alias("time"),
         F.inline(F.concat(received, F.when(is_sent, slices).otherwise(nowhere))),
     )
@@ -104,3 +105,30 @@ def linked_payments(
         F.sum("_total").cast("double").alias("total_amount_gbp"),
     )
     return runs.filter((F.col("payment_count") > 1) & (F.col("total_amount_gbp") >= F.lit(float(threshold_gbp)))).drop("_run")
+
+
+def first_payee_payments(silver: DataFrame, threshold_gbp: float = 5000.0) -> DataFrame:
+    """Payments of at least `threshold_gbp` to a payee that the account has never paid before.
+
+    Earlier payments of any amount count; all payments at the earliest time are first ones. `other_payers` is the
+    number of other accounts that had paid the payee by then. `silver` needs the flags of
+    `plans.common.raw_iban_flags`.
+    """
+    parties = ["account_id_hash", "counterparty_iban_hash"]
+    paid = silver.filter("_payee_iban_ok")
+    firsts = paid.groupBy(*parties).agg(F.min("event_timestamp").alias("event_timestamp"))
+    firsts = firsts.withColumn("_hour", F.floor(F.unix_micros("event_timestamp") / MICROS_PER_HOUR))
+    # Payers before an account are those of earlier hours, and those before it within its own hour.
+    payee = Window.partitionBy("counterparty_iban_hash").orderBy("_hour")
+    hours = firsts.groupBy("counterparty_iban_hash", "_hour").agg(F.count(F.lit(1)).alias("_new"), F.min("event_timestamp").alias("_from"))
+    hours = hours.select(
+        "counterparty_iban_hash", "_hour", (F.sum("_new").over(payee) - F.col("_new")).alias("_before"),
+        F.min("_from").over(payee).alias("payee_first_paid_at"),
+    )
+    within = F.rank().over(Window.partitionBy("counterparty_iban_hash", "_hour").orderBy("event_timestamp")) - 1
+    counted = firsts.withColumn("_within", within).join(hours, ["counterparty_iban_hash", "_hour"])
+    large = paid.filter(finite(F.col("amount_gbp")) & (F.col("amount_gbp") >= F.lit(float(threshold_gbp))))
+    return large.select("transaction_id", *parties, "event_timestamp", "amount_gbp").join(counted, [*parties, "event_timestamp"]).select(
+        "transaction_id", *parties, "event_timestamp", "amount_gbp",
+        (F.col("_before") + F.col("_within")).alias("other_payers"), "payee_first_paid_at",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.functions import rules as rules_fn
 from payrisk.functions.hashing import hash_pii
 from payrisk.operators import model, sar
+from payrisk.operators.trail import money_trail
 from payrisk.plans import common
 from payrisk.schema import LABEL_SAR, SAR_PENDING, SAR_QUEUE_COLUMNS
 from payrisk.sources.tables import new_run_dir, read_table
@@ -72,6 +73,16 @@ def daily_sar_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return sar.daily_sar_report(sar_queue_refresh(spark, base_dir))
 
 
+def reported_money_trail(
+    spark: SparkSession, base_dir: str, threshold_gbp: float = 5000.0, interval: str = "24 hours",
+    salt: str = common.DEFAULT_SALT,
+) -> DataFrame:
+    """Transfers reported as suspicious, and all later ones that pass their money on."""
+    silver = common.silver(spark, base_dir, salt, keep_raw_flags=True)
+    reported = sar.current_decisions(_decisions(spark, base_dir)).filter("sar_status = 'SUBMITTED'")
+    return money_trail(silver, reported, new_run_dir(spark, "money-trail"), threshold_gbp, interval)
+
+
 def trace_sar_accounts(spark: SparkSession, base_dir: str, salt: str = common.DEFAULT_SALT) -> DataFrame:
     """SAR entries linked to the accounts whose salted IBAN hash matches (needs the salt)."""
     accounts = hash_pii(read_table(spark, base_dir, "accounts"), salt, columns=["iban"])
@@ -264,3 +275,26 @@ SELECT transaction_id, sha256(iban || 'test-salt') AS iban_hash,
        risk_label, queue_status AS sar_status
 FROM queue WHERE queue_status = 'PENDING_NCA_REVIEW'
 """
+
+REPORTED_MONEY_TRAIL_SQL = f"""
+WITH RECURSIVE {common.SILVER_CTE_SQL},
+transfers AS (
+  SELECT * FROM silver WHERE amount_gbp > 0 AND amount_gbp::VARCHAR NOT IN ('nan', 'inf') AND counterparty_iban <> ''
+),
+reported AS (
+  SELECT transaction_id FROM sar_decisions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY decided_at DESC, decision_id DESC) = 1
+    AND upper(trim(sar_status)) = 'SUBMITTED'
+),
+steps AS (
+  SELECT transaction_id, 0 AS hops, counterparty_iban, event_timestamp FROM transfers SEMI JOIN reported USING (transaction_id)
+  UNION
+  SELECT b.transaction_id, a.hops + 1, b.counterparty_iban, b.event_timestamp
+  FROM steps a JOIN transfers b ON b.iban = a.counterparty_iban AND b.amount_gbp >= 5000
+    AND b.event_timestamp > a.event_timestamp AND b.event_timestamp <= a.event_timestamp + INTERVAL 24 HOUR
+),
+trail AS (SELECT transaction_id, min(hops)::INT AS hops FROM steps GROUP BY 1)
+SELECT transaction_id, hops, sha256(iban || 'test-salt') AS payer_iban_hash,
+       sha256(counterparty_iban || 'test-salt') AS receiver_iban_hash, event_timestamp, amount_gbp
+FROM trail JOIN transfers USING (transaction_id)
+"""

@@ -9,7 +9,7 @@ from payrisk.functions import rules as rules_fn
 from payrisk.functions.decode import decode_envelopes
 from payrisk.functions.hashing import hash_pii
 from payrisk.functions.time import utc_date
-from payrisk.operators import dedup, quality
+from payrisk.operators import dedup, drift, quality
 from payrisk.operators.monitoring import retention_split
 from payrisk.plans import common
 from payrisk.schema import DECODED_COLUMNS, ENVELOPE_SCHEMA, FEED_COLUMNS, SILVER_COLUMNS
@@ -73,6 +73,11 @@ def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.feed_profile(common.feed(spark, base_dir))
 
 
+def message_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which JSON types each publisher sends for each field, since when, and how many values decoding loses."""
+    return drift.message_schema_drift(common.envelopes(spark, base_dir))
+
+
 def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival date and publisher: envelopes by outcome, with distinct ids."""
     return quality.feed_quality_report(common.decoded(spark, base_dir, keep_publisher=True))

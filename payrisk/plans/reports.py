@@ -111,6 +111,13 @@ def linked_payments(
     return patterns.linked_payments(silver, threshold_gbp, gap)
 
 
+def first_payee_payments(
+    spark: SparkSession, base_dir: str, threshold_gbp: float = 5000.0, salt: str = common.DEFAULT_SALT
+) -> DataFrame:
+    """High-value payments to a payee that the account has never paid before."""
+    return patterns.first_payee_payments(common.silver(spark, base_dir, salt, keep_raw_flags=True), threshold_gbp)
+
+
 DAILY_KPI_ROLLUP_SQL = f"""
 WITH {common.SILVER_CTE_SQL},
 dated AS (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(event_timestamp) / 86400) AS INTEGER) AS report_date
@@ -267,3 +274,16 @@ SELECT hour_bucket, transaction_type, risk_label, transaction_count::BIGINT AS t
          AS rag_status
 FROM kpis
 """
+
+FIRST_PAYEE_PAYMENTS_SQL = f"""
+WITH {common.SILVER_CTE_SQL},
+paid AS (SELECT * FROM silver WHERE counterparty_iban <> ''),
+firsts AS (SELECT account_id, counterparty_iban, min(event_timestamp) AS event_timestamp FROM paid GROUP BY ALL)
+SELECT p.transaction_id, sha256(p.account_id || 'test-salt') AS account_id_hash,
+       sha256(p.counterparty_iban || 'test-salt') AS counterparty_iban_hash, p.event_timestamp, p.amount_gbp,
+       (SELECT count(*) FROM firsts o WHERE o.counterparty_iban = p.counterparty_iban
+          AND o.event_timestamp < p.event_timestamp)::BIGINT AS other_payers,
+       (SELECT min(o.event_timestamp) FROM firsts o WHERE o.counterparty_iban = p.counterparty_iban) AS payee_first_paid_at
+FROM paid p JOIN firsts USING (account_id, counterparty_iban, event_timestamp)
+WHERE p.amount_gbp >= 5000 AND p.amount_gbp::VARCHAR NOT IN ('nan', 'inf')
+"""

@@ -7,7 +7,8 @@ import pytest
 
 from payrisk.functions.hashing import hash_pii, salted_sha256
 from payrisk.functions.rules import score_transactions
-from payrisk.operators.patterns import linked_payments, mule_passthrough
+from payrisk.operators.patterns import first_payee_payments, linked_payments, mule_passthrough
+from payrisk.operators.trail import money_trail
 from payrisk.operators.velocity import account_velocity
 from payrisk.plans.common import raw_iban_flags
 
@@ -86,3 +87,49 @@ def test_running_amounts_lose_nothing(make_feed):
     }
     alone = account_velocity(make_feed([txn("V", 0.12345678)])).first()
     assert alone.velocity_amount_gbp == 0.12345678
+
+
+def test_first_payments_equal_nested_loop(silver):
+    draw = random.Random(6)
+    rows = []
+    for i in range(500):
+        account, payee = (draw.choice(["HOT", "HOT", *(f"{n}" for n in range(20)), *extra]) for extra in ([], ["", None]))
+        amount = draw.choice([5000.0, 4999.99, 7000.0, -7.0, float("nan"), float("inf")])
+        rows.append(txn(f"T{i}", amount, minute=draw.choice([0, 1, 59, 60, draw.randint(0, DAY)]), account=account, cp=payee, seq=i))
+    got = {r.transaction_id: (r.other_payers, r.payee_first_paid_at.astimezone(dt.timezone.utc)) for r in first_payee_payments(silver(rows)).collect()}
+    want = {}
+    for r in rows:
+        same = [o for o in rows if r[3] and o[3] == r[3]]
+        if 5000 <= r[4] < float("inf") and same and not any(o[1] == r[1] and o[9] < r[9] for o in same):
+            want[r[0]] = (len({o[1] for o in same if o[9] < r[9]}), min(o[9] for o in same))
+    assert len(want) > 50 and got == want
+
+
+def test_money_trail_equals_search_from_each_reported_payment(spark, silver, tmp_path):
+    draw = random.Random(7)
+    names = ["HOT", *(f"{n}" for n in range(12)), "", None]
+    # A chain of twelve hops, each exactly one interval after the last.
+    rows = [txn(f"C{i}", 5000.0 if i else 1.0, minute=i * DAY, iban=f"chain{i}", cp=f"chain{i + 1}", seq=i) for i in range(13)]
+    for i in range(500):
+        payer, payee = ("HOT" if draw.random() < 0.2 else draw.choice(names) for _ in range(2))
+        amount = draw.choice([5000.0, 9000.0, 4999.99, -7.0, 0.0, float("nan"), float("inf")])
+        rows.append(txn(f"T{i}", amount, minute=draw.choice([0, DAY, draw.randint(0, 9 * DAY)]), iban=payer, cp=payee, seq=i))
+    reported = ["C0", "gone", *(f"T{i}" for i in range(0, 500, 60))]
+    trail = money_trail(silver(rows), spark.createDataFrame([(r,) for r in reported * 2], "transaction_id string"), str(tmp_path))
+    got = {r.transaction_id: r.hops for r in trail.collect()}
+    transfers = [r for r in rows if 0 < r[4] < float("inf") and r[3]]
+    newest = [r for r in transfers if r[0] in reported]
+    want = {r[0]: 0 for r in newest}
+    while newest:
+        onward = [
+            b for b in transfers
+            if b[0] not in want and b[4] >= 5000 and any(a[3] == b[2] and dt.timedelta(0) < b[9] - a[9] <= dt.timedelta(hours=24) for a in newest)
+        ]
+        want |= {b[0]: want[newest[0][0]] + 1 for b in onward}
+        newest = onward
+    assert want["C12"] == 12 and len(want) > 40 and trail.count() == len(got) and got == want
+
+
+def test_money_trail_without_reported_payments(spark, silver, tmp_path):
+    nothing = spark.createDataFrame([], "transaction_id string")
+    assert money_trail(silver([txn("T", 5000.0, iban="A", cp="B")]), nothing, str(tmp_path)).count() == 0
