@@ -107,13 +107,13 @@ def test_first_payments_equal_nested_loop(silver):
 
 def test_money_trail_equals_search_from_each_reported_payment(spark, silver, tmp_path):
     draw = random.Random(7)
-    names = ["HOT", *(f"{n}" for n in range(12)), "", None]
+    names = ["HOT", *(f"{n}" for n in range(8)), "", None]
     # A chain of twelve hops, each exactly one interval after the last.
     rows = [txn(f"C{i}", 5000.0 if i else 1.0, minute=i * DAY, iban=f"chain{i}", cp=f"chain{i + 1}", seq=i) for i in range(13)]
     for i in range(500):
         payer, payee = ("HOT" if draw.random() < 0.2 else draw.choice(names) for _ in range(2))
         amount = draw.choice([5000.0, 9000.0, 4999.99, -7.0, 0.0, float("nan"), float("inf")])
-        rows.append(txn(f"T{i}", amount, minute=draw.choice([0, DAY, draw.randint(0, 9 * DAY)]), iban=payer, cp=payee, seq=i))
+        rows.append(txn(f"T{i}", amount, minute=draw.choice([0, DAY, draw.randint(0, 4 * DAY)]), iban=payer, cp=payee, seq=i))
     reported = ["C0", "gone", *(f"T{i}" for i in range(0, 500, 60))]
     trail = money_trail(silver(rows), spark.createDataFrame([(r,) for r in reported * 2], "transaction_id string"), str(tmp_path))
     got = {r.transaction_id: r.hops for r in trail.collect()}
