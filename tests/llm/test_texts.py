@@ -1,7 +1,9 @@
 """Corpus operators against brute force, on small made-up texts that include odd rows."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +209,26 @@ def test_longest_url_rule_decides(spark):
 )
 def test_empty_table(documents, job):
     assert job(documents.limit(0)).collect() == []
+
+
+def test_single_word_scores_and_known_words_match_a_count(documents, rows):
+    got = {r.doc_id: r for r in score_texts(documents, F.col("doc_id") % 3 == 1, ClassSettings(words=62)).collect()}
+    tokens = {k: [*(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")), ""] for k, text, *_ in rows}
+    count = Counter(w for k, words in tokens.items() if k % 3 != 1 for w in words)
+    total, distinct = sum(count.values()), len(count)
+    for k, words in tokens.items():
+        base = sum(math.log10((count[w] + 1) / (total + distinct + 1)) for w in words)
+        found = got[k]
+        assert (found.held_out, found.n_tokens, found.n_known, found.train_tokens) == (k % 3 == 1, len(words), sum(w in count for w in words), total)
+        assert found.base_score == pytest.approx(base, abs=1e-6)
+
+
+def test_words_beyond_the_frequent_ones_have_classes(spark):
+    # Made-up sentences: rare names and rare verbs take turns, which single words can't tell.
+    draw = random.Random(8)
+    turn = lambda: f"the n{draw.randrange(400)} will v{draw.randrange(400)} "
+    texts = [(n, "".join(turn() for _ in range(30))) for n in range(200)]
+    odd = [(1000, "the n1 will v1 the n2 will v2"), (1001, "the v1 will n1 the v2 will n2")]
+    scored = score_texts(spark.createDataFrame(texts + odd, "doc_id long, text string"), F.col("doc_id") >= 1000, ClassSettings(words=62, classes=8))
+    got = {r.doc_id: r for r in scored.filter("doc_id >= 1000").collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score) and got[1000].score > got[1001].score + 2
