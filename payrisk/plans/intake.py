@@ -156,9 +156,11 @@ def bronze_retention(
     return marked.select("sequence_number", "ingest_date", "retained")
 
 
-def csv_batch_load(spark: SparkSession, csv_path: str, max_rows: int | None = None) -> DataFrame:
+def csv_batch_load(
+    spark: SparkSession, csv_path: str, max_rows: int | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Load a headed transaction CSV under the fixed schema, optionally only its first rows."""
-    return read_transaction_csv(spark, csv_path, max_rows)
+    return read_transaction_csv(spark, csv_path, max_rows, line_breaks)
 
 
 def event_replay(spark: SparkSession, base_dir: str, landing_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from payrisk.schema import FEED_SCHEMA
 
 
-def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
+def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed transaction CSV under the fixed schema (never inferred).
 
+    Fields may hold line breaks, so one task reads each file. For files without any, `line_breaks=False` lets many
+    tasks share a large file.
+
     Empty fields read as NULL, text is kept as written (quoted commas and line
-    breaks included), 'NaN' stays NaN and times are ISO-8601 read as UTC. With `max_rows`, the first rows in file order are
-    kept: each row is tagged with its file and byte position, which is an
+    breaks included), 'NaN' stays NaN and times are ISO-8601 read as UTC. With
+    `max_rows`, the first rows in file order are kept: each row is tagged with its file and byte position, which is an
     order-preserving key however the file is split across tasks.
     """
     raw = (
@@ -24,7 +27,7 @@ def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None =
         .option("nanValue", "NaN")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .csv(path)
     )

@@ -27,6 +27,7 @@ from payrisk.operators import quality
 from payrisk.sources.envelopes import landed_schema, read_envelope_files
 from payrisk.sources.gold import path_exists
 from payrisk.sources.tables import session_conf
+from payrisk.streaming.lag import observe_lag
 from payrisk.schema import (
     DECODED_COLUMNS,
     DEAD_LETTER_COLUMNS,
@@ -136,7 +137,7 @@ def read_bronze_stream(spark: SparkSession, layout: IngestLayout, max_files_per_
 
 def start_silver(source: DataFrame, layout: IngestLayout, salt: str = DEFAULT_SALT, rules=rules_fn.DEFAULT_RULES,
                  trigger="availableNow") -> StreamingQuery:
-    return _append(silver_rows(source, salt, rules), layout.silver, layout.checkpoint("silver"),
+    return _append(observe_lag(silver_rows(source, salt, rules)), layout.silver, layout.checkpoint("silver"),
                    ["transaction_type"], trigger, layout.query_name("silver"))
 
 

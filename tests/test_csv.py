@@ -32,3 +32,19 @@ def test_csv_load(spark, tmp_path):
     assert rows["TXN-2"]["event_timestamp"].microsecond == 500000
     first = read_transaction_csv(spark, str(path), max_rows=2).collect()
     assert [r["transaction_id"] for r in first] == ["TXN-1", "TXN-2"]
+
+
+def test_large_file_without_line_breaks_is_shared_by_tasks(spark, tmp_path):
+    path = tmp_path / "feed.csv"
+    rows = [f'TXN-{n},ACC-1,,"GB, {n}",{n},GBP,CARD,GROCERY,GB,2024-01-15T10:00:00Z,,GB,false,2024-01-15T10:00:01Z,{n}' for n in range(3000)]
+    path.write_text("\n".join([HEADER, *rows]) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        shared = read_transaction_csv(spark, str(path), line_breaks=False)
+        assert shared.rdd.getNumPartitions() > 3 and read_transaction_csv(spark, str(path)).rdd.getNumPartitions() == 1
+        assert sorted(tuple(r) for r in shared.select("sequence_number", "counterparty_iban").collect()) == [(n, f"GB, {n}") for n in range(3000)]
+        first = read_transaction_csv(spark, str(path), max_rows=1500, line_breaks=False).collect()
+        assert [r.sequence_number for r in first] == list(range(1500))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
