@@ -228,10 +228,12 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
         _deal_anchors(buckets), "bucket long, anchors array<long>, keys array<long>, sure array<long>"
     )
     shared = dealt.groupBy("bucket").applyInArrow(_shared_anchors, "key long, anchors array<long>")
-    shared = saved(shared.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
+    shared = shared.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    # Of equal texts only the first has segments. Its id joins the anchors, so that texts are shuffled once.
+    shared = saved(shared.join(named.groupBy("key").agg(F.min("doc_id").alias("first")), "key"))
     segments = (
-        named.join(copies, ["doc_id", "key"], "left_anti")
-        .join(shared, "key")
+        named.join(shared, "key")
+        .filter("doc_id = first")
         .select("doc_id", "key", "text", "anchors")
         .mapInArrow(_cut_segments, "doc_id long, key long, start long, anchor long, lead long, bytes binary")
     )
