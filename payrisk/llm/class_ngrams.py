@@ -278,7 +278,7 @@ def score_texts(documents: DataFrame, held_out: Column, settings: ClassSettings
         place = look_up(words, read_tokens(column)[0])
         total += np.bincount(np.r_[0, place[:-1]] * size + place, minlength=size * size).reshape(size, size)
 
-    pairs = sum_over_texts(learnt, (size, size), add_pairs, SLICE_BYTES)
+    pairs = np.rint(sum_over_texts(learnt, (size, size), add_pairs, SLICE_BYTES))
     count = pairs.sum(axis=0).astype(np.int64)
     label = exchange_classes(pairs, settings.classes, settings.rounds)
     member = np.eye(settings.classes + 2)[label]
@@ -295,7 +295,7 @@ def score_texts(documents: DataFrame, held_out: Column, settings: ClassSettings
     schema = "doc_id long, held_out boolean, text binary, logs double, known long"
     read = stored(chosen.groupBy("slice").applyInArrow(_put_together(label, count, buckets), schema), "word-classes")
 
-    sums = sum_over_texts(read.filter("NOT held_out"), (128, 64), _add_classes, SLICE_BYTES)
+    sums = np.rint(sum_over_texts(read.filter("NOT held_out"), (128, 64), _add_classes, SLICE_BYTES))
     grid, types = sums[:64], sums[64]
     own = (count > 0) & (np.arange(size) != 1)
     types[: settings.classes + 2] += member.T @ own

@@ -21,7 +21,8 @@ def sum_over_texts(
 ) -> np.ndarray:
     """Let ``add`` put each slice of texts into a zero matrix in every task, and sum those of all tasks.
 
-    The number of rows must be a multiple of ``STRIPES``.
+    The number of rows must be a multiple of ``STRIPES``. Spark's sums of vectors are a little off where tasks
+    differ, so sums of whole numbers need rounding.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

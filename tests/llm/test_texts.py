@@ -116,6 +116,13 @@ def test_class_model_beats_single_words_and_counts_all(documents, rows):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_all_tokens_are_learnt_over_many_parts(spark):
+    texts = [" ".join(f"w{i}" for i in range(k * k % 97)) for k in range(92)]
+    parts = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(23)
+    tokens = sum(len(text.split()) + 1 for text in texts)
+    assert {r.train_tokens for r in score_texts(parts, F.lit(False)).collect()} == {tokens}
+
+
 def test_mix_meets_targets(documents, rows):
     got = mix_sources(documents).collect()
     assert all(0 <= r.taken <= 3 * r["size"] for r in got) and len(got) == len(rows)
