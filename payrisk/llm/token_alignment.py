@@ -280,7 +280,8 @@ def _with_counts(partial: DataFrame, index: PairIndex, a_ids: int) -> PairIndex:
     tasks = max(1, partial.count() // len(index.pairs))
     vectors = partial.coalesce(tasks).mapInArrow(_add_counts(shared, a_ids), "stripe long, total array<double>")
     sums = vectors.groupBy("stripe").agg(Summarizer.sum(array_to_vector("total"))).collect()
-    counts = np.concatenate([row[1].toArray() for row in sorted(sums, key=lambda row: row[0])]).astype(np.int64)
+    counts = np.concatenate([row[1].toArray() for row in sorted(sums, key=lambda row: row[0])])
+    counts = np.rint(counts).astype(np.int64)  # Spark's sums of vectors are a little off
     shared.destroy()
     second = index.pairs // a_ids
     most = np.zeros(int(second.max()) + 1, np.int64)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from payrisk.llm import token_alignment
 from payrisk.llm.perfect_hash import PerfectHash, build_segment
 from payrisk.llm.token_alignment import TokenizerPair, align_tokens
+from payrisk.sources.tables import session_conf
 
 #: Made up for the test: tokenizer marks, control signs, odd spaces and letters of several scripts.
 TEXTS = [
@@ -112,6 +113,14 @@ def test_equals_comparing_all_tokens(spark, tokenizers, folder, monkeypatch, par
     assert got == sorted((r[0], *w) for r, w in zip(rows, want, strict=True))
 
 
+def test_all_links_are_counted_over_many_parts(spark, tokenizers, folder):
+    texts = [" ".join(str(100 + n) for n in range(k * k % 97)) for k in range(92)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(23)
+    with session_conf(spark, {"spark.sql.files.openCostInBytes": str(1 << 27)}):
+        got = sorted((r.doc_id, r.n_links, r.n_best, r.count_sum) for r in align_tokens(documents, tokenizers).collect())
+    assert got == [(k, *w[3:6]) for k, w in enumerate(_plain(texts, _tokens(folder)))]
+
+
 def test_empty_table(spark, tokenizers):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), tokenizers).collect() == []
 
