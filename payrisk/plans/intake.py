@@ -14,7 +14,7 @@ from payrisk.operators.monitoring import retention_split
 from payrisk.plans import common
 from payrisk.schema import DECODED_COLUMNS, ENVELOPE_SCHEMA, FEED_COLUMNS, SILVER_COLUMNS
 from payrisk.sources.envelopes import DEFAULT_MAX_EVENTS_PER_TRIGGER, encode_envelopes
-from payrisk.sources.files import read_transaction_csv
+from payrisk.sources.files import has_line_breaks, read_transaction_csv
 from payrisk.sources.tables import new_run_dir
 
 
@@ -157,9 +157,14 @@ def bronze_retention(
 
 
 def csv_batch_load(
-    spark: SparkSession, csv_path: str, max_rows: int | None = None, line_breaks: bool = True
+    spark: SparkSession, csv_path: str, max_rows: int | None = None, line_breaks: bool | None = None
 ) -> DataFrame:
-    """Load a headed transaction CSV under the fixed schema, optionally only its first rows."""
+    """Load a headed transaction CSV under the fixed schema, optionally only its first rows.
+
+    Many tasks share a file whose fields hold no line breaks; by default, the file is searched for them.
+    """
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, csv_path)
     return read_transaction_csv(spark, csv_path, max_rows, line_breaks)
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from payrisk.schema import FEED_SCHEMA
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may go on in the next line: a line with an odd number of quotes ends inside one."""
+    lines = spark.read.text(path)
+    return not lines.filter(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
+
+
 def read_transaction_csv(spark: SparkSession, path: str, max_rows: int | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed transaction CSV under the fixed schema (never inferred).
 

@@ -2,7 +2,9 @@
 
 import math
 
+from payrisk.plans.intake import csv_batch_load
 from payrisk.sources.files import read_transaction_csv
+from payrisk.sources.tables import session_conf
 
 HEADER = ("transaction_id,account_id,iban,counterparty_iban,amount_gbp,currency,transaction_type,"
           "merchant_category,country_code,event_timestamp,device_id,ip_country,is_international,"
@@ -48,3 +50,14 @@ def test_large_file_without_line_breaks_is_shared_by_tasks(spark, tmp_path):
         assert [r.sequence_number for r in first] == list(range(1500))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_load_finds_out_whether_tasks_can_share_a_file(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    rows = [f'TXN-{n},ACC-1,,"GB ""{n}""",{n},GBP,CARD,GROCERY,GB,2024-01-15T10:00:00Z,,GB,false,2024-01-15T10:00:01Z,{n}' for n in range(3000)]
+    plain.write_text("\n".join([HEADER, *rows]) + "\n", encoding="utf-8")
+    broken.write_text("\n".join([HEADER, *rows, LINES[2]]) + "\n", encoding="utf-8")
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        shared, alone = csv_batch_load(spark, str(plain)), csv_batch_load(spark, str(broken))
+        assert shared.rdd.getNumPartitions() > 3 and alone.rdd.getNumPartitions() == 1
+        assert shared.count() == 3000 and alone.count() == 3001
