@@ -3,7 +3,9 @@
 Documents with the same set of shingles are one set. MinHash bands bring together sets that may be
 similar; a pair at the threshold is missed with a probability under 1e-9. Sets connected by shared bands
 form a family. Each family is joined exactly in a signature tree, and a family too large for one task is
-cut into blocks of which every two meet. The links give components.
+cut into blocks of which every two meet. Families grow with the corpus, as loosely related texts chain up. In a
+very large one only sets that share a band meet, so that no set is sent out more often than it has bands.
+The links give components.
 
 Odd rows: a null or empty text, or one without words, has no shingles and is linked with nothing; a text
 of fewer words than a shingle is one shingle; rows that share a ``doc_id`` count as one document; a row
@@ -104,9 +106,20 @@ def _link_groups(settings: JoinSettings):
     return link
 
 
+def _split_families(families: DataFrame, bands: DataFrame, most: int) -> DataFrame:
+    """Put the sets that share a band in place of each family of over ``most`` sets; a set may then be in several."""
+    large = saved(families.groupBy("family").count().filter(F.col("count") > most).select("family"))
+    if large.isEmpty():
+        return families
+    members = families.join(large, "family", "left_semi").select("doc_id")
+    shared = bands.join(members, F.col("first") == F.col("doc_id")).select("doc_id", F.col("key").alias("family"))
+    return saved(families.join(large, "family", "left_anti").select("doc_id", "family").unionByName(shared))
+
+
 def _groups(families: DataFrame, block: int) -> DataFrame:
     """Number the groups to join: a family, or every two blocks of a large one."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    count = F.count(F.lit(1))
+    sizes = families.groupBy("family").agg(F.ceil(count / block).cast("int").alias("blocks"), count.alias("n")).filter("n > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(F.least(x, own).alias("i"), F.greatest(x, own).alias("j"))
@@ -136,7 +149,9 @@ def ngram_components(documents: DataFrame, settings: JoinSettings = JoinSettings
     families = connected_components(near, nodes, checkpoint_input=False).select(
         F.col("node").alias("doc_id"), F.col("component_id").alias("family")
     )
-    groups = _groups(saved(families), settings.block)
+    # Up to this size, a family has no more blocks than a set has bands.
+    families = _split_families(saved(families), bands, settings.block * settings.bands)
+    groups = _groups(families, settings.block)
     members = texts.join(groups, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
     links = saved(members.mapInArrow(_link_groups(settings), "src long, dst long").filter("src <> dst"))
     linked = connected_components(links, links.select(F.explode(F.array("src", "dst")).alias("node")), checkpoint_input=False)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.llm import ngram_join
 from payrisk.llm.class_ngrams import ClassSettings, score_texts
 from payrisk.llm.decontamination import find_items
 from payrisk.llm.html_wrappers import extract_text
@@ -62,6 +63,24 @@ def test_components_match_all_pairs(documents, rows, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_large_family_meets_by_band(spark, monkeypatch):
+    """Every text shares half its shingles with the next, so all are one family; copies of the last one are linked."""
+    words = [f"w{k}" for k in range(700)]
+    texts = [" ".join(words[k * 10 : k * 10 + 40]) for k in range(60)]
+    texts += [f"{texts[-1]} end", f"{texts[-1]} stop"]
+    sent, groups = [], ngram_join._groups
+
+    def counted(families, block):
+        sent.append(groups(families, block).count())
+        return groups(families, block)
+
+    monkeypatch.setattr(ngram_join, "_groups", counted)
+    settings = JoinSettings(bands=10, rows=1, block=5)
+    got = ngram_components(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), settings).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: min(k, 59) for k in range(62)}
+    assert sent[0] <= 10 * len(texts)  # blocks of the whole family would take 13 copies of each text
+
+
 def test_repeated_strings_match_a_scan(documents, rows):
     seen, expected = set(), {}
     for k, text, *_ in rows:
