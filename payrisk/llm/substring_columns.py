@@ -108,19 +108,22 @@ def _deal_anchors(buckets: int):
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """For each text of a bucket, its anchors that another text has."""
+    """Each text and anchor of a bucket where another text has the anchor too.
+
+    The anchors of one text lie in many buckets, more of them the larger the corpus is, so there is one row for each
+    anchor rather than one for each text and bucket.
+    """
     columns = (table.column(n).chunks for n in ("anchors", "keys", "sure"))
     anchor, key, sure = (np.concatenate([c.flatten().to_numpy() for c in chunks]) for chunks in columns)
-    order = np.argsort(anchor, kind="stable")
+    order = np.lexsort((key, anchor))
     anchor, key, sure = anchor[order], key[order], sure[order].astype(bool)
     new = np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)]
     at = np.flatnonzero(new)
     if len(at):
         sure |= (np.minimum.reduceat(key, at) != np.maximum.reduceat(key, at))[np.cumsum(new) - 1]
     anchor, key = anchor[sure], key[sure]
-    order = np.argsort(key, kind="stable")
-    key, lists = _lists((anchor[order],), key[order])
-    return pa.table({"key": pa.array(key, pa.int64()), "anchors": lists[0]})
+    new = np.r_[True, (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1])][: len(key)]  # equal texts have one key
+    return pa.table({"key": key[new], "anchor": anchor[new]})
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +230,8 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     dealt = named.select("key", "text").mapInArrow(
         _deal_anchors(buckets), "bucket long, anchors array<long>, keys array<long>, sure array<long>"
     )
-    shared = dealt.groupBy("bucket").applyInArrow(_shared_anchors, "key long, anchors array<long>")
-    shared = shared.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    shared = dealt.groupBy("bucket").applyInArrow(_shared_anchors, "key long, anchor long")
+    shared = shared.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
     # Of equal texts only the first has segments. Its id joins the anchors, so that texts are shuffled once.
     shared = saved(shared.join(named.groupBy("key").agg(F.min("doc_id").alias("first")), "key"))
     segments = (

@@ -1,11 +1,12 @@
 """Rows that share a doc_id keep their own text, and columns of any name survive the pipeline's stages."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality_classifier import isotonic
-from payrisk.llm.substring_columns import remove_repeated_strings
+from payrisk.llm.substring_columns import _deal_anchors, _shared_anchors, remove_repeated_strings
 
 TWICE = " ".join(f"twice{i}" for i in range(60)) + "."
 ONCE = " ".join(f"once{i}" for i in range(30)) + "."
@@ -19,6 +20,17 @@ def test_strings_of_rows_with_one_id(spark):
     assert got == sorted([(1, TWICE), (5, ""), (5, ONCE), (5, SHORT), (5, f"{SHORT} "), (5, ONCE)])
 
 
+def test_rows_of_shared_anchors_do_not_grow_with_buckets():
+    batch = pa.RecordBatch.from_pydict({"key": [7, 8, 9], "text": [TWICE, f"{ONCE} {TWICE}", ONCE]})
+
+    def made(buckets):
+        dealt = pa.Table.from_batches(_deal_anchors(buckets)([batch]))
+        groups = [dealt.filter(pa.array(dealt.column("bucket").to_numpy() == b)) for b in range(buckets)]
+        return [row for g in groups if len(g) for row in zip(*_shared_anchors(g).to_pydict().values(), strict=True)]
+
+    assert sorted(made(2)) == sorted(made(100))
+
+
 def test_passages_of_rows_with_one_id(spark):
     rows = [(1, TWICE), (5, TWICE), (5, ONCE), (5, SHORT), (5, f"{SHORT}\n{TWICE}")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
