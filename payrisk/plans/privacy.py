@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,13 @@ def salt_rotation(
 ) -> DataFrame:
     """Hashes of silver after a change of the salt, and how many of each row could not be changed."""
     out = output_dir or new_run_dir(spark, "salt-rotation")
-    silver = common.silver(spark, base_dir, old_salt)
-    queue = refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"))
-    rotate_salt(silver, queue, common.decoded(spark, base_dir), old_salt, new_salt, out)
+    # Both tables come from silver, which is kept so that payments are de-duplicated once.
+    silver = common.silver(spark, base_dir, old_salt).persist(StorageLevel.DISK_ONLY)
+    try:
+        queue = refresh_sar_queue(silver, read_table(spark, base_dir, "sar_decisions"))
+        rotate_salt(silver, queue, common.decoded(spark, base_dir), old_salt, new_salt, out)
+    finally:
+        silver.unpersist()
     return spark.read.parquet(f"{out}/silver").select("transaction_id", *HASH_COLUMNS, "stale_hashes")
 
 

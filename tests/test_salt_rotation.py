@@ -1,6 +1,6 @@
 """Hashes under a new salt, on made-up payments."""
 
-from payrisk.functions.hashing import hash_pii, salted_sha256
+from payrisk.functions.hashing import hash_pii, rehash_dictionary, rekey, salted_sha256
 from payrisk.functions.rules import score_transactions
 from payrisk.operators.sar import build_sar_queue
 from payrisk.plans.privacy import rotate_salt
@@ -34,3 +34,15 @@ def test_known_values_get_new_hashes_and_others_stay(spark, make_feed, tmp_path)
     (case,), (before,) = spark.read.parquet(f"{tmp_path}/sar_queue").collect(), queue.collect()
     assert (case.iban_hash, case.counterparty_iban_hash) == (new["X"], new["Y"])
     assert (case.sar_status, case.sar_triggered_at) == ("SUBMITTED", before.sar_triggered_at)
+
+
+def test_hashes_are_shuffled_as_bytes_and_other_text_stays(spark):
+    raw = spark.createDataFrame([("A",), ("B",)], "v string")
+    a, b = (r.h for r in raw.select(salted_sha256("v", "old").alias("h")).collect())
+    new_a, new_b = (r.h for r in raw.select(salted_sha256("v", "new").alias("h")).collect())
+    rows = spark.createDataFrame([(1, a, b), (2, a.upper(), None), (3, "", "erased"), (4, None, a)], "id int, one string, two string")
+    done = rekey(rows, rehash_dictionary(raw, "old", "new"), ["one", "two"])
+    expected = [(1, new_a, new_b, 0), (2, a.upper(), None, 1), (3, "", "erased", 2), (4, None, new_a, 0)]
+    assert sorted(map(tuple, done.collect())) == expected
+    joins = done._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")
+    assert len(joins) == 3 and "unhex" in joins[-1]
