@@ -14,7 +14,7 @@ without ``doc_id`` gets no component; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,9 @@ from payrisk.llm.store import saved
 from payrisk.llm.text import mix, shingle_sets, slices
 from payrisk.operators.graph import connected_components
 
+#: Makes texts with ids from the rows of a task.
+Cut = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -128,14 +131,20 @@ def _groups(families: DataFrame, block: int) -> DataFrame:
     return pairs.select("doc_id", F.xxhash64("family", "pair.i", "pair.j").alias("group"))
 
 
-def ngram_components(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def ngram_components(documents: DataFrame, settings: JoinSettings = JoinSettings(), cut: Cut | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable by links) of each row.
 
-    Columns ``doc_id`` and ``text`` are read.
+    Columns ``doc_id`` and ``text`` are read. If ``cut`` is given, it makes them from the rows. It is called in the
+    same Python worker that signs the texts, as a second worker for each task would take as much memory again.
     """
-    texts = documents.select("doc_id", "text")
     schema = "doc_id long, n_shingles long, one long, two long, keys array<long>"
-    signed = saved(texts.mapInArrow(_sign(settings), schema))
+    sign = _sign(settings)
+    if cut:
+        texts = documents.mapInArrow(cut, "doc_id long, text string")
+        signed = saved(documents.mapInArrow(lambda batches: sign(cut(batches)), schema))
+    else:
+        texts = documents.select("doc_id", "text")
+        signed = saved(texts.mapInArrow(sign, schema))
     sets = (
         signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("one", "two")

@@ -203,8 +203,7 @@ def remove_repeated_passages(documents: DataFrame, least: int = MIN_WORDS, setti
     order = places(known)
     shared = shared_sentences(known.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
     marked = stored(texts.join(saved(order.join(shared, "row_key", "left")), "row_key", "left"), "passages")
-    passages = marked.filter("doc_id IS NOT NULL").mapInArrow(_cut(least), "doc_id long, text string")
-    similar = ngram_components(passages, settings)
+    similar = ngram_components(marked.filter("doc_id IS NOT NULL"), settings, _cut(least))
     own, first = F.shiftright("doc_id", 20), F.shiftright("component_id", 20)
     repeated = (
         similar.filter(first < own)

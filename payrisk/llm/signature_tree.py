@@ -16,7 +16,7 @@ import numpy as np
 FANOUT = 8
 BITS = 4096
 #: Pairs of nodes looked at together, and tokens compared together.
-PAIRS, TOKENS = 1 << 14, 1 << 20
+PAIRS, TOKENS = 1 << 12, 1 << 20
 
 
 class Links:

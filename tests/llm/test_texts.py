@@ -81,6 +81,22 @@ def test_large_family_meets_by_band(spark, monkeypatch):
     assert sent[0] <= 10 * len(texts)  # blocks of the whole family would take 13 copies of each text
 
 
+def test_texts_are_cut_and_signed_in_one_worker(spark, monkeypatch):
+    """A second Python worker for each task would take as much memory again."""
+    plans, saved = [], ngram_join.saved
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return saved(rows)
+
+    monkeypatch.setattr(ngram_join, "saved", seen)
+    passage = " ".join(f"word{i}" for i in range(40)) + "."
+    texts = [(k, f"Own {k}.\n{passage}") for k in range(3)]
+    got = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 1, 2: 1}
+    assert plans[0].count("MapInArrow") == 1
+
+
 def test_repeated_strings_match_a_scan(documents, rows):
     seen, expected = set(), {}
     for k, text, *_ in rows:
